@@ -1,0 +1,91 @@
+"""Exactly-once micro-batches: results and consumer positions committed together.
+
+Spark reruns a failed micro-batch, a restarted job may get a new checkpoint with new batch
+numbers, and a landing may hold a message twice. None of that may count a message twice.
+The guard is the stored position of each topic partition (the next offset to read):
+
+1. Read the current positions from the store (seeded from earlier runs' offsets).
+2. Keep only batch rows at or above their partition's position, each message id once.
+3. Compute the batch's results from those rows and its offset ranges.
+4. Stage results and new positions (one past the last offset read), then publish both in
+   one atomic commit.
+
+A rerun after step 4 finds the positions advanced and commits nothing; a crash before it
+leaves nothing visible. Partitions must be read in offset order, as Kafka delivers them.
+No streaming state is kept: the store holds the results, so nothing is dropped as late.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamtally.operators.offsets import offset_ranges
+from streamtally.plans.tables import OFFSET_COMMITS_SCHEMA
+from streamtally.sources.positions import resume_from, stored_positions
+from streamtally.streaming.store import CommitStore, Staged
+
+POSITIONS = "positions"
+MESSAGE_ID = ["topic", "partition", "offset"]
+
+
+def current_positions(store: CommitStore, topic: str | None = None) -> DataFrame:
+    """(topic, partition, offset) stored in ``store``, folded by latest commit time."""
+    commits = store.read(POSITIONS, OFFSET_COMMITS_SCHEMA).drop("_commit_seq")
+    return stored_positions(commits, topic)
+
+
+def seed_positions(store: CommitStore, commits: DataFrame) -> None:
+    """Start a new store from an existing history of committed positions."""
+    if store.is_empty():
+        store.commit({POSITIONS: commits.select(*OFFSET_COMMITS_SCHEMA.fieldNames())}, snapshot=(POSITIONS,))
+
+
+class GuardedBatchCommit:
+    """A ``foreachBatch`` function committing ``compute(fresh_rows)`` with new positions.
+
+    ``compute`` maps the batch's unread, de-duplicated envelopes to the tables to commit
+    (for example ``{"counts": ...}``). ``topic`` limits which stored positions apply.
+    """
+
+    def __init__(
+        self,
+        store: CommitStore,
+        compute: Callable[[DataFrame], dict[str, DataFrame]],
+        topic: str | None = None,
+    ):
+        self.store = store
+        self.compute = compute
+        self.topic = topic
+
+    def fresh_rows(self, batch: DataFrame) -> DataFrame:
+        """Batch rows not yet committed: at or above stored positions, each id once."""
+        positions = current_positions(self.store, self.topic)
+        unread = resume_from(batch, positions, strict=False, check=False)
+        return unread.dropDuplicates(MESSAGE_ID)
+
+    def stage(self, batch: DataFrame, batch_id: int) -> Staged | None:
+        expected = self.store.last_seq() + 1
+        fresh = self.fresh_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranges = offset_ranges(fresh).collect()
+            if not ranges:
+                return None
+            spark = batch.sparkSession
+            new_positions = spark.createDataFrame(
+                [(r.topic, r.partition, r.until_offset, int(batch_id)) for r in ranges],
+                "topic string, partition int, offset bigint, batch_id bigint",
+            ).withColumn("committed_at", F.current_timestamp())
+            tables = dict(self.compute(fresh))
+            tables[POSITIONS] = new_positions
+            return self.store.stage(tables, expected_seq=expected)
+        finally:
+            fresh.unpersist()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        staged = self.stage(batch, batch_id)
+        if staged is not None:
+            self.store.publish(staged)

@@ -1,0 +1,145 @@
+"""A folder of Parquet tables changed only by atomic commits.
+
+Layout under ``root``::
+
+    data/<seq>-<id>/<table>/part-*.parquet   files of one commit, invisible until published
+    _commits/<seq>                            marker naming the data folder: the commit point
+
+A commit writes all its tables (say per-minute counts *and* consumer positions) into a new
+data folder, then creates the marker for the next sequence number. Creating a file that
+must not exist is atomic on HDFS, so either every table of a commit becomes visible or
+none does, and a second writer that raced for the same number fails instead of
+overwriting. Readers only look at published folders; a crash before the marker leaves an
+orphan folder nobody reads.
+
+A snapshot commit replaces a table's earlier contents (used to seed a store and to
+compact it); a delta commit adds rows, which readers fold (sum, latest, union).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEQ_COLUMN = "_commit_seq"
+
+
+class CommitConflict(RuntimeError):
+    """Another writer published the commit number this one expected."""
+
+
+@dataclass(frozen=True)
+class Staged:
+    seq: int
+    folder: str
+    tables: tuple[str, ...]
+    snapshot: tuple[str, ...]
+
+
+class CommitStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- commits -------------------------------------------------------------------------
+    def commits(self) -> list[tuple[int, dict]]:
+        """Published commits in order: (seq, {"folder", "tables", "snapshot"})."""
+        d = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(d):
+            return []
+        out = []
+        for st in self._fs.listStatus(d):
+            name = st.getPath().getName()
+            if name.isdigit():
+                out.append((int(name), self._read_marker(st.getPath())))
+        return sorted(out, key=lambda c: c[0])
+
+    def last_seq(self) -> int:
+        c = self.commits()
+        return c[-1][0] if c else -1
+
+    def is_empty(self) -> bool:
+        return not self.commits()
+
+    def stage(
+        self, tables: dict[str, DataFrame], snapshot: tuple[str, ...] = (), expected_seq: int | None = None
+    ) -> Staged:
+        """Write the tables of one commit into a fresh data folder; nothing is visible yet."""
+        seq = self.last_seq() + 1 if expected_seq is None else expected_seq
+        folder = f"data/{seq:020d}-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        return Staged(seq, folder, tuple(tables), tuple(snapshot))
+
+    def publish(self, staged: Staged) -> int:
+        """Make a staged commit visible, atomically; raises CommitConflict if the number is taken."""
+        marker = self._Path(f"{self.root}/_commits/{staged.seq:020d}")
+        body = json.dumps({"folder": staged.folder, "tables": list(staged.tables), "snapshot": list(staged.snapshot)})
+        try:
+            out = self._fs.create(marker, False)
+        except Exception as e:
+            raise CommitConflict(f"commit {staged.seq} already published in {self.root}") from e
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        return staged.seq
+
+    def commit(self, tables: dict[str, DataFrame], snapshot: tuple[str, ...] = ()) -> int:
+        return self.publish(self.stage(tables, snapshot))
+
+    def _read_marker(self, path) -> dict:
+        stream = self._fs.open(path)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    # -- reading -------------------------------------------------------------------------
+    def table_folders(self, name: str) -> list[str]:
+        """Published folders of a table, from its latest snapshot on."""
+        folders = []
+        for _, meta in self.commits():
+            if name not in meta["tables"]:
+                continue
+            if name in meta["snapshot"]:
+                folders = []
+            folders.append(f"{self.root}/{meta['folder']}/{name}")
+        return folders
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """All published rows of a table, with the commit number in ``_commit_seq``."""
+        folders = self.table_folders(name)
+        if not folders:
+            empty = T.StructType([*schema.fields, T.StructField(SEQ_COLUMN, T.LongType())])
+            return self.spark.createDataFrame([], empty)
+        df = self.spark.read.schema(schema).parquet(*folders)
+        seq = F.regexp_extract(F.col("_metadata.file_path"), r"/data/([0-9]+)-", 1).cast("long")
+        return df.withColumn(SEQ_COLUMN, seq)
+
+    def compact(self, name: str, folded: DataFrame) -> int:
+        """Publish ``folded`` (the table as readers fold it now) as a snapshot of ``name``."""
+        return self.commit({name: folded}, snapshot=(name,))
+
+
+# -- folds ----------------------------------------------------------------------------------
+def fold_sum(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Additive table: per key, the sum of every published delta."""
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def fold_latest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Replacing table: per key, the values of the latest commit."""
+    latest = F.max(F.struct(F.col(SEQ_COLUMN), *[F.col(v) for v in values])).alias("_l")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
