@@ -47,8 +47,10 @@ def seed_positions(store: CommitStore, commits: DataFrame) -> None:
 class GuardedBatchCommit:
     """A ``foreachBatch`` function committing ``compute(fresh_rows)`` with new positions.
 
-    ``compute`` maps the batch's unread, de-duplicated envelopes to the tables to commit
-    (for example ``{"counts": ...}``). ``topic`` limits which stored positions apply.
+    ``compute`` maps the batch's unread envelopes to the tables to commit (for example
+    ``{"counts": ...}``). ``topic`` limits which stored positions apply. With ``dedupe``
+    a message id landed twice in one batch counts once; without it every landed row
+    counts, as a replay of the raw log would.
     """
 
     def __init__(
@@ -56,16 +58,18 @@ class GuardedBatchCommit:
         store: CommitStore,
         compute: Callable[[DataFrame], dict[str, DataFrame]],
         topic: str | None = None,
+        dedupe: bool = True,
     ):
         self.store = store
         self.compute = compute
         self.topic = topic
+        self.dedupe = dedupe
 
     def fresh_rows(self, batch: DataFrame) -> DataFrame:
-        """Batch rows not yet committed: at or above stored positions, each id once."""
+        """Batch rows not yet committed: at or above stored positions (each id once if deduping)."""
         positions = current_positions(self.store, self.topic)
         unread = resume_from(batch, positions, strict=False, check=False)
-        return unread.dropDuplicates(MESSAGE_ID)
+        return unread.dropDuplicates(MESSAGE_ID) if self.dedupe else unread
 
     def stage(self, batch: DataFrame, batch_id: int) -> Staged | None:
         expected = self.store.last_seq() + 1

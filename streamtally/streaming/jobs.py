@@ -164,14 +164,18 @@ def sliding_merchant_totals(
 def trailing_merchant_totals(
     messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Double merchant totals in 60-second windows every 4 seconds on message time."""
+    """Double merchant totals in 60-second windows every 4 seconds on message time.
+
+    Every landed row counts, repeats included; stored positions still keep a rerun or
+    restart from adding a batch twice.
+    """
     store = folder.store(messages.sparkSession)
 
     def compute(fresh: DataFrame) -> dict[str, DataFrame]:
         rows = payments.payments_table(fresh, "timestamp")
         return {"window_totals": windows.windowed_sums(rows, "timestamp", **TRAILING)}
 
-    return _start(messages, GuardedBatchCommit(store, compute), folder, trigger, None)
+    return _start(messages, GuardedBatchCommit(store, compute, dedupe=False), folder, trigger, None)
 
 
 def live_trailing_merchant_totals(

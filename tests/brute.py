@@ -128,3 +128,41 @@ def minute(t: dt.datetime) -> dt.datetime:
 def utc(t: dt.datetime) -> dt.datetime:
     """A timestamp as a naive UTC datetime."""
     return t if t.tzinfo is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+LOG_TOPIC = "service-logs"
+TAIL_START = dt.datetime(2025, 3, 6)
+
+
+def stored_positions(data_dir: str, topic: str | None = None) -> dict:
+    """{(topic, partition): offset} of the latest committed_at (greatest offset on a tie)."""
+    best = {}
+    for r in rows(data_dir, "offset_commits"):
+        if topic is not None and r["topic"] != topic:
+            continue
+        k = (r["topic"], r["partition"])
+        cand = (utc(r["committed_at"]), r["offset"])
+        if k not in best or cand > best[k]:
+            best[k] = cand
+    return {k: v[1] for k, v in best.items()}
+
+
+def unique_by_id(rs: list[dict]) -> list[dict]:
+    seen, out = set(), []
+    for r in rs:
+        k = (r["topic"], r["partition"], r["offset"])
+        if k not in seen:
+            seen.add(k)
+            out.append(r)
+    return out
+
+
+def tail_rows(data_dir: str, start: dt.datetime = TAIL_START) -> list[dict]:
+    """Payment rows at or above each partition's first offset timestamped at or after start."""
+    src = rows(data_dir, "payment_messages")
+    starts = {}
+    for r in src:
+        if utc(r["timestamp"]) >= start:
+            k = (r["topic"], r["partition"])
+            starts[k] = min(starts.get(k, r["offset"]), r["offset"])
+    return [r for r in src if (r["topic"], r["partition"]) in starts and r["offset"] >= starts[(r["topic"], r["partition"])]]
