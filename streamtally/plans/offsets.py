@@ -43,3 +43,52 @@ def resume_log_topic_all_partitions(spark: SparkSession, data_dir: str) -> DataF
         positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
         strict=False,
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+STORED_POSITIONS_SQL = """
+SELECT topic, "partition", max("offset") AS "offset"
+FROM (
+  SELECT topic, "partition", "offset", committed_at,
+         max(committed_at) OVER (PARTITION BY topic, "partition") AS latest
+  FROM offset_commits
+)
+WHERE committed_at = latest
+GROUP BY topic, "partition"
+"""
+
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset
+FROM (SELECT topic, "partition", "offset" FROM log_messages
+      UNION ALL SELECT topic, "partition", "offset" FROM payment_messages)
+GROUP BY topic, "partition"
+"""
+
+_LOG_POSITIONS = STORED_POSITIONS_SQL.replace(
+    "FROM offset_commits", "FROM offset_commits WHERE topic = 'service-logs'"
+)
+
+CONSUMER_LAG_SQL = f"""
+WITH pos AS ({_LOG_POSITIONS}),
+ids AS (SELECT DISTINCT topic, "partition", "offset" FROM log_messages)
+SELECT ids.topic, ids."partition",
+       max(ids."offset") + 1 AS end_offset,
+       max(pos."offset") AS stored_offset,
+       count(*) FILTER (WHERE pos."offset" IS NULL OR ids."offset" >= pos."offset") AS messages_behind
+FROM ids LEFT JOIN pos ON ids.topic = pos.topic AND ids."partition" = pos."partition"
+GROUP BY ids.topic, ids."partition"
+"""
+
+RESUME_LOG_TOPIC_STRICT_SQL = f"""
+WITH pos AS ({_LOG_POSITIONS})
+SELECT m.* FROM log_messages m
+JOIN pos ON m.topic = pos.topic AND m."partition" = pos."partition"
+WHERE m."offset" >= pos."offset"
+"""
+
+RESUME_LOG_TOPIC_ALL_PARTITIONS_SQL = f"""
+WITH pos AS ({_LOG_POSITIONS})
+SELECT m.* FROM log_messages m
+LEFT JOIN pos ON m.topic = pos.topic AND m."partition" = pos."partition"
+WHERE pos."offset" IS NULL OR m."offset" >= pos."offset"
+"""

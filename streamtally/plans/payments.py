@@ -87,3 +87,38 @@ def replay_payment_topics_batch(
 ) -> DataFrame:
     """Every envelope of the named payment topics, as a batch."""
     return tables.payment_messages(spark, data_dir, topics)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key, value, "timestamp", "timestampType")) = 1 AS same_content
+FROM (SELECT * FROM payment_messages UNION ALL SELECT * FROM log_messages)
+GROUP BY topic, "partition", "offset"
+HAVING count(*) >= 2
+"""
+
+REPEATED_PAYMENT_PAYLOADS_SQL = """
+SELECT topic, "partition", value, count(DISTINCT "offset") AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM payment_messages
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY topic, "partition", value
+HAVING count(DISTINCT "offset") >= 2
+"""
+
+REPLAY_PAYMENT_TOPICS_SQL = """
+SELECT * FROM payment_messages WHERE topic IN ('payments-card', 'payments-wallet')
+"""
+
+TAIL_PAYMENT_TOPIC_SQL = """
+WITH starts AS (
+  SELECT topic, "partition", min("offset") AS start_offset
+  FROM payment_messages
+  WHERE "timestamp" >= TIMESTAMPTZ '2025-03-06 00:00:00+00'
+  GROUP BY topic, "partition"
+)
+SELECT m.* FROM payment_messages m
+JOIN starts s ON m.topic = s.topic AND m."partition" = s."partition"
+WHERE m."offset" >= s.start_offset
+"""
