@@ -24,7 +24,7 @@ LEVEL_AT_21 = r"\A.{20}([A-Z]+)"
 
 
 def _field(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_line(text: Column) -> Column:

@@ -16,17 +16,20 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 ERROR = "ERROR"
 
 
-def parsed_lines(envelopes: DataFrame, *keep: str) -> DataFrame:
-    """Every message with its parse: message id, ``keep`` columns and ``line`` (null if invalid)."""
-    return envelopes.select(*MESSAGE_ID, *keep, parse_line(utf8_text("value")).alias("line"))
+def _zero_or_one(c: F.Column) -> F.Column:
+    """A table function giving one row for a non-null value and none for null.
+
+    Being a generator, it also keeps the parse above any repartition before it: a filter
+    on its output is not pushed down into the scan.
+    """
+    return F.explode(F.array_compact(F.array(c)))
 
 
 def valid_lines(envelopes: DataFrame, *keep: str) -> DataFrame:
     """(topic, partition, offset, keep..., time, minute, level) of valid lines only."""
-    return (
-        parsed_lines(envelopes, *keep)
-        .where(F.col("line").isNotNull())
-        .select(*MESSAGE_ID, *keep, "line.time", "line.minute", "line.level")
+    line = parse_line(utf8_text("value"))
+    return envelopes.select(*MESSAGE_ID, *keep, _zero_or_one(line).alias("line")).select(
+        *MESSAGE_ID, *keep, "line.time", "line.minute", "line.level"
     )
 
 
@@ -37,7 +40,8 @@ def log_table(envelopes: DataFrame) -> DataFrame:
 
 def rejected_log_lines(envelopes: DataFrame) -> DataFrame:
     """(topic, partition, offset, value) of every message log_table drops, original bytes."""
-    return parsed_lines(envelopes, "value").where(F.col("line").isNull()).select(*MESSAGE_ID, "value")
+    bad = F.when(parse_line(utf8_text("value")).isNull(), F.struct(F.col("value")))
+    return envelopes.select(*MESSAGE_ID, _zero_or_one(bad).alias("_bad")).select(*MESSAGE_ID, "_bad.value")
 
 
 def error_lines(envelopes: DataFrame, level: str = ERROR) -> DataFrame:

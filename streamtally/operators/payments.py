@@ -128,7 +128,10 @@ def rejected_payment_messages(envelopes: DataFrame) -> DataFrame:
         elems,
         lambda e: merchant_text(e["merchant_id"]).isNotNull() & amount_double(e["amount"]).isNotNull(),
     )
-    return envelopes.where(~F.coalesce(usable, F.lit(False))).select(*MESSAGE_ID, "value")
+    bad = F.when(~F.coalesce(usable, F.lit(False)), F.struct(F.col("value")))
+    return envelopes.select(*MESSAGE_ID, F.explode(F.array_compact(F.array(bad))).alias("_bad")).select(
+        *MESSAGE_ID, "_bad.value"
+    )
 
 
 def merchant_totals(payments: DataFrame, amount: str = "amount") -> DataFrame:

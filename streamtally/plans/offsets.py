@@ -16,13 +16,13 @@ def stored_positions(spark: SparkSession, data_dir: str, topic: str | None = Non
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-open offset range per partition over both message tables."""
-    both = tables.log_messages(spark, data_dir).unionByName(tables.payment_messages(spark, data_dir))
+    both = tables.log_messages(spark, data_dir, spread=False).unionByName(tables.payment_messages(spark, data_dir, spread=False))
     return offsets.offset_ranges(both)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(
-        tables.log_messages(spark, data_dir),
+        tables.log_messages(spark, data_dir, spread=False),
         positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
     )
 
@@ -30,7 +30,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_log_topic_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows from stored positions on partitions that have one; bad positions raise."""
     return positions.resume_from(
-        tables.log_messages(spark, data_dir),
+        tables.log_messages(spark, data_dir, spread=False),
         positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
         strict=True,
     )
@@ -39,7 +39,7 @@ def resume_log_topic_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_log_topic_all_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows from stored positions; partitions without one from their first offset."""
     return positions.resume_from(
-        tables.log_messages(spark, data_dir),
+        tables.log_messages(spark, data_dir, spread=False),
         positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
         strict=False,
     )

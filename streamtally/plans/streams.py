@@ -40,7 +40,7 @@ def _logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tail(spark: SparkSession, data_dir: str, start: dt.datetime) -> DataFrame:
     """Payment stream from the positions current at ``start``."""
     path = tables.table_path(data_dir, "payment_messages")
-    starts = positions.start_positions_at(read_envelopes(spark, path), start)
+    starts = positions.start_positions_at(read_envelopes(spark, path, spread=False), start)
     return positions.tail_from(stream_envelopes(spark, path), starts)
 
 
@@ -174,5 +174,5 @@ def commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CommitStore(spark, f"{new_run_dir(spark, 'commit-offsets')}/store")
     jobs.seed_minute_counts(store, None, tables.offset_commits(spark, data_dir))
     commit = GuardedBatchCommit(store, lambda fresh: {"counts": logs.counts_per_minute(fresh)}, LOG_TOPIC)
-    commit(tables.log_messages(spark, data_dir), 0)
+    commit(tables.log_messages(spark, data_dir, spread=False), 0)
     return current_positions(store).select("topic", "partition", F.col("offset"))

@@ -25,14 +25,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def payment_messages(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
-    """Envelopes of the payment topics."""
-    return read_envelopes(spark, table_path(data_dir, "payment_messages"), topics)
+def payment_messages(spark: SparkSession, data_dir: str, topics=None, spread: bool = True) -> DataFrame:
+    """Envelopes of the payment topics; ``spread`` as in ``read_envelopes``, for decoding work."""
+    return read_envelopes(spark, table_path(data_dir, "payment_messages"), topics, spread)
 
 
-def log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes of the log topic."""
-    return read_envelopes(spark, table_path(data_dir, "log_messages"))
+def log_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Envelopes of the log topic; ``spread`` as in ``read_envelopes``, for parsing work."""
+    return read_envelopes(spark, table_path(data_dir, "log_messages"), spread=spread)
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

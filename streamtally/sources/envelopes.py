@@ -40,11 +40,24 @@ def _topics_filter(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
 
 
 def read_envelopes(
-    spark: SparkSession, path: str, topics: Iterable[str] | None = None
+    spark: SparkSession, path: str, topics: Iterable[str] | None = None, spread: bool = True
 ) -> DataFrame:
-    """Batch read of landed envelopes; ``topics`` keeps only those topics (pushed to the scan)."""
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return _topics_filter(df, topics)
+    """Batch read of landed envelopes; ``topics`` keeps only those topics (pushed to the scan).
+
+    With ``spread``, a scan that splits into fewer tasks than the cluster has cores (a
+    few large row groups) is spread round-robin over all cores before decoding, which is
+    CPU-bound. A large table already splits into many tasks and is left as it is.
+    """
+    df = _topics_filter(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), topics)
+    return spread_thin_scan(df) if spread else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_envelopes(

@@ -114,13 +114,30 @@ def _as_dict(df, key, value):
     return {tuple(r[k] for k in key): r[value] for r in df.collect()}
 
 
+def _same_totals(a: dict, b: dict) -> bool:
+    """Equal keys, equal nulls, doubles equal up to summation order."""
+    import math
+
+    if a.keys() != b.keys():
+        return False
+    for k, x in a.items():
+        y = b[k]
+        if (x is None) != (y is None):
+            return False
+        if x is not None and not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+            return False
+    return True
+
+
 def test_stream_forms_equal_batch_forms(spark, sf001):
     key = ("merchant_id", "window_start")
-    assert _as_dict(streams.trailing_merchant_totals_job(spark, sf001), key, "total_amount") == _as_dict(
-        payment_plans.merchant_trailing_totals(spark, sf001), key, "total_amount"
+    assert _same_totals(
+        _as_dict(streams.trailing_merchant_totals_job(spark, sf001), key, "total_amount"),
+        _as_dict(payment_plans.merchant_trailing_totals(spark, sf001), key, "total_amount"),
     )
-    assert _as_dict(streams.stream_merchant_totals(spark, sf001), ("merchant_id",), "total_amount") == _as_dict(
-        payment_plans.merchant_totals(spark, sf001), ("merchant_id",), "total_amount"
+    assert _same_totals(
+        _as_dict(streams.stream_merchant_totals(spark, sf001), ("merchant_id",), "total_amount"),
+        _as_dict(payment_plans.merchant_totals(spark, sf001), ("merchant_id",), "total_amount"),
     )
     from streamtally.plans import logs as log_plans
 
