@@ -20,6 +20,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from streamtally.session import configured_session
+
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
 from streamtally.sources import envelopes, positions
 from streamtally.streaming import jobs
@@ -70,7 +72,7 @@ def _messages(spark: SparkSession, a: argparse.Namespace, default_topics, start:
 
 def main(argv=None) -> None:
     a = _parse(argv)
-    spark = SparkSession.builder.appName(f"streamtally-{a.job}").getOrCreate()
+    spark = configured_session(f"streamtally-{a.job}")
     trigger = jobs.AVAILABLE_NOW if a.once else {"processingTime": CADENCE[a.job]}
     folder = jobs.JobFolder(a.out)
     start = None
