@@ -141,3 +141,37 @@ def merchant_totals(payments: DataFrame, amount: str = "amount") -> DataFrame:
     shuffle, so skew costs one row per task.
     """
     return payments.groupBy("merchant_id").agg(F.sum(amount).alias("total_amount"))
+
+
+# Payload times above this are taken as epoch milliseconds rather than seconds
+# (1e11 seconds lies in the year 5138).
+MILLIS_FROM = 100_000_000_000
+
+
+def payload_time(payload_ts: Column) -> Column:
+    """The payload's own epoch time as a timestamp, reading large values as milliseconds."""
+    return F.when(payload_ts >= MILLIS_FROM, F.timestamp_millis(payload_ts)).otherwise(
+        F.timestamp_seconds(payload_ts)
+    )
+
+
+def late_payments(envelopes: DataFrame, bound_seconds: int = 600) -> DataFrame:
+    """Payments whose own time lags the record time by more than ``bound_seconds``.
+
+    (topic, partition, offset, merchant_id, payload_time, record_time, lateness_seconds);
+    payloads without an integral time are left out. Such payments land in old windows of
+    record-time and payload-time totals alike, so this is where to look when totals move.
+    """
+    typed = payments_typed(envelopes).where(F.col("payload_ts").isNotNull())
+    lag_us = F.unix_micros(F.col("record_time")) - F.unix_micros(payload_time(F.col("payload_ts")))
+    return (
+        typed.withColumn("_lag_us", lag_us)
+        .where(F.col("_lag_us") > F.lit(bound_seconds * 1_000_000))
+        .select(
+            *MESSAGE_ID,
+            "merchant_id",
+            payload_time(F.col("payload_ts")).alias("payload_time"),
+            "record_time",
+            F.floor(F.col("_lag_us") / 1_000_000).cast("long").alias("lateness_seconds"),
+        )
+    )

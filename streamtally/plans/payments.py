@@ -124,3 +124,17 @@ SELECT m.* FROM payment_messages m
 JOIN starts s ON m.topic = s.topic AND m."partition" = s."partition"
 WHERE m."offset" >= s.start_offset
 """
+
+
+def merchant_sliding_totals_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding totals per merchant as in merchant_sliding_totals, with exact decimal amounts.
+
+    Amounts are read as in payments_decimal (any JSON number, arrays expanded), so decimal
+    amounts such as 12.50 count instead of being missing, and sums stay exact.
+    """
+    rows = payments.payments_decimal(tables.payment_messages(spark, data_dir), "timestamp")
+    return windows.windowed_sums(rows, "timestamp", **SLIDING)
+
+
+def late_payments(spark: SparkSession, data_dir: str, bound_seconds: int = 600) -> DataFrame:
+    return payments.late_payments(tables.payment_messages(spark, data_dir), bound_seconds)

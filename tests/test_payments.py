@@ -132,3 +132,45 @@ def test_merchant_totals_int(spark, data_dir):
             want[m] = want[m]
     got = {r.merchant_id: r.total_amount for r in plans.merchant_totals_int(spark, data_dir).collect()}
     assert got == dict(want)
+
+
+def test_late_payments(spark, data_dir):
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1)
+    want = Counter()
+    for r in brute.rows(data_dir, "payment_messages"):
+        m, _, ts = brute.payment_typed(r["value"])
+        if ts is None:
+            continue
+        pt = epoch + (dt.timedelta(milliseconds=ts) if ts >= 10**11 else dt.timedelta(seconds=ts))
+        lag = brute.utc(r["timestamp"]) - pt
+        if lag > dt.timedelta(minutes=10):
+            want[(*_ids(r), m, lag // dt.timedelta(seconds=1))] += 1
+    got = Counter((*r[:4], r.lateness_seconds) for r in plans.late_payments(spark, data_dir).collect())
+    assert got == want
+
+
+def test_sliding_totals_decimal(spark, data_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    epoch = dt.datetime(1970, 1, 1)
+    want = defaultdict(lambda: None)
+    open_ids = set()
+    for r in brute.rows(data_dir, "payment_messages"):
+        e = brute.payment_elements(r["value"], exact=True)
+        if e == "open":
+            open_ids.add(_ids(r))
+            continue
+        s = (brute.utc(r["timestamp"]) - epoch) // dt.timedelta(seconds=1)
+        first = (s - 120) // 300 * 300 + 120
+        for _, m, a in e:
+            for start in (first, first - 300):
+                k = (m, epoch + dt.timedelta(seconds=start))
+                want[k] = (want[k] or Decimal(0)) + a if a is not None else want[k]
+    got = {(r.merchant_id, r.window_start): r.total_amount for r in plans.merchant_sliding_totals_decimal(spark, data_dir).collect()}
+    if not open_ids:
+        assert got == dict(want)
+    else:
+        assert {k: v for k, v in got.items() if k in want} == dict(want)
