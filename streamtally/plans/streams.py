@@ -71,7 +71,7 @@ def running_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_merchant_totals_job(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     folder = _folder(spark, "sliding-merchant-totals")
     _run(jobs.sliding_merchant_totals(_tail(spark, data_dir, start), folder))
-    return jobs.window_totals(folder.store(spark))
+    return jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT)
 
 
 def trailing_merchant_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:

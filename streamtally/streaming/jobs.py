@@ -149,18 +149,45 @@ def sliding_merchant_totals(
 ) -> StreamingQuery:
     """Integer merchant totals in 10-minute windows every 5, 2 minutes past, on record time.
 
-    Each batch adds its partial sums per (merchant, window) with its positions; the table
-    is their sum, so a late message still lands in its old window.
+    The totals table is kept by replacing upsert on (merchant, window): each batch sums
+    its new messages per window, adds the stored totals of the windows it touched (read
+    only for the time range it covers) and commits the new totals with its positions. A
+    late message still lands in its old window; no streaming state is kept.
     """
     store = folder.store(messages.sparkSession)
 
     def compute(fresh: DataFrame) -> dict[str, DataFrame]:
-        typed = payments.payments_typed(fresh)
-        return {"window_totals": windows.windowed_sums(typed, "record_time", **SLIDING)}
+        partial = windows.windowed_sums(payments.payments_typed(fresh), "record_time", **SLIDING)
+        return {"window_totals": upsert_window_totals(store, partial)}
 
     return _start(messages, GuardedBatchCommit(store, compute), folder, trigger, None)
 
 
+def upsert_window_totals(store: CommitStore, partial: DataFrame) -> DataFrame:
+    """New totals of the windows in ``partial``: stored total plus the batch's sum."""
+    span = partial.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    if span.lo is None:
+        return partial
+    stored = latest_totals(store, WINDOW_TOTALS_INT).where(
+        F.col("window_start").between(F.lit(span.lo), F.lit(span.hi))
+    )
+    p, c = partial.alias("p"), stored.alias("c")
+    on = (F.col("p.merchant_id").eqNullSafe(F.col("c.merchant_id"))) & (
+        F.col("p.window_start") == F.col("c.window_start")
+    )
+    added = F.when(F.col("c.total_amount").isNull(), F.col("p.total_amount")).when(
+        F.col("p.total_amount").isNull(), F.col("c.total_amount")
+    ).otherwise(F.col("p.total_amount") + F.col("c.total_amount"))
+    return p.join(c, on, "left").select(
+        "p.merchant_id", "p.window_start", "p.window_end", added.alias("total_amount")
+    )
+
+
+def latest_totals(store: CommitStore, schema: T.StructType) -> DataFrame:
+    """(merchant_id, window_start, window_end, total_amount) as last replaced."""
+    return fold_latest(store.read("window_totals", schema), WINDOW_KEY, ["total_amount"])
+
+
 def trailing_merchant_totals(
     messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -203,7 +230,7 @@ def live_trailing_merchant_totals(
 
 
 def latest_window_totals(store: CommitStore) -> DataFrame:
-    return fold_latest(store.read("window_totals", WINDOW_TOTALS_DOUBLE), WINDOW_KEY, ["total_amount"])
+    return latest_totals(store, WINDOW_TOTALS_DOUBLE)
 
 
 # -- running merchant totals with streaming state --------------------------------------------

@@ -220,3 +220,31 @@ def test_failures_and_restarts_change_no_count(spark, sf001):
         last[r["partition"]] = max(last[r["partition"]], r["offset"] + 1)
     pos = {(r.topic, r.partition): r.offset for r in current_positions(store, brute.LOG_TOPIC).collect()}
     assert pos == {(brute.LOG_TOPIC, p): o for p, o in last.items()}
+
+
+def test_sliding_job_in_batches_equals_one_run(spark, sf001):
+    """Replacing upserts over several batches give the totals of a single batch."""
+    table = pq.read_table(f"{sf001}/payment_messages.parquet")
+    rows = sorted(table.to_pylist(), key=lambda r: (r["topic"], r["partition"], r["offset"]))
+    by_part = defaultdict(list)
+    for r in rows:
+        by_part[(r["topic"], r["partition"])].append(r)
+    files = [[] for _ in range(3)]
+    for part_rows in by_part.values():
+        for i, r in enumerate(part_rows):
+            files[i * 3 // len(part_rows)].append(r)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i, f in enumerate(files):
+        pq.write_table(pa.Table.from_pylist(f, schema=table.schema), os.path.join(landing, f"part-{i:03d}.parquet"))
+    folder = jobs.JobFolder(tempfile.mkdtemp(prefix="job-") + "/sliding")
+    jobs.sliding_merchant_totals(stream_envelopes(spark, landing, max_files_per_trigger=1), folder).awaitTermination()
+    got = {(r.merchant_id, r.window_start): r.total_amount for r in jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT).collect()}
+    want = defaultdict(lambda: None)
+    for r in brute.unique_by_id(rows):
+        m, a, _ = brute.payment_typed(r["value"])
+        s = (brute.utc(r["timestamp"]) - EPOCH) // dt.timedelta(seconds=1)
+        first = (s - 120) // 300 * 300 + 120
+        for start in (first, first - 300):
+            k = (m, EPOCH + dt.timedelta(seconds=start))
+            want[k] = (want[k] or 0) + a if a is not None else want[k]
+    assert got == dict(want)
