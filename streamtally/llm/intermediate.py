@@ -1,0 +1,17 @@
+"""Tables that a job writes between its steps, in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from streamtally.workarea import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and return the table read back.
+
+    This cuts the lineage: a lost executor costs a reread, never a rerun of the steps before.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
