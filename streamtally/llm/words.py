@@ -33,6 +33,8 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: ASCII characters other than letters: what parts the words of running text.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -83,12 +85,15 @@ def chunks(batch: pa.RecordBatch, text: str = "text", most: int = 2 * PIECE_BYTE
         start = end
 
 
-def word_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and past-the-last byte of every word of the column, and each text's word offsets."""
+def word_bounds(column: pa.Array, apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and past-the-last byte of every word of the column, and each text's word offsets.
+
+    ``apart`` marks the bytes that part words.
+    """
     data, offsets = text_bytes(column)
     if not len(data):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _IS_SPACE[data]
+    space = apart[data]
     inner = offsets[offsets < len(data)]
     first = np.concatenate(([True], space[:-1]))
     first[inner] = True
@@ -105,8 +110,13 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     Returns the hashes in text order and the offsets (texts + 1) of each text's words. Long
     columns are hashed piece by piece, cut between words.
     """
-    data, _ = text_bytes(column)
     starts, ends, offsets = word_bounds(column)
+    return byte_hashes(column, starts, ends, lower), offsets
+
+
+def byte_hashes(column: pa.Array, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the column's byte runs ``starts`` to ``ends``, which must not overlap."""
+    data, _ = text_bytes(column)
     table = _BYTE_LOWER if lower else _BYTE
     out = np.empty(len(starts), dtype=U64)
     at = 0
@@ -115,7 +125,7 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
         low, high = starts[at], ends[to - 1]
         out[at:to] = sequence_sums(table[data[low:high]], starts[at:to] - low, ends[at:to] - low)
         at = to
-    return out, offsets
+    return out
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
