@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,7 @@ from streamtally.llm.words import NOT_LETTER, byte_hashes, chunks, owners, word_
 from streamtally.plans.tables import table_path
 
 FIT_ROWS = 12_000
-TERMS = 300
+TERMS = 500
 FOLDS = 3
 PREFIXES = (4, 5)
 
@@ -73,43 +71,58 @@ def indicators(column: pa.Array, terms: np.ndarray) -> np.ndarray:
 def fit_chain(labelled: DataFrame, categories: list[str]) -> Chain:
     """Fit a chain on ``labelled``: text and a 0/1 column for each category, in the chain's order.
 
-    Callers bound the number of rows. Rows with a null category or text are left out.
+    Callers bound the number of rows: their term indicators, a few hundred bytes a row, are
+    brought together for the fit. Rows with a null category or text are left out.
     """
     rows = labelled.select(F.col("text"), *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
     rows = stored(rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")), "labelled")
     terms = _telling_terms(rows, categories)
-    fields = [f for f in rows.schema.fields if f.name != "text"]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                seen = indicators(part.column(0), terms)
-                flat = pa.ListArray.from_arrays(np.arange(len(seen) + 1, dtype=np.int32) * seen.shape[1], seen.ravel())
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], flat], names=[*part.schema.names[1:], "seen"])
+                seen = np.packbits(indicators(part.column(0), terms).astype(bool), axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], pa.array([row.tobytes() for row in seen], pa.binary())], names=[*part.schema.names[1:], "seen"]
+                )
 
-    vectors = rows.mapInArrow(features, T.StructType([*fields, T.StructField("seen", T.ArrayType(T.FloatType()))]))
-    vectors = stored(vectors.withColumn("seen", F.col("seen").cast("array<double>")), "term-indicators")
+    fields = [f for f in rows.schema.fields if f.name != "text"]
+    table = rows.mapInArrow(features, T.StructType([*fields, T.StructField("seen", T.BinaryType())])).toArrow()
     chain = Chain(categories, terms, [], [])
-    for k, category in enumerate(categories):
-        model = _logistic(category).fit(_vectors(vectors))
-        chain.weights.append(model.coefficients.toArray())
-        chain.intercepts.append(float(model.intercept))
-        if k + 1 < len(categories):
-            apart = [
-                _logistic(category).fit(_vectors(vectors.where(F.col("fold") != f))).transform(_vectors(vectors.where(F.col("fold") == f)))
-                for f in range(FOLDS)
-            ]
-            added = [a.withColumn("seen", F.concat("seen", F.array(vector_to_array("probability")[1]))).select(vectors.columns) for a in apart]
-            vectors = stored(added[0].union(added[1]).union(added[2]), "out-of-fold")
+    if not table.num_rows:
+        chain.weights = [np.zeros(len(terms) + k) for k in range(len(categories))]
+        chain.intercepts = [-10.0] * len(categories)
+        return chain
+    bits = np.frombuffer(b"".join(table["seen"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    seen = np.unpackbits(bits, axis=1, count=len(terms)).astype(np.float64)
+    fold = table["fold"].to_numpy()
+    for category in categories:
+        label = table[category].to_numpy()
+        weight, intercept = logistic(seen, label)
+        chain.weights.append(weight)
+        chain.intercepts.append(intercept)
+        unseen = np.zeros(len(label))
+        for f in range(FOLDS):
+            weight, intercept = logistic(seen[fold != f], label[fold != f])
+            unseen[fold == f] = 1 / (1 + np.exp(-(seen[fold == f] @ weight + intercept)))
+        seen = np.column_stack((seen, unseen))
     return chain
 
 
-def _vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("seen"))
-
-
-def _logistic(label: str) -> LogisticRegression:
-    return LogisticRegression(labelCol=label, regParam=0.001, maxIter=25, standardization=False)
+def logistic(rows: np.ndarray, label: np.ndarray, penalty: float = 0.5, steps: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression with an L2 penalty, by Newton's method."""
+    inputs = np.column_stack((rows, np.ones(len(rows))))
+    ridge = np.diag(np.append(np.full(rows.shape[1], penalty), 1e-3))
+    weight = np.zeros(inputs.shape[1])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weight, -30, 30)))
+        slope = inputs.T @ (label - chance) - ridge @ weight
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + ridge
+        step = np.linalg.solve(curve, slope)
+        weight += step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weight[:-1], float(weight[-1])
 
 
 def _telling_terms(rows: DataFrame, categories: list[str]) -> np.ndarray:
@@ -119,10 +132,11 @@ def _telling_terms(rows: DataFrame, categories: list[str]) -> np.ndarray:
         for batch in batches:
             for part in chunks(batch):
                 found, row = term_hashes(part.column(0))
-                pairs = np.unique(np.stack((found, row.astype(np.uint64))), axis=1)
-                row = pa.array(pairs[1].astype(np.int64))
+                found = found[np.argsort(row, kind="stable")]
+                own = [np.unique(f) for f in np.split(found, np.cumsum(np.bincount(row, minlength=part.num_rows))[:-1])]
+                row = pa.array(np.repeat(np.arange(len(own)), [len(f) for f in own]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs[0].view(np.int64)), pa.array(np.ones(len(row), np.int64)), *[c.take(row) for c in part.columns[1:]]],
+                    [pa.array(np.concatenate(own).view(np.int64)), pa.array(np.ones(len(row), np.int64)), *[c.take(row) for c in part.columns[1:]]],
                     names=["term", "texts", *categories],
                 )
 
