@@ -9,10 +9,12 @@ an alignment that stays within the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from streamtally.plans.tables import table_path
 
 Q = 12
 ITEM_BLOCK = 20_000
+EDIT_PERCENT = 4
+LEAST_BYTES = 40
 _TABLE_BITS = 22
 _HIT = "doc_id long, item_id long, start int, end int, edits int"
 
@@ -95,6 +99,17 @@ class Items:
                 middle = diagonal[order[head[k] + size[k] // 2]]
                 yield int(t[head[k]]), int(i[head[k]]), int(middle)
 
+    def passages(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
+        """(text, item, start, end, edits) of every passage of the column that holds an item."""
+        data, offsets = text_bytes(column)
+        data = _FOLD[data]
+        found = set()
+        for text, item, diagonal in self.candidates(data, offsets):
+            hit = banded_alignment(self.texts[item], data[offsets[text] : offsets[text + 1]], diagonal, int(self.edits[item]))
+            if hit:
+                found.add((text, item, *hit))
+        return sorted(found)
+
 
 def banded_alignment(item: np.ndarray, text: np.ndarray, diagonal: int, most: int) -> tuple[int, int, int] | None:
     """Align all of ``item`` with a part of ``text`` at most ``2 * most`` diagonals from ``diagonal``.
@@ -127,58 +142,63 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, diagonal: int, most: in
     return int(start[k]), int(len(item) + shift[k]), int(cost[k])
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 4) -> DataFrame:
+def overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that hold an item of ``benchmark`` (item_id, text).
 
     An item is found wherever a passage equals it up to edits of ``edit_percent`` of its bytes,
     ignoring the case of A-Z. Returns doc_id, item_id, the passage's bytes ``start`` to ``end`` in
     the UTF-8 text, and ``edits``, a row for each passage. Null texts and items, rows without
-    doc_id and items under 40 bytes give no rows; repeated rows each do; several items in one
-    passage are all reported. Items go to the tasks in blocks of ``ITEM_BLOCK``.
+    doc_id and items under ``LEAST_BYTES`` give no rows; repeated rows each do; several items in
+    one passage are all reported. Items go to the tasks in blocks of about ``ITEM_BLOCK``.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), F.trim(F.col("text")).alias("text")).where(F.octet_length("text") >= 40)
+
+    def report(items: Items, part: pa.RecordBatch) -> pa.RecordBatch:
+        part = part.filter(part.column(0).is_valid())
+        rows = np.array(items.passages(part.column(1)), dtype=np.int64).reshape(-1, 5)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part.column(0).to_numpy(zero_copy_only=False)[rows[:, 0]]), pa.array(items.ids[rows[:, 1]])]
+            + [pa.array(rows[:, k].astype(np.int32)) for k in (2, 3, 4)],
+            names=["doc_id", "item_id", "start", "end", "edits"],
+        )
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = [docs.mapInArrow(_each(block, edit_percent, report), _HIT) for block in _blocks(benchmark)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _HIT)
+
+
+def without_overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PERCENT) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; all columns are kept as they are."""
+
+    def clean(items: Items, part: pa.RecordBatch) -> pa.RecordBatch:
+        keep = np.ones(part.num_rows, dtype=bool)
+        keep[[p[0] for p in items.passages(part.column(part.schema.get_field_index("text")))]] = False
+        return part.filter(pa.array(keep))
+
+    for block in _blocks(benchmark):
+        docs = docs.mapInArrow(_each(block, edit_percent, clean), docs.schema)
+    return docs
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Benchmark items as broadcast blocks of (ids, texts)."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).where(F.octet_length("text") >= LEAST_BYTES)
     blocks = max(1, -(-items.count() // ITEM_BLOCK))
-    found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        if not rows.num_rows:
-            continue
-        sent = spark.sparkContext.broadcast((rows.column(0).to_numpy(), rows.column(1).to_pylist()))
-        part = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(sent, edit_percent), _HIT)
-        found = part if found is None else found.union(part)
-    return found if found is not None else spark.createDataFrame([], _HIT)
+        if rows.num_rows:
+            yield benchmark.sparkSession.sparkContext.broadcast((rows.column(0).to_numpy(), rows.column(1).to_pylist()))
 
 
-def _find(sent, edit_percent: int):
+def _each(block: Broadcast, edit_percent: int, work: Callable[[Items, pa.RecordBatch], pa.RecordBatch]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(*sent.value, edit_percent)
+        items = Items(*block.value, edit_percent)
         for batch in batches:
-            for part in chunks(batch.filter(batch.column(0).is_valid())):
-                data, offsets = text_bytes(part.column(1))
-                data = _FOLD[data]
-                hits = set()
-                for text, item, diagonal in items.candidates(data, offsets):
-                    own = data[offsets[text] : offsets[text + 1]]
-                    hit = banded_alignment(items.texts[item], own, diagonal, int(items.edits[item]))
-                    if hit:
-                        hits.add((text, item, *hit))
-                rows = np.array(sorted(hits), dtype=np.int64).reshape(-1, 5)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.column(0).to_numpy(zero_copy_only=False)[rows[:, 0]]), pa.array(items.ids[rows[:, 1]])]
-                    + [pa.array(rows[:, k].astype(np.int32)) for k in (2, 3, 4)],
-                    names=["doc_id", "item_id", "start", "end", "edits"],
-                )
+            for part in chunks(batch):
+                yield work(items, part)
 
     return run
 
 
-def without_overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 4) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = overlaps(docs, benchmark, edit_percent).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
-
-
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of a document that holds a benchmark item, with its place and its edits."""
     docs, benchmark = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "benchmark"))

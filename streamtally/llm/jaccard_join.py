@@ -27,6 +27,9 @@ from streamtally.llm.words import U64, chunks, mix, owners, shingle_sets
 from streamtally.plans.tables import table_path
 
 BAND_RATIO = 1.5
+#: From so many differences on, the chance that a pair at the very limit agrees in empty parts only,
+#: every other part having exactly one of the differences, is under one in a billion.
+CERTAIN_DIFFERENCES = 24
 BLOCK_DOCS = 1500
 BLOCK_SHINGLES = 1_000_000
 _COLUMNS = 4096
@@ -80,7 +83,7 @@ def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
         found.append(mix(content[at] + salt[at % parts]))
         whose.append(rows[at // parts])
         empty = ~full.reshape(len(rows), parts)
-        for i in np.flatnonzero(empty.sum(axis=1) > spare):
+        for i in np.flatnonzero(empty.sum(axis=1) > spare) if differences < CERTAIN_DIFFERENCES else ():
             subsets = [salt[list(c)].sum() for c in combinations(np.flatnonzero(empty[i]), spare + 1)]
             found.append(mix(np.array(subsets, dtype=U64)))
             whose.append(np.full(len(subsets), rows[i]))

@@ -165,7 +165,7 @@ def with_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
         model = sent.value
         for batch in batches:
             for part in chunks(batch):
-                chance = model.probabilities(indicators(part.column(1), model.terms).astype(np.float64))
+                chance = model.probabilities(indicators(part.column(1), model.terms))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array(c) for c in chance.T], pa.array(chance[:, -1] >= 0.5)],
                     names=["doc_id", *[f"{c}_probability" for c in model.categories], "toxic"],
@@ -207,6 +207,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the chain finds toxic."""
-    toxic = with_toxicity(docs, document_chain(docs, labels)).where("toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that the chain finds toxic; all columns are kept as they are."""
+    sent = docs.sparkSession.sparkContext.broadcast(document_chain(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        for batch in batches:
+            for part in chunks(batch):
+                text = part.column(part.schema.get_field_index("text"))
+                yield part.filter(pa.array(model.probabilities(indicators(text, model.terms))[:, -1] < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
