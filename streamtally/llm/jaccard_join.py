@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from streamtally.llm.components import connected_components
+from streamtally.llm.id_filter import possibly_among
 from streamtally.llm.intermediate import stored
 from streamtally.llm.words import U64, chunks, mix, owners, shingle_sets
 from streamtally.plans.tables import table_path
@@ -197,8 +198,10 @@ def _compare(docs: DataFrame, clusters: DataFrame, classes: DataFrame, words: in
     )
     members = members.join(total, "cluster").select("doc_id", "copies", "cluster", "blocks")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    members = stored(members, "cluster-members")
     return (
-        docs.dropDuplicates(["doc_id"])
+        possibly_among(docs, members)[0]
+        .dropDuplicates(["doc_id"])
         .join(members, "doc_id")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -259,5 +262,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document kept of each group of near copies, the one with the smallest id."""
     groups = linked_documents(docs, words, percent)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "near-copies")
+    perhaps, kept = possibly_among(docs, others)
+    return kept.union(perhaps.join(others, "doc_id", "left_anti").select(docs.columns))
