@@ -10,6 +10,7 @@ clusters, and only inside a cluster are sets compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -18,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from streamtally.llm.components import connected_components
@@ -33,7 +33,7 @@ BAND_RATIO = 1.5
 CERTAIN_DIFFERENCES = 24
 BLOCK_DOCS = 1500
 BLOCK_SHINGLES = 1_000_000
-_COLUMNS = 4096
+SKETCH_BITS = 1024
 
 
 def size_bands() -> np.ndarray:
@@ -186,26 +186,28 @@ def _sign(words: int, percent: int):
 def _compare(docs: DataFrame, clusters: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the distinct sets of each cluster: (doc_id, first, partners).
 
-    A cluster beyond ``BLOCK_DOCS`` or ``BLOCK_SHINGLES`` is dealt into blocks, and every two
-    blocks are compared in a task of their own.
+    Sets that link are so near in size that their steps on a log scale are equal or adjacent, so a
+    set is compared at its own step and at the next one. What meets there beyond ``BLOCK_DOCS`` or
+    ``BLOCK_SHINGLES`` is dealt into blocks, and every two blocks are compared in a task of their own.
     """
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
-    members = members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id")
-    total = members.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    total = total.where("docs > 1").select(
-        "cluster",
-        F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+    step = F.floor(F.log("n_shingles") / math.log(100.01 / percent)).cast("int")
+    members = members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id").withColumn("step", step)
+    members = stored(members.withColumn("at", F.explode(F.array("step", F.col("step") + 1))), "cluster-members")
+    total = members.groupBy("cluster", "at").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.max("step").alias("top")
     )
-    members = members.join(total, "cluster").select("doc_id", "copies", "cluster", "blocks")
+    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    total = total.where("docs > 1 and top = at").select("cluster", "at", blocks.alias("blocks"))
+    members = members.join(total, ["cluster", "at"]).select("doc_id", "copies", "cluster", "step", "at", "blocks")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = stored(members, "cluster-members")
     return (
         possibly_among(docs, members)[0]
         .dropDuplicates(["doc_id"])
         .join(members, "doc_id")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("cluster", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("against"))
+        .groupBy("cluster", "at", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("against"))
         .applyInPandas(_links_within(words, percent), "doc_id long, first long, partners long")
     )
 
@@ -215,7 +217,9 @@ def _links_within(words: int, percent: int):
         rows = rows.sort_values("doc_id", ignore_index=True)
         values, offsets = shingle_sets(pa.array(rows["text"], pa.large_string()), words)
         linked = alike(values, offsets, percent)
-        if key[1] != key[2]:  # pairs inside one block are compared where it meets itself
+        lower = (rows["step"] < key[1]).to_numpy()
+        linked &= ~(lower[:, None] & lower[None, :])  # compared at their own step
+        if key[2] != key[3]:  # pairs inside one block are compared where it meets itself
             block = rows["own"].to_numpy()
             linked &= block[:, None] != block[None, :]
         label = np.arange(len(rows))
@@ -225,33 +229,36 @@ def _links_within(words: int, percent: int):
                 break
             label = least
         ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"doc_id": ids, "first": ids[label], "partners": linked @ rows["copies"].to_numpy()})
+        out = pd.DataFrame({"doc_id": ids, "first": ids[label], "partners": linked @ rows["copies"].to_numpy()})
+        return out[out["partners"] > 0]
 
     return run
 
 
 def alike(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
-    """Matrix of the sets that reach the similarity, without the diagonal."""
+    """Matrix of the sets that reach the similarity, without the diagonal.
+
+    Each set has a bitmap in which every element flips one bit. Two bitmaps differ in at most as
+    many bits as the sets have different elements, so most pairs are ruled out by their bitmaps.
+    """
     n = len(offsets) - 1
     sizes = np.diff(offsets)
-    _, token, count = np.unique(values, return_inverse=True, return_counts=True)
-    shared = count > 1
-    number = np.cumsum(shared) - 1
-    keep = shared[token]
-    row, column = owners(offsets)[keep], number[token[keep]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((n, n), dtype=np.float32)
-    for low in range(0, int(shared.sum()), _COLUMNS):
-        a, b = np.searchsorted(column, (low, low + _COLUMNS))
-        has = np.zeros((n, _COLUMNS), dtype=np.float32)
-        has[row[a:b], column[a:b] - low] = 1
-        common += has @ has.T
-    common = common.astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - common
-    out = (100 * common >= percent * union) & (common > 0)
-    np.fill_diagonal(out, False)
-    return out
+    bit = owners(offsets) * SKETCH_BITS + (values >> U64(40)).astype(np.int64) % SKETCH_BITS
+    odd = (np.bincount(bit, minlength=n * SKETCH_BITS) % 2).astype(bool).reshape(n, SKETCH_BITS)
+    sketch = np.packbits(odd, axis=1).view(U64)
+    out = np.zeros((n, n), dtype=bool)
+    for i in range(n - 1):
+        total = sizes[i] + sizes[i + 1 :]
+        apart = np.bitwise_count(sketch[i] ^ sketch[i + 1 :]).sum(axis=1, dtype=np.int64)
+        near = i + 1 + np.flatnonzero(apart * (100 + percent) <= total * (100 - percent))
+        if not len(near):
+            continue
+        own = values[offsets[i] : offsets[i + 1]]
+        others = np.concatenate([values[offsets[j] : offsets[j + 1]] for j in near])
+        found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        out[i, near] = 100 * common >= percent * (sizes[i] + sizes[near] - common)
+    return out | out.T
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
