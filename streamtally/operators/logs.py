@@ -27,8 +27,8 @@ def _zero_or_one(c: F.Column) -> F.Column:
 
 def valid_lines(envelopes: DataFrame, *keep: str) -> DataFrame:
     """(topic, partition, offset, keep..., time, minute, level) of valid lines only."""
-    line = parse_line(utf8_text("value"))
-    return envelopes.select(*MESSAGE_ID, *keep, _zero_or_one(line).alias("line")).select(
+    line = parse_line(F.col("_text"))
+    return envelopes.select(*MESSAGE_ID, *keep, utf8_text("value").alias("_text")).select(*MESSAGE_ID, *keep, _zero_or_one(line).alias("line")).select(
         *MESSAGE_ID, *keep, "line.time", "line.minute", "line.level"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.sources.positions import broadcast_partitions, offset_bounds
+from streamtally.sources.positions import offset_bounds
 
 
 def offset_ranges(envelopes: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def consumer_lag(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
     them without one. Offsets are made distinct by a shuffle on the full message id, so a
     hot partition is spread over many tasks before the per-partition count.
     """
-    pos = broadcast_partitions(
+    pos = (
         positions.select("topic", "partition", F.col("offset").alias("stored_offset"))
     )
     ids = envelopes.select("topic", "partition", "offset").distinct()

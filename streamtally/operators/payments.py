@@ -148,11 +148,18 @@ def merchant_totals(payments: DataFrame, amount: str = "amount") -> DataFrame:
 MILLIS_FROM = 100_000_000_000
 
 
+# Seconds that a timestamp can hold, in either direction.
+MOST_SECONDS = 9_000_000_000_000
+
+
 def payload_time(payload_ts: Column) -> Column:
-    """The payload's own epoch time as a timestamp, reading large values as milliseconds."""
-    return F.when(payload_ts >= MILLIS_FROM, F.timestamp_millis(payload_ts)).otherwise(
-        F.timestamp_seconds(payload_ts)
-    )
+    """The payload's own epoch time as a timestamp, reading large values as milliseconds.
+
+    A value outside the range of timestamps gives null.
+    """
+    millis = F.when(payload_ts < MOST_SECONDS * 1000, payload_ts)
+    seconds = F.when(payload_ts > -MOST_SECONDS, payload_ts)
+    return F.when(payload_ts >= MILLIS_FROM, F.timestamp_millis(millis)).otherwise(F.timestamp_seconds(seconds))
 
 
 def late_payments(envelopes: DataFrame, bound_seconds: int = 600) -> DataFrame:

@@ -68,7 +68,7 @@ def merchant_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_payment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.repeated_payloads(tables.payment_messages(spark, data_dir, spread=False))
+    return deliveries.repeated_payloads(tables.payment_messages(spark, data_dir))
 
 
 def dedupe_payments_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def dedupe_payments_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids landed more than once, over both message tables."""
     return deliveries.duplicate_deliveries(
-        tables.payment_messages(spark, data_dir, spread=False).unionByName(
-            tables.log_messages(spark, data_dir, spread=False)
+        tables.payment_messages(spark, data_dir).unionByName(
+            tables.log_messages(spark, data_dir)
         )
     )
 
@@ -88,7 +88,7 @@ def replay_payment_topics_batch(
     spark: SparkSession, data_dir: str, topics=PAYMENT_TOPICS
 ) -> DataFrame:
     """Every envelope of the named payment topics, as a batch."""
-    return tables.payment_messages(spark, data_dir, topics, spread=False)
+    return tables.payment_messages(spark, data_dir, topics)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.

@@ -8,7 +8,6 @@ downstream do not care where messages come from. Kafka is the production source;
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +38,9 @@ def _topics_filter(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return df.where(F.col("topic").isin(list(topics)))
 
 
-def read_envelopes(
-    spark: SparkSession, path: str, topics: Iterable[str] | None = None, spread: bool = True
-) -> DataFrame:
-    """Batch read of landed envelopes; ``topics`` keeps only those topics (pushed to the scan).
-
-    With ``spread``, a scan that splits into fewer tasks than the cluster has cores (a
-    few large row groups) is spread round-robin over all cores before decoding, which is
-    CPU-bound. A large table already splits into many tasks and is left as it is.
-    """
-    df = _topics_filter(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), topics)
-    return spread_thin_scan(df) if spread else df
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if its scan has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_envelopes(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """Batch read of landed envelopes; ``topics`` keeps only those topics (pushed to the scan)."""
+    return _topics_filter(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), topics)
 
 
 def stream_envelopes(
@@ -83,10 +66,7 @@ def stream_envelopes(
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isfile(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 

@@ -1,8 +1,7 @@
 """Consumer positions: folding stored offsets, start positions, and resuming a topic.
 
 A position is the next offset to read in a topic partition. Position tables hold one row
-per topic partition, so they are small whatever the message volume; they are broadcast
-after a row-count check rather than on trust.
+per topic partition, so they are small whatever the message volume, and Spark broadcasts them.
 """
 
 from __future__ import annotations
@@ -12,20 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a per-partition table that may be broadcast to every task.
-MAX_BROADCAST_PARTITIONS = 200_000
-
-
-def broadcast_partitions(positions: DataFrame, max_rows: int = MAX_BROADCAST_PARTITIONS) -> DataFrame:
-    """Broadcast a table keyed by topic partition once its row count is checked.
-
-    Above ``max_rows`` the table is joined by shuffle instead.
-    """
-    if positions.isStreaming:
-        return positions
-    n = positions.count()
-    return F.broadcast(positions) if n <= max_rows else positions
-
 
 def stored_positions(commits: DataFrame, topic: str | None = None) -> DataFrame:
     """Current position per (topic, partition) from a history of committed positions.
@@ -60,7 +45,7 @@ def tail_from(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
     Skipped offset numbers are no error. Works on a streaming ``envelopes`` too
     (a stream-static join with the small start table).
     """
-    s = broadcast_partitions(starts.select("topic", "partition", "start_offset"))
+    s = starts.select("topic", "partition", "start_offset")
     return (
         envelopes.join(s, ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("start_offset"))
@@ -109,7 +94,6 @@ def resume_from(
     pos = positions.select("topic", "partition", F.col("offset").alias("_resume_at"))
     if strict and check and not envelopes.isStreaming:
         check_positions_in_range(envelopes, positions.select("topic", "partition", "offset"))
-    pos = broadcast_partitions(pos)
     how = "inner" if strict else "left"
     joined = envelopes.join(pos, ["topic", "partition"], how)
     keep = F.col("offset") >= F.col("_resume_at")

@@ -25,32 +25,51 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import OFFSET_COMMITS_SCHEMA
-from streamtally.sources.positions import resume_from, stored_positions
-from streamtally.streaming.store import CommitStore, Staged
+from streamtally.sources.positions import resume_from
+from streamtally.streaming.store import SEQ_COLUMN, CommitStore, Staged
 
 POSITIONS = "positions"
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 def current_positions(store: CommitStore, topic: str | None = None) -> DataFrame:
-    """(topic, partition, offset) stored in ``store``, folded by latest commit time."""
-    commits = store.read(POSITIONS, OFFSET_COMMITS_SCHEMA).drop("_commit_seq")
-    return stored_positions(commits, topic)
+    """(topic, partition, offset) stored in ``store``: the newest commit's, whatever the clocks said.
 
+    Within one commit, such as a history taken over from earlier runs, the latest time wins.
+    """
+    commits = store.read(POSITIONS, OFFSET_COMMITS_SCHEMA)
+    if topic is not None:
+        commits = commits.where(F.col("topic") == topic)
+    latest = F.max(F.struct(SEQ_COLUMN, "committed_at", "offset"))
+    return commits.groupBy("topic", "partition").agg(latest["offset"].alias("offset"))
+
+
+class BatchCommit:
+    """A ``foreachBatch`` function committing ``compute(batch)`` once for each micro-batch.
+
+    Spark reruns a failed micro-batch with the same rows and number. The number is part of the
+    commit, so a batch that is already stored is skipped, and every row of any other batch counts,
+    in whatever order offsets arrive.
+    """
 
-def seed_positions(store: CommitStore, commits: DataFrame) -> None:
-    """Start a new store from an existing history of committed positions."""
-    if store.is_empty():
-        store.commit({POSITIONS: commits.select(*OFFSET_COMMITS_SCHEMA.fieldNames())}, snapshot=(POSITIONS,))
+    def __init__(self, store: CommitStore, compute: Callable[[DataFrame], dict[str, DataFrame]]):
+        self.store = store
+        self.compute = compute
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        if batch_id <= self.store.last_batch(stream):
+            return
+        expected = self.store.last_seq() + 1
+        self.store.publish(self.store.stage(self.compute(batch), expected_seq=expected, batch=(stream, batch_id)))
 
 
 class GuardedBatchCommit:
     """A ``foreachBatch`` function committing ``compute(fresh_rows)`` with new positions.
 
     ``compute`` maps the batch's unread envelopes to the tables to commit (for example
-    ``{"counts": ...}``). ``topic`` limits which stored positions apply. With ``dedupe``
-    a message id landed twice in one batch counts once; without it every landed row
-    counts, as a replay of the raw log would.
+    ``{"counts": ...}``). ``topic`` limits which stored positions apply. A message id landed
+    twice in one batch counts once. Offsets of a partition must arrive in order.
     """
 
     def __init__(
@@ -58,18 +77,16 @@ class GuardedBatchCommit:
         store: CommitStore,
         compute: Callable[[DataFrame], dict[str, DataFrame]],
         topic: str | None = None,
-        dedupe: bool = True,
     ):
         self.store = store
         self.compute = compute
         self.topic = topic
-        self.dedupe = dedupe
 
     def fresh_rows(self, batch: DataFrame) -> DataFrame:
-        """Batch rows not yet committed: at or above stored positions (each id once if deduping)."""
+        """Batch rows not yet committed: at or above stored positions, each message once."""
         positions = current_positions(self.store, self.topic)
         unread = resume_from(batch, positions, strict=False, check=False)
-        return unread.dropDuplicates(MESSAGE_ID) if self.dedupe else unread
+        return unread.dropDuplicates(MESSAGE_ID)
 
     def stage(self, batch: DataFrame, batch_id: int) -> Staged | None:
         expected = self.store.last_seq() + 1

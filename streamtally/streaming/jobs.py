@@ -20,8 +20,7 @@ from streamtally.operators import logs, payments, windows
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
 from streamtally.sources.envelopes import LOG_TOPIC
-from streamtally.sources.positions import broadcast_partitions
-from streamtally.streaming.exactly_once import POSITIONS, GuardedBatchCommit
+from streamtally.streaming.exactly_once import MESSAGE_ID, POSITIONS, BatchCommit, GuardedBatchCommit
 from streamtally.streaming.store import SEQ_COLUMN, CommitStore, fold_latest, fold_sum
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -193,8 +192,7 @@ def trailing_merchant_totals(
 ) -> StreamingQuery:
     """Double merchant totals in 60-second windows every 4 seconds on message time.
 
-    Every landed row counts, repeats included; stored positions still keep a rerun or
-    restart from adding a batch twice.
+    Every landed row counts, repeats included; a rerun batch is not added twice.
     """
     store = folder.store(messages.sparkSession)
 
@@ -202,7 +200,7 @@ def trailing_merchant_totals(
         rows = payments.payments_table(fresh, "timestamp")
         return {"window_totals": windows.windowed_sums(rows, "timestamp", **TRAILING)}
 
-    return _start(messages, GuardedBatchCommit(store, compute, dedupe=False), folder, trigger, None)
+    return _start(messages, BatchCommit(store, compute), folder, trigger, None)
 
 
 def live_trailing_merchant_totals(
@@ -295,10 +293,21 @@ def stream_offset_ranges(messages: DataFrame, out: str, trigger: dict = AVAILABL
 
 
 # -- archives ------------------------------------------------------------------------------------
+def new_messages(store: CommitStore, table: str, batch: DataFrame) -> DataFrame:
+    """Messages of ``batch``, each once, whose id is not in the stored ``table`` yet.
+
+    Stored ids are read only from the lowest offset on that the batch has in each partition.
+    """
+    ids = T.StructType(PAYMENTS_TEXT.fields[:3])
+    touched = offset_ranges(batch).select("topic", "partition", "from_offset")
+    known = archived(store, table, ids).join(touched, ["topic", "partition"]).where("offset >= from_offset")
+    return batch.dropDuplicates(MESSAGE_ID).join(known.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+
+
 def payments_archive(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Decoded payments (text fields) archived once per message id."""
     store = folder.store(messages.sparkSession)
-    sink = GuardedBatchCommit(store, lambda fresh: {"rows": payments.payments_text(fresh)})
+    sink = BatchCommit(store, lambda batch: {"rows": new_messages(store, "rows", payments.payments_text(batch))})
     return _start(messages, sink, folder, trigger, None)
 
 
@@ -306,11 +315,14 @@ def log_table_archive(messages: DataFrame, folder: JobFolder, trigger: dict = AV
     """Parsed log rows archived once per message id; dropped lines kept apart."""
     store = folder.store(messages.sparkSession)
 
-    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
-        return {"rows": logs.log_table(fresh), "rejected": logs.rejected_log_lines(fresh)}
+    def compute(batch: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "rows": new_messages(store, "rows", logs.log_table(batch)),
+            "rejected": new_messages(store, "rejected", logs.rejected_log_lines(batch)),
+        }
 
     stream = messages.where(F.col("topic") == LOG_TOPIC)
-    return _start(stream, GuardedBatchCommit(store, compute, LOG_TOPIC), folder, trigger, None)
+    return _start(stream, BatchCommit(store, compute), folder, trigger, None)
 
 
 def archived(store: CommitStore, name: str, schema: T.StructType) -> DataFrame:
@@ -325,23 +337,10 @@ def register_archive(store: CommitStore, name: str, schema: T.StructType, view:
 
 
 def payment_load(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Decoded payments stored once per (topic, partition, offset, element).
-
-    Inserts only keys the table lacks: stored keys are read only for the partitions and
-    offsets the batch touched.
-    """
+    """Decoded payments stored once per (topic, partition, offset, element)."""
     store = folder.store(messages.sparkSession)
-    key = ["topic", "partition", "offset", "element"]
 
-    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
-        rows = payments.payments_table(fresh)
-        touched = broadcast_partitions(offset_ranges(fresh))
-        stored = (
-            archived(store, "payments", PAYMENTS_TABLE)
-            .join(touched, ["topic", "partition"])
-            .where(F.col("offset") >= F.col("from_offset"))
-            .select(*key)
-        )
-        return {"payments": rows.join(stored, key, "left_anti")}
+    def compute(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"payments": payments.payments_table(new_messages(store, "payments", batch))}
 
-    return _start(messages, GuardedBatchCommit(store, compute), folder, trigger, None)
+    return _start(messages, BatchCommit(store, compute), folder, trigger, None)

@@ -6,11 +6,14 @@ Layout under ``root``::
     _commits/<seq>                            marker naming the data folder: the commit point
 
 A commit writes all its tables (say per-minute counts *and* consumer positions) into a new
-data folder, then creates the marker for the next sequence number. Creating a file that
-must not exist is atomic on HDFS, so either every table of a commit becomes visible or
-none does, and a second writer that raced for the same number fails instead of
-overwriting. Readers only look at published folders; a crash before the marker leaves an
-orphan folder nobody reads.
+data folder, then writes the marker under a temporary name and renames it to the next
+sequence number, which must not be taken. So either every table of a commit becomes visible
+or none does, and a second writer that raced for the same number fails instead of
+overwriting. A crash before the rename leaves files that nobody reads.
+
+Numbers have no gaps, so the newest marker is found by a few existence checks. It names the
+commits since the last full marker, one in ``FULL_EVERY``, which lists all that still count.
+A read therefore opens two markers however many there are.
 
 A snapshot commit replaces a table's earlier contents (used to seed a store and to
 compact it); a delta commit adds rows, which readers fold (sum, latest, union).
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEQ_COLUMN = "_commit_seq"
+FULL_EVERY = 64
 
 
 class CommitConflict(RuntimeError):
@@ -39,88 +44,132 @@ class Staged:
     folder: str
     tables: tuple[str, ...]
     snapshot: tuple[str, ...]
+    batch: tuple[str, int] | None = None
 
 
 class CommitStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last = -1
+        self._known_full: tuple[int, list[dict]] = (-1, [])
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- commits -------------------------------------------------------------------------
-    def commits(self) -> list[tuple[int, dict]]:
-        """Published commits in order: (seq, {"folder", "tables", "snapshot"})."""
-        d = self._Path(f"{self.root}/_commits")
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for st in self._fs.listStatus(d):
-            name = st.getPath().getName()
-            if name.isdigit():
-                out.append((int(name), self._read_marker(st.getPath())))
-        return sorted(out, key=lambda c: c[0])
-
     def last_seq(self) -> int:
-        c = self.commits()
-        return c[-1][0] if c else -1
+        """Number of the newest commit, -1 if there is none."""
+        if not self._published(self._last + 1):
+            return self._last
+        low, step = self._last + 1, 1
+        while self._published(low + step):
+            low, step = low + step, step * 2
+        high = low + step  # the first number known to be free
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._published(middle) else (low, middle)
+        self._last = low
+        return low
 
     def is_empty(self) -> bool:
-        return not self.commits()
+        return self.last_seq() < 0
+
+    def live_commits(self, seq: int | None = None) -> list[dict]:
+        """Commits whose data still counts as of ``seq`` (the newest), oldest first."""
+        seq = self.last_seq() if seq is None else seq
+        while seq >= 0:
+            marker = self._read_marker(seq)
+            if marker is None:  # a writer that could not rename died while writing: no commit
+                seq -= 1
+                continue
+            return marker["live"] if "live" in marker else [*self._full(marker["full"]), *marker["since"]]
+        return []
+
+    def last_batch(self, stream: str) -> int:
+        """Highest micro-batch number that the stream called ``stream`` has committed, or -1."""
+        return max((c["batch"][1] for c in self.live_commits() if c.get("batch") and c["batch"][0] == stream), default=-1)
 
     def stage(
-        self, tables: dict[str, DataFrame], snapshot: tuple[str, ...] = (), expected_seq: int | None = None
+        self, tables: dict[str, DataFrame], snapshot: tuple[str, ...] = (), expected_seq: int | None = None,
+        batch: tuple[str, int] | None = None,
     ) -> Staged:
         """Write the tables of one commit into a fresh data folder; nothing is visible yet."""
         seq = self.last_seq() + 1 if expected_seq is None else expected_seq
         folder = f"data/{seq:020d}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
-        return Staged(seq, folder, tuple(tables), tuple(snapshot))
+        return Staged(seq, folder, tuple(tables), tuple(snapshot), batch)
 
     def publish(self, staged: Staged) -> int:
         """Make a staged commit visible, atomically; raises CommitConflict if the number is taken."""
-        marker = self._Path(f"{self.root}/_commits/{staged.seq:020d}")
-        body = json.dumps({"folder": staged.folder, "tables": list(staged.tables), "snapshot": list(staged.snapshot)})
-        try:
-            out = self._fs.create(marker, False)
-        except Exception as e:
-            raise CommitConflict(f"commit {staged.seq} already published in {self.root}") from e
+        own = {"seq": staged.seq, "folder": staged.folder, "tables": list(staged.tables), "snapshot": list(staged.snapshot)}
+        if staged.batch:
+            own["batch"] = list(staged.batch)
+        before = self._read_marker(staged.seq - 1) if staged.seq else None
+        if staged.seq % FULL_EVERY == 0 or staged.snapshot or before is None:
+            marker = {"live": _still_live([*self.live_commits(staged.seq - 1), own])}
+        elif "live" in before:
+            marker = {"full": staged.seq - 1, "since": [own]}
+        else:
+            marker = {"full": before["full"], "since": [*before["since"], own]}
+        draft = self._Path(f"{self.root}/_drafts/{staged.seq:020d}-{uuid.uuid4().hex[:12]}")
+        out = self._fs.create(draft, False)
         try:
-            out.write(bytearray(body.encode("utf-8")))
+            out.write(bytearray(json.dumps(marker).encode("utf-8")))
         finally:
             out.close()
+        self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
+        jvm = self.spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        never_replace = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(draft, self._marker(staged.seq), never_replace)
+        except Exception as e:
+            if self._published(staged.seq):
+                raise CommitConflict(f"commit {staged.seq} already published in {self.root}") from e
+            raise
         return staged.seq
 
     def commit(self, tables: dict[str, DataFrame], snapshot: tuple[str, ...] = ()) -> int:
         return self.publish(self.stage(tables, snapshot))
 
-    def _read_marker(self, path) -> dict:
-        stream = self._fs.open(path)
+    def _marker(self, seq: int):
+        return self._Path(f"{self.root}/_commits/{seq:020d}")
+
+    def _published(self, seq: int) -> bool:
+        return self._fs.exists(self._marker(seq))
+
+    def _full(self, seq: int) -> list[dict]:
+        if self._known_full[0] != seq:
+            self._known_full = (seq, self._read_marker(seq)["live"])
+        return self._known_full[1]
+
+    def _read_marker(self, seq: int) -> dict | None:
+        """The marker's content, or None if it is empty."""
+        if self._fs.getFileStatus(self._marker(seq)).getLen() == 0:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._marker(seq))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            return json.loads(reader.readLine())
+            return json.loads(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
         finally:
             stream.close()
 
     # -- reading -------------------------------------------------------------------------
-    def table_folders(self, name: str) -> list[str]:
-        """Published folders of a table, from its latest snapshot on."""
+    def table_folders(self, name: str, seq: int | None = None) -> list[str]:
+        """Published folders of a table, from its latest snapshot on, as of commit ``seq``."""
         folders = []
-        for _, meta in self.commits():
-            if name not in meta["tables"]:
-                continue
-            if name in meta["snapshot"]:
+        for commit in self.live_commits(seq):
+            if name in commit["snapshot"]:
                 folders = []
-            folders.append(f"{self.root}/{meta['folder']}/{name}")
+            if name in commit["tables"]:
+                folders.append(f"{self.root}/{commit['folder']}/{name}")
         return folders
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """All published rows of a table, with the commit number in ``_commit_seq``."""
-        folders = self.table_folders(name)
+    def read(self, name: str, schema: T.StructType, seq: int | None = None) -> DataFrame:
+        """All rows of a table published up to ``seq`` (the newest), with their commit number in ``_commit_seq``."""
+        folders = self.table_folders(name, seq)
         if not folders:
             empty = T.StructType([*schema.fields, T.StructField(SEQ_COLUMN, T.LongType())])
             return self.spark.createDataFrame([], empty)
@@ -128,9 +177,28 @@ class CommitStore:
         seq = F.regexp_extract(F.col("_metadata.file_path"), r"/data/([0-9]+)-", 1).cast("long")
         return df.withColumn(SEQ_COLUMN, seq)
 
-    def compact(self, name: str, folded: DataFrame) -> int:
-        """Publish ``folded`` (the table as readers fold it now) as a snapshot of ``name``."""
-        return self.commit({name: folded}, snapshot=(name,))
+    def compact(self, name: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace a table's commits by one snapshot holding ``fold`` of them.
+
+        Raises CommitConflict, changing nothing, if another commit came in meanwhile.
+        """
+        seq = self.last_seq()
+        folded = fold(self.read(name, schema, seq)).select(*schema.fieldNames())
+        return self.publish(self.stage({name: folded}, snapshot=(name,), expected_seq=seq + 1))
+
+
+def _still_live(commits: list[dict]) -> list[dict]:
+    """``commits`` without tables that a later snapshot replaces; each stream's newest batch number stays."""
+    out, replaced, streams = [], set(), set()
+    for commit in reversed(commits):
+        tables = [t for t in commit["tables"] if t not in replaced]
+        newest = bool(commit.get("batch")) and commit["batch"][0] not in streams
+        if newest:
+            streams.add(commit["batch"][0])
+        if tables or newest:
+            out.append({**commit, "tables": tables, "snapshot": [t for t in commit["snapshot"] if t in tables]})
+        replaced.update(commit["snapshot"])
+    return out[::-1]
 
 
 # -- folds ----------------------------------------------------------------------------------
