@@ -118,7 +118,9 @@ def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
                             rows.append((key, 0, 1, words))
             yield pd.DataFrame(rows, columns=["key", "inside", "outside", "words"])
 
-    labelled = bounded_sample(pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id", "html"), "page_id", fit_pages)
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    chosen = bounded_sample(marked.select("page_id"), "page_id", fit_pages)
+    labelled = marked.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html")
     seen = labelled.mapInPandas(read, "key string, inside long, outside long, words long").groupBy("key")
     seen = seen.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"), F.max("words").alias("words"))
     return {r.key: float(1 + 2 * r.words) if r.outside > r.inside else INNER_COST for r in seen.collect()}
