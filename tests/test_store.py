@@ -1,0 +1,84 @@
+"""The commit store and once-per-batch commits under crashes, races and odd clocks."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import types as T
+
+from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
+from streamtally.sources.envelopes import ENVELOPE_SCHEMA
+from streamtally.streaming import jobs
+from streamtally.streaming.exactly_once import POSITIONS, current_positions
+from streamtally.streaming.store import FULL_EVERY, CommitConflict, CommitStore, fold_sum
+from streamtally.workarea import new_run_dir
+
+MINUTE = dt.datetime(2025, 3, 3, 10, 0)
+NUMBER = T.StructType([T.StructField("n", T.LongType())])
+
+
+def counts(spark, n):
+    return spark.createDataFrame([(MINUTE, n)], MINUTE_COUNTS_SCHEMA).coalesce(1)
+
+
+def fold(rows):
+    return fold_sum(rows, ["log_time"], ["log_count"])
+
+
+def test_compaction_gives_way_to_a_commit_that_came_in_meanwhile(spark):
+    store = CommitStore(spark, new_run_dir(spark, "store"))
+    store.commit({"counts": counts(spark, 1)})
+
+    def late(rows):
+        CommitStore(spark, store.root).commit({"counts": counts(spark, 10)})
+        return fold(rows)
+
+    with pytest.raises(CommitConflict):
+        store.compact("counts", MINUTE_COUNTS_SCHEMA, late)
+    assert fold(store.read("counts", MINUTE_COUNTS_SCHEMA)).first().log_count == 11
+    store.compact("counts", MINUTE_COUNTS_SCHEMA, fold)
+    assert len(store.table_folders("counts")) == 1
+    assert fold(store.read("counts", MINUTE_COUNTS_SCHEMA)).first().log_count == 11
+
+
+def test_many_commits_are_all_read_by_a_new_reader(spark):
+    store = CommitStore(spark, new_run_dir(spark, "store"))
+    n = FULL_EVERY + 3
+    for i in range(n):
+        store.publish(store.stage({}, batch=("stream", i)))
+    other = CommitStore(spark, store.root)
+    assert (other.last_seq(), other.last_batch("stream"), other.last_batch("else")) == (n - 1, n - 1, -1)
+
+
+def test_a_draft_left_by_a_crash_is_no_commit(spark):
+    store = CommitStore(spark, new_run_dir(spark, "store"))
+    store.commit({"numbers": spark.createDataFrame([(1,)], NUMBER)})
+    store.stage({"numbers": spark.createDataFrame([(2,)], NUMBER)})
+    store._fs.create(store._Path(f"{store.root}/_drafts/left"), False).close()
+    assert [r.n for r in CommitStore(spark, store.root).read("numbers", NUMBER).collect()] == [1]
+
+
+def test_a_clock_set_back_does_not_bring_back_an_old_position(spark):
+    store = CommitStore(spark, new_run_dir(spark, "store"))
+    for offset, minute in ((5, 30), (9, 10)):
+        row = ("t", 0, offset, 0, dt.datetime(2025, 3, 3, 10, minute))
+        store.commit({POSITIONS: spark.createDataFrame([row], OFFSET_COMMITS_SCHEMA)})
+    assert current_positions(store).first().offset == 9
+
+
+def test_archive_and_trailing_totals_do_not_depend_on_how_files_are_batched(spark):
+    def message(offset):
+        value = bytearray(b'{"merchant_id": "m", "amount": 1}')
+        return (None, value, "payments-card", 0, offset, dt.datetime(2025, 3, 3, 10, 0, offset), 0)
+
+    landing = new_run_dir(spark, "landing")
+    for offsets in ([0, 2, 4, 6], [1, 2, 3, 5]):  # interleaved, one message in both
+        spark.createDataFrame([message(o) for o in offsets], ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    for files in (1, 10):
+        stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
+        archive, totals = (jobs.JobFolder(new_run_dir(spark, n)) for n in ("archive", "totals"))
+        jobs.payments_archive(stream, archive).awaitTermination()
+        rows = jobs.archived(archive.store(spark), "rows", jobs.PAYMENTS_TEXT).collect()
+        assert sorted((r.offset, r.merchant_id, r.amount) for r in rows) == [(o, "m", "1") for o in range(7)]
+        jobs.trailing_merchant_totals(stream, totals).awaitTermination()
+        summed = jobs.window_totals(totals.store(spark), jobs.WINDOW_TOTALS_DOUBLE).groupBy().sum("total_amount").first()[0]
+        assert summed == 8 * 15
