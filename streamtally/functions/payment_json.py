@@ -4,6 +4,9 @@ Each reading parses the payload once with ``from_json`` and a fixed schema; unkn
 (some carry long free text) are skipped by the parser, never materialised. Where the JSON
 type of a field decides the result (a string "40" is not an amount, an object is not a
 merchant id), the field is read as a ``variant``, which keeps that type.
+
+A payload must be exactly one JSON value. Spark's parser stops after the first one, so the
+payload is parsed as a part of a larger array, which text before or after it would break.
 """
 
 from __future__ import annotations
@@ -11,31 +14,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Both fields as text, as a string-typed reader would give them.
-TEXT_FIELDS = "struct<merchant_id: string, amount: string>"
+# Both fields with their JSON types.
+PAYMENT_FIELDS = "struct<merchant_id: variant, amount: variant>"
 # 32-bit integer amount and 64-bit payload time: only integer tokens in range qualify.
 TYPED_FIELDS = "struct<merchant_id: variant, amount: int, timestamp: bigint>"
-# A top-level object or array of objects; an object reads as an array of one.
-ELEMENT_FIELDS = "array<struct<merchant_id: variant, amount: variant>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_array(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+
 
+def _values(text: Column, element: str) -> Column:
+    """Elements of a top-level array, or any other value as an array of one; null if not one JSON value.
 
-def parse_text_fields(text: Column) -> Column:
-    """merchant_id and amount of a top-level object as text; arrays and invalid JSON give nulls."""
-    return F.from_json(text, TEXT_FIELDS)
+    Also null when an element cannot be read as ``element`` at all, such as a number as a struct.
+    """
+    array = F.when(_is_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(F.concat(F.lit("["), array, F.lit(",[]]")), f"array<array<{element}>>", STRICT)
+    # The parser's result is named once, in an array of one, so that no plan parses a payload again.
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (_is_array(text) | (F.size(F.get(p, F.lit(0))) == 1)))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
-def parse_typed_fields(text: Column) -> Column:
-    """merchant_id (variant), amount int and timestamp bigint of a top-level object.
+def parse_object(text: Column, fields: str = PAYMENT_FIELDS) -> Column:
+    """``fields`` of a top-level object; null for arrays, scalars and invalid JSON.
 
-    A field of the wrong type nulls only itself; arrays, scalars and invalid JSON give a
-    struct of nulls, null text gives null.
+    A field of the wrong type nulls only itself.
     """
-    return F.from_json(text, TYPED_FIELDS)
+    return F.when(~_is_array(text), F.get(_values(text, fields), F.lit(0)))
 
 
 def parse_elements(text: Column) -> Column:
-    """The payments of a payload as an array; null when the text is not JSON we can read."""
-    return F.from_json(text, ELEMENT_FIELDS)
+    """The payments of a payload as an array, with null for what is no object; null if invalid.
+
+    A top-level object reads as an array of one.
+    """
+
+    def payment(v: Column) -> Column:
+        merchant, amount = (F.try_variant_get(v, f"$.{name}", "variant") for name in ("merchant_id", "amount"))
+        return F.when(json_type(v).startswith("OBJECT"), F.struct(merchant.alias("merchant_id"), amount.alias("amount")))
+
+    return F.coalesce(_values(text, PAYMENT_FIELDS), F.transform(_values(text, "variant"), payment))
+
+
+def exact_amount(text: Column, element: Column | int = 0, precision: int = 20, scale: int = 2) -> Column:
+    """Amount of one payment as a decimal taken from the digits of the payload.
+
+    A variant holds numbers with an exponent as doubles, so these are read anew from the text.
+    """
+    at = F.lit(element) if isinstance(element, int) else element
+    return F.get(_values(text, f"struct<amount: decimal({precision},{scale})>"), at)["amount"]
 
 
 def json_type(v: Column) -> Column:
@@ -60,10 +89,19 @@ def amount_double(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def amount_decimal(v: Column, precision: int = 20, scale: int = 2) -> Column:
+def amount_decimal(v: Column, text: Column, element: Column, precision: int = 20, scale: int = 2) -> Column:
     """A JSON number as an exact decimal; null when it does not fit.
 
-    Numbers written without an exponent are held as exact decimals by the parser and
-    converted without rounding through binary floating point.
+    ``text`` and ``element`` say where ``v`` comes from. No value passes through a double.
     """
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", f"decimal({precision},{scale})"))
+    held = F.try_variant_get(v, "$", f"decimal({precision},{scale})")
+    exact = F.when(json_type(v) == "DOUBLE", F.coalesce(exact_amount(text, element, precision, scale), held))
+    return F.when(is_json_number(v), F.coalesce(exact, held))
+
+
+def amount_text(v: Column, text: Column) -> Column:
+    """The amount of a top-level object as text; a number reads back as the same number."""
+    exact = exact_amount(text, 0, 38, 18)
+    same = (exact.cast("double") == F.try_variant_get(v, "$", "double")) & (exact != 0)
+    digits = F.when(same, F.regexp_replace(exact.cast("string"), r"\.?0+$", ""))
+    return F.coalesce(F.when(json_type(v) == "DOUBLE", digits), F.try_variant_get(v, "$", "string"))

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.payment_json import (
+    TYPED_FIELDS,
     amount_decimal,
     amount_double,
+    amount_text,
     merchant_text,
     parse_elements,
-    parse_text_fields,
-    parse_typed_fields,
+    parse_object,
 )
 from streamtally.functions.text import is_blank, utf8_text
 
@@ -42,9 +43,12 @@ def payments_text(envelopes: DataFrame) -> DataFrame:
     Strings keep their content, numbers become text that reads back as the same number.
     Missing fields, JSON null, arrays, scalars, invalid and empty payloads give nulls.
     """
-    p = parse_text_fields(utf8_text("value"))
-    return envelopes.select(
-        *MESSAGE_ID, p["merchant_id"].alias("merchant_id"), p["amount"].alias("amount")
+    texted = envelopes.select(*MESSAGE_ID, utf8_text("value").alias("_text"))
+    parsed = texted.withColumn("_p", parse_object(F.col("_text")))
+    return parsed.select(
+        *MESSAGE_ID,
+        F.try_variant_get("_p.merchant_id", "$", "string").alias("merchant_id"),
+        amount_text(F.col("_p.amount"), F.col("_text")).alias("amount"),
     )
 
 
@@ -54,13 +58,14 @@ def payments_typed(envelopes: DataFrame) -> DataFrame:
     ``amount`` is set only for an integer token within 32-bit range (12.5, 1.5e3, "40" and
     3000000000 give null); a wrongly typed field nulls only itself.
     """
-    p = parse_typed_fields(utf8_text("value"))
-    return envelopes.select(
+    texted = envelopes.select(*MESSAGE_ID, utf8_text("value").alias("_text"), F.col("timestamp").alias("record_time"))
+    parsed = texted.withColumn("_p", parse_object(F.col("_text"), TYPED_FIELDS))
+    return parsed.select(
         *MESSAGE_ID,
-        merchant_text(p["merchant_id"]).alias("merchant_id"),
-        p["amount"].alias("amount"),
-        p["timestamp"].alias("payload_ts"),
-        F.col("timestamp").alias("record_time"),
+        merchant_text(F.col("_p.merchant_id")).alias("merchant_id"),
+        F.col("_p.amount").alias("amount"),
+        F.col("_p.timestamp").alias("payload_ts"),
+        "record_time",
     )
 
 
@@ -71,24 +76,21 @@ def _null_element() -> Column:
 
 def _elements(text: Column) -> Column:
     """Payments of a payload: null for blank text (no row), one empty payment when unreadable."""
-    parsed = parse_elements(text)
-    return F.when(is_blank(text), F.lit(None)).when(parsed.isNull(), _null_element()).otherwise(parsed)
+    return F.when(~is_blank(text), F.coalesce(parse_elements(text), _null_element()))
 
 
 def payment_elements(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tuple(MESSAGE_ID)) -> DataFrame:
     """One row per payment element: message id, ``keep`` columns, element number, raw fields.
 
     The fields stay variants (``merchant_v``, ``amount_v``) so each reading can apply its
-    own typing. Blank payloads give no row; unreadable ones one row of nulls.
+    own typing, beside the payload's ``text``. Blank payloads give no row; unreadable ones one
+    row of nulls.
     """
-    texted = envelopes.select(*ids, *keep, utf8_text("value").alias("_text"))
-    return texted.select(
-        *ids,
-        *keep,
-        F.posexplode(_elements(F.col("_text"))).alias("element", "_e"),
-    ).select(
+    texted = envelopes.select(*ids, *keep, utf8_text("value").alias("text"))
+    return texted.select(*ids, *keep, "text", F.posexplode(_elements(F.col("text"))).alias("element", "_e")).select(
         *ids,
         *keep,
+        "text",
         "element",
         F.col("_e.merchant_id").alias("merchant_v"),
         F.col("_e.amount").alias("amount_v"),
@@ -113,7 +115,7 @@ def payments_decimal(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tu
         *keep,
         "element",
         merchant_text(F.col("merchant_v")).alias("merchant_id"),
-        amount_decimal(F.col("amount_v")).alias("amount"),
+        amount_decimal(F.col("amount_v"), F.col("text"), F.col("element")).alias("amount"),
     )
 
 
@@ -123,15 +125,36 @@ def rejected_payment_messages(envelopes: DataFrame) -> DataFrame:
     Together with the messages payments_table keeps usable rows for, they cover every
     input row exactly once.
     """
-    elems = _elements(utf8_text("value"))
+    return _rejected(envelopes, "value").select(*MESSAGE_ID, "value")
+
+
+def rejected_payment_reasons(envelopes: DataFrame) -> DataFrame:
+    """(topic, partition, offset, reason) of each rejected message, so that senders can mend it.
+
+    The reason is the first that applies: ``blank``, ``invalid_json`` (not exactly one complete
+    JSON value), ``no_object``, ``missing_merchant`` (no object has a string or number as its
+    merchant_id), ``amount_not_number``.
+    """
+    payments = F.col("_payments")
+    reason = (
+        F.when(is_blank(F.col("_text")), "blank")
+        .when(payments.isNull(), "invalid_json")
+        .when(~F.exists(payments, lambda e: e.isNotNull()), "no_object")
+        .when(~F.exists(payments, lambda e: merchant_text(e["merchant_id"]).isNotNull()), "missing_merchant")
+        .otherwise("amount_not_number")
+    )
+    return _rejected(envelopes).select(*MESSAGE_ID, reason.alias("reason"))
+
+
+def _rejected(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Messages without a usable payment, with their text and parsed payments."""
     usable = F.exists(
-        elems,
+        "_payments",
         lambda e: merchant_text(e["merchant_id"]).isNotNull() & amount_double(e["amount"]).isNotNull(),
     )
-    bad = F.when(~F.coalesce(usable, F.lit(False)), F.struct(F.col("value")))
-    return envelopes.select(*MESSAGE_ID, F.explode(F.array_compact(F.array(bad))).alias("_bad")).select(
-        *MESSAGE_ID, "_bad.value"
-    )
+    texted = envelopes.select(*MESSAGE_ID, *keep, utf8_text("value").alias("_text"))
+    parsed = texted.withColumn("_payments", parse_elements(F.col("_text")))
+    return parsed.where(~F.coalesce(usable, F.lit(False)))
 
 
 def merchant_totals(payments: DataFrame, amount: str = "amount") -> DataFrame:

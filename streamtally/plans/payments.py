@@ -45,6 +45,10 @@ def rejected_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.rejected_payment_messages(tables.payment_messages(spark, data_dir))
 
 
+def rejected_payment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.rejected_payment_reasons(tables.payment_messages(spark, data_dir))
+
+
 def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total per merchant with amounts read as doubles."""
     return payments.merchant_totals(payments.payments_table(tables.payment_messages(spark, data_dir)))
