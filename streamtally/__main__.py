@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from streamtally.session import configured_session
 
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
-from streamtally.sources import envelopes, positions
+from streamtally.sources import envelopes
 from streamtally.streaming import jobs
 
 # Cadence of each job when running live, as the service's consumers were configured.
@@ -49,12 +49,15 @@ def _parse(argv=None) -> argparse.Namespace:
     p.add_argument("--errors-only", action="store_true", help="log-counts: count ERROR lines only")
     p.add_argument("--seed-counts", default=None, help="log-counts: existing per-minute table (Parquet)")
     p.add_argument("--seed-positions", default=None, help="log-counts: existing position history (Parquet)")
-    p.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    p.add_argument("--max-offsets-per-trigger", type=int, default=None, help="most Kafka messages of one batch")
+    p.add_argument("--max-files-per-trigger", type=int, default=100, help="most landed files of one batch")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     return p.parse_args(argv)
 
 
-def _messages(spark: SparkSession, a: argparse.Namespace, default_topics, start: dt.datetime | None):
+def _messages(
+    spark: SparkSession, a: argparse.Namespace, default_topics, start: dt.datetime | None, folder: jobs.JobFolder
+):
     topics = a.topics.split(",") if a.topics else list(default_topics)
     if a.brokers:
         kw = {}
@@ -63,11 +66,10 @@ def _messages(spark: SparkSession, a: argparse.Namespace, default_topics, start:
         return envelopes.kafka_stream(
             spark, brokers=a.brokers, topics=topics, max_offsets_per_trigger=a.max_offsets_per_trigger, **kw
         )
-    stream = envelopes.stream_envelopes(spark, a.files, topics)
+    stream = envelopes.stream_envelopes(spark, a.files, topics, a.max_files_per_trigger)
     if start is None:
         return stream
-    starts = positions.start_positions_at(envelopes.read_envelopes(spark, a.files, topics), start)
-    return positions.tail_from(stream, starts)
+    return jobs.tail_landed(stream, envelopes.read_envelopes(spark, a.files, topics), start, folder)
 
 
 def main(argv=None) -> None:
@@ -82,14 +84,14 @@ def main(argv=None) -> None:
         start = dt.datetime.now(dt.timezone.utc)
     pay, log = envelopes.PAYMENT_TOPICS, (envelopes.LOG_TOPIC,)
     if a.job == "sliding-totals":
-        q = jobs.sliding_merchant_totals(_messages(spark, a, pay, start), folder, trigger)
+        q = jobs.sliding_merchant_totals(_messages(spark, a, pay, start, folder), folder, trigger)
     elif a.job == "trailing-totals":
-        q = jobs.trailing_merchant_totals(_messages(spark, a, pay, None), folder, trigger)
+        q = jobs.trailing_merchant_totals(_messages(spark, a, pay, None, folder), folder, trigger)
     elif a.job == "log-counts":
         seed_counts = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(a.seed_counts) if a.seed_counts else None
         seed_pos = spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(a.seed_positions) if a.seed_positions else None
         q = jobs.running_log_counts(
-            _messages(spark, a, log, None),
+            _messages(spark, a, log, None, folder),
             folder,
             level="ERROR" if a.errors_only else None,
             seed_counts=seed_counts,
@@ -97,11 +99,11 @@ def main(argv=None) -> None:
             trigger=trigger,
         )
     elif a.job == "payment-load":
-        q = jobs.payment_load(_messages(spark, a, pay, None), folder, trigger)
+        q = jobs.payment_load(_messages(spark, a, pay, None, folder), folder, trigger)
     elif a.job == "payments-archive":
-        q = jobs.payments_archive(_messages(spark, a, pay, start), folder, trigger)
+        q = jobs.payments_archive(_messages(spark, a, pay, start, folder), folder, trigger)
     else:
-        q = jobs.log_table_archive(_messages(spark, a, log, None), folder, trigger)
+        q = jobs.log_table_archive(_messages(spark, a, log, None, folder), folder, trigger)
     q.awaitTermination()
 
 

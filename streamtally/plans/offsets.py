@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators import offsets
 from streamtally.plans import tables
@@ -45,6 +46,14 @@ def resume_log_topic_all_partitions(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def log_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the log-count job starts in each partition, and whether that position can be read."""
+    return positions.resume_positions(
+        tables.log_messages(spark, data_dir).where(F.col("topic") == LOG_TOPIC),
+        positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.
 STORED_POSITIONS_SQL = """
 SELECT topic, "partition", max("offset") AS "offset"
@@ -92,3 +101,14 @@ SELECT m.* FROM log_messages m
 LEFT JOIN pos ON m.topic = pos.topic AND m."partition" = pos."partition"
 WHERE pos."offset" IS NULL OR m."offset" >= pos."offset"
 """
+
+LOG_START_OFFSETS_SQL = f"""
+WITH pos AS ({_LOG_POSITIONS}),
+held AS (SELECT "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
+         FROM log_messages WHERE topic = 'service-logs' GROUP BY "partition")
+SELECT coalesce(held."partition", pos."partition") AS "partition", first_offset, end_offset,
+       coalesce(pos."offset", first_offset) AS start_offset,
+       first_offset IS NULL OR pos."offset" IS NULL
+         OR (pos."offset" >= first_offset AND pos."offset" <= end_offset) AS available
+FROM held FULL JOIN pos ON held."partition" = pos."partition"
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import logs, payments, windows
 from streamtally.plans import tables
-from streamtally.sources import positions
 from streamtally.sources.envelopes import LOG_TOPIC, PAYMENT_TOPICS, read_envelopes, stream_envelopes
 from streamtally.streaming import jobs
 from streamtally.streaming.exactly_once import GuardedBatchCommit, current_positions
@@ -37,11 +36,10 @@ def _logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_envelopes(spark, tables.table_path(data_dir, "log_messages"))
 
 
-def _tail(spark: SparkSession, data_dir: str, start: dt.datetime) -> DataFrame:
+def _tail(spark: SparkSession, data_dir: str, start: dt.datetime, folder: jobs.JobFolder) -> DataFrame:
     """Payment stream from the positions current at ``start``."""
     path = tables.table_path(data_dir, "payment_messages")
-    starts = positions.start_positions_at(read_envelopes(spark, path), start)
-    return positions.tail_from(stream_envelopes(spark, path), starts)
+    return jobs.tail_landed(stream_envelopes(spark, path), read_envelopes(spark, path), start, folder)
 
 
 def _run(query) -> None:
@@ -70,7 +68,7 @@ def running_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_merchant_totals_job(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     folder = _folder(spark, "sliding-merchant-totals")
-    _run(jobs.sliding_merchant_totals(_tail(spark, data_dir, start), folder))
+    _run(jobs.sliding_merchant_totals(_tail(spark, data_dir, start, folder), folder))
     return jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT)
 
 
@@ -83,7 +81,7 @@ def trailing_merchant_totals_job(spark: SparkSession, data_dir: str) -> DataFram
 def payments_archive_job(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     """The archive of decoded payments after the run, read through its SQL view."""
     folder = _folder(spark, "payments-archive")
-    _run(jobs.payments_archive(_tail(spark, data_dir, start), folder))
+    _run(jobs.payments_archive(_tail(spark, data_dir, start, folder), folder))
     jobs.register_archive(folder.store(spark), "rows", jobs.PAYMENTS_TEXT, "payments_archive")
     return spark.sql("SELECT * FROM payments_archive")
 
@@ -141,7 +139,7 @@ def _to_parquet(stream: DataFrame, out: str, mode: str = "append") -> None:
 def tail_payment_topic(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     """Envelopes delivered to a consumer started at ``start``, as landed by a file sink."""
     out = new_run_dir(spark, "tail-payment-topic")
-    _to_parquet(_tail(spark, data_dir, start), out)
+    _to_parquet(_tail(spark, data_dir, start, jobs.JobFolder(out)), out)
     return spark.read.parquet(f"{out}/data")
 
 

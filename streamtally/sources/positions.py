@@ -29,27 +29,44 @@ def start_positions_at(envelopes: DataFrame, start: dt.datetime | str) -> DataFr
     """Per (topic, partition), the earliest offset whose record time is at or after ``start``.
 
     This is what a consumer started at ``start`` would read first (Kafka's offsets for a
-    time). A partition with no such message has no row and yields nothing.
+    time). A partition with no such message starts at its end, so it yields only what lands later.
     """
     s = F.lit(start).cast("timestamp") if isinstance(start, str) else F.lit(start)
-    return (
-        envelopes.where(F.col("timestamp") >= s)
-        .groupBy("topic", "partition")
-        .agg(F.min("offset").alias("start_offset"))
+    first = F.min(F.when(F.col("timestamp") >= s, F.col("offset")))
+    return envelopes.groupBy("topic", "partition").agg(
+        F.coalesce(first, F.max("offset") + 1).alias("start_offset")
     )
 
 
 def tail_from(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
-    """Rows at or above their partition's start position; partitions without one give none.
+    """Rows at or above their partition's start position; all rows of a partition without one.
 
-    Skipped offset numbers are no error. Works on a streaming ``envelopes`` too
-    (a stream-static join with the small start table).
+    Such a partition did not exist when the positions were taken. Skipped offset numbers are no
+    error. Works on a streaming ``envelopes`` too (a stream-static join with the small start table).
     """
     s = starts.select("topic", "partition", "start_offset")
     return (
-        envelopes.join(s, ["topic", "partition"], "inner")
-        .where(F.col("offset") >= F.col("start_offset"))
-        .select(*[c for c in envelopes.columns])
+        envelopes.join(s, ["topic", "partition"], "left")
+        .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+        .select(*envelopes.columns)
+    )
+
+
+def resume_positions(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Where a job resumes each partition of one topic, and whether that position can still be read.
+
+    (partition, first_offset, end_offset, start_offset, available): the start is the stored position,
+    or the first offset without one. It is not available if messages before it were lost unread
+    or if it lies past the end. ``positions`` has columns (topic, partition, offset) of the topic.
+    """
+    bounds = offset_bounds(envelopes).select("partition", F.col("from_offset").alias("first_offset"), F.col("until_offset").alias("end_offset"))
+    start = F.coalesce("offset", "first_offset")
+    return bounds.join(positions.select("partition", "offset"), "partition", "full").select(
+        "partition",
+        "first_offset",
+        "end_offset",
+        start.alias("start_offset"),
+        F.coalesce(start.between(F.col("first_offset"), F.col("end_offset")), F.lit(True)).alias("available"),
     )
 
 

@@ -9,6 +9,7 @@ Triggers: ``{"availableNow": True}`` for backfills and replays, ``{"processingTi
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from streamtally.operators import logs, payments, windows
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
 from streamtally.sources.envelopes import LOG_TOPIC
+from streamtally.sources.positions import start_positions_at, tail_from
 from streamtally.streaming.exactly_once import MESSAGE_ID, POSITIONS, BatchCommit, GuardedBatchCommit
 from streamtally.streaming.store import SEQ_COLUMN, CommitStore, fold_latest, fold_sum
 
@@ -95,6 +97,21 @@ def _start(stream: DataFrame, sink, folder: JobFolder, trigger: dict, name: str
     return w.start()
 
 
+START_POSITIONS = T.StructType([*PAYMENTS_TEXT.fields[:2], T.StructField("start_offset", T.LongType())])
+
+
+def tail_landed(stream: DataFrame, landed: DataFrame, start: dt.datetime, folder: JobFolder) -> DataFrame:
+    """Messages of ``stream`` from the positions current at ``start``.
+
+    The job's first start takes the positions from ``landed``, the same messages as a batch, and
+    stores them. A restart reads them again, so it goes on with the same messages, whatever ``start``.
+    """
+    store = CommitStore(stream.sparkSession, f"{folder.root}/start")
+    if store.is_empty():
+        store.commit({"positions": start_positions_at(landed, start)})
+    return tail_from(stream, store.read("positions", START_POSITIONS))
+
+
 # -- per-minute log counts, exactly once ------------------------------------------------------
 def seed_minute_counts(store: CommitStore, counts: DataFrame | None, positions: DataFrame | None) -> None:
     """Start an empty store from an existing count table and position history."""

@@ -11,6 +11,7 @@ CASES = [
     ("stored_positions", offsets.stored_positions, offsets.STORED_POSITIONS_SQL),
     ("offset_ranges", offsets.offset_ranges, offsets.OFFSET_RANGES_SQL),
     ("consumer_lag", offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
+    ("log_start_offsets", offsets.log_start_offsets, offsets.LOG_START_OFFSETS_SQL),
     ("resume_log_topic_strict", offsets.resume_log_topic_strict, offsets.RESUME_LOG_TOPIC_STRICT_SQL),
     ("resume_log_topic_all_partitions", offsets.resume_log_topic_all_partitions, offsets.RESUME_LOG_TOPIC_ALL_PARTITIONS_SQL),
     ("duplicate_deliveries", payments.duplicate_deliveries, payments.DUPLICATE_DELIVERIES_SQL),
