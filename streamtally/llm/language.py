@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,16 +70,21 @@ def gram_tables(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                 own = np.repeat(lang.indices.to_numpy(), np.diff(bounds[offsets]))
                 for k, name in enumerate(lang.dictionary.to_pylist()):
                     totals[name] = totals.get(name, 0) + np.bincount(grams[own == k], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.string()), pa.array([v.astype(np.int64) for v in totals.values()], pa.list_(pa.int64()))],
-            names=["lang", "counts"],
-        )
-
-    rows = labelled.mapInArrow(count, "lang string, counts array<long>").toArrow().to_pylist()
-    langs = sorted({r["lang"] for r in rows})
+        for name, counts in totals.items():
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int64)), pa.array(counts[seen].astype(np.int64))],
+                names=["lang", "bucket", "n"],
+            )
+
+    # Summed before they are collected: at most BUCKETS rows a language, however many tasks there are.
+    counted = labelled.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    rows = counted.toArrow()
+    names = rows.column("lang").combine_chunks()
+    langs = sorted(names.unique().to_pylist())
     tables = np.full((len(langs), BUCKETS), 0.1)
-    for r in rows:
-        tables[langs.index(r["lang"])] += r["counts"]
+    own = pc.index_in(names, pa.array(langs, pa.string())).to_numpy(zero_copy_only=False).astype(np.int64)
+    tables[own, rows.column("bucket").to_numpy()] += rows.column("n").to_numpy()
     return langs, np.log(tables / tables.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
