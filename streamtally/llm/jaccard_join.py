@@ -5,7 +5,8 @@ and are cut into k + 1 + s parts agree in at least s + 1 whole parts, so they sh
 part with content, or else a subset of s + 1 parts that are empty in both. These hashes are the
 signatures. k follows from the similarity and the largest size in a band of sizes; a set enters
 each band in which it can have a partner. Documents that share a signature are gathered into
-clusters, and only inside a cluster are sets compared exactly.
+clusters. A passage that many documents share can chain them into a large one, so clusters are
+parted by small bitmaps of the sets first. Only inside what remains are sets compared exactly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,7 +34,8 @@ BAND_RATIO = 1.5
 CERTAIN_DIFFERENCES = 24
 BLOCK_DOCS = 1500
 BLOCK_SHINGLES = 1_000_000
-SKETCH_BITS = 1024
+BLOCK_BITMAPS = 8000
+LEAST_BITS = 128
 
 
 def size_bands() -> np.ndarray:
@@ -107,16 +109,18 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = stored(docs.mapInArrow(_describe(words), _SET), "shingle-sets")
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "low", "high")
-    classes = stored(classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "equal-sets")
-    member = sets.join(classes, ["n_shingles", "low", "high"], "left")
+    classes = classes.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("bitmap").alias("bitmap"))
+    classes = stored(classes, "equal-sets")
+    member = sets.drop("bitmap").join(classes.drop("bitmap"), ["n_shingles", "low", "high"], "left")
 
     shared = docs.mapInArrow(_sign(words, percent), "signature long, doc_id long, first long")
     group = Window.partitionBy("signature")
     near = shared.select("doc_id", F.least("first", F.min("doc_id").over(group)).alias("first")).where("doc_id > first")
     copies = member.where("doc_id > first").select("doc_id", "first")
     clusters = connected_components(near.union(copies).toDF("a", "b"))
+    clusters = connected_components(_near_by_bitmap(clusters, classes, percent))
 
-    found = stored(_compare(docs, clusters, classes, words, percent), "links")
+    found = stored(_compare(docs, clusters, classes.drop("bitmap"), words, percent), "links")
     links = found.where("doc_id > first").select("doc_id", "first").union(copies)
     roots = connected_components(links.toDF("a", "b")).withColumnsRenamed({"node": "doc_id", "component": "root"})
     partners = found.groupBy(F.col("doc_id").alias("first")).agg(F.sum("partners").alias("partners"))
@@ -132,7 +136,24 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
-_SET = "doc_id long, n_shingles long, low long, high long"
+_SET = "doc_id long, n_shingles long, low long, high long, bitmap binary"
+
+
+def bitmap_bits(sizes: np.ndarray) -> np.ndarray:
+    """Bits in the bitmap of a set: a power of two, one for each element or more."""
+    return np.maximum(LEAST_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+
+
+def bitmaps(values: np.ndarray, offsets: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Bitmaps of the sets one after another, as bytes; every element flips one bit of its set's.
+
+    Two bitmaps differ in at most as many bits as the sets have different elements. The halves of a
+    bitmap, combined by exclusive or, are the bitmap of half as many bits.
+    """
+    row = owners(offsets)
+    begin = np.cumsum(bits) - bits
+    at = begin[row] + (values >> U64(24)).astype(np.int64) % bits[row]
+    return np.packbits((np.bincount(at, minlength=int(bits.sum())) % 2).astype(bool))
 
 
 def _describe(words: int):
@@ -142,9 +163,18 @@ def _describe(words: int):
                 values, offsets = shingle_sets(part.column(1), words)
                 sums = [np.concatenate(([U64(0)], np.cumsum(mix(values ^ U64(k))))) for k in (1, 2)]
                 low, high = (s[offsets[1:]] - s[offsets[:-1]] for s in sums)
+                bits = bitmap_bits(np.diff(offsets))
+                ends = np.concatenate(([0], np.cumsum(bits // 8))).astype(np.int32)
+                bitmap = [None, pa.py_buffer(ends), pa.py_buffer(bitmaps(values, offsets, bits))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(offsets)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64))],
-                    names=["doc_id", "n_shingles", "low", "high"],
+                    [
+                        part.column(0),
+                        pa.array(np.diff(offsets)),
+                        pa.array(low.view(np.int64)),
+                        pa.array(high.view(np.int64)),
+                        pa.Array.from_buffers(pa.binary(), part.num_rows, bitmap),
+                    ],
+                    names=["doc_id", "n_shingles", "low", "high", "bitmap"],
                 )
 
     return run
@@ -183,32 +213,86 @@ def _sign(words: int, percent: int):
     return run
 
 
-def _compare(docs: DataFrame, clusters: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the distinct sets of each cluster: (doc_id, first, partners).
+def _blocks(clusters: DataFrame, classes: DataFrame, percent: int, most: dict[str, int]) -> DataFrame:
+    """Deal the distinct sets of each cluster into blocks, every two of which are compared in a task of their own.
 
     Sets that link are so near in size that their steps on a log scale are equal or adjacent, so a
-    set is compared at its own step and at the next one. What meets there beyond ``BLOCK_DOCS`` or
-    ``BLOCK_SHINGLES`` is dealt into blocks, and every two blocks are compared in a task of their own.
+    set is compared at its own step and at the next one. ``most`` bounds the sums of columns in a block.
     """
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
     step = F.floor(F.log("n_shingles") / math.log(100.01 / percent)).cast("int")
     members = members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id").withColumn("step", step)
     members = stored(members.withColumn("at", F.explode(F.array("step", F.col("step") + 1))), "cluster-members")
-    total = members.groupBy("cluster", "at").agg(
-        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.max("step").alias("top")
+    total = members.withColumn("docs", F.lit(1)).groupBy("cluster", "at").agg(
+        F.count("*").alias("n"), F.max("step").alias("top"), F.greatest(F.lit(0.0), *(F.sum(c) / m for c, m in most.items())).alias("blocks")
     )
-    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    total = total.where("docs > 1 and top = at").select("cluster", "at", blocks.alias("blocks"))
-    members = members.join(total, ["cluster", "at"]).select("doc_id", "copies", "cluster", "step", "at", "blocks")
+    total = total.where("n > 1 and top = at").select("cluster", "at", F.ceil("blocks").cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (
-        possibly_among(docs, members)[0]
-        .dropDuplicates(["doc_id"])
-        .join(members, "doc_id")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("cluster", "at", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("against"))
-        .applyInPandas(_links_within(words, percent), "doc_id long, first long, partners long")
+    return members.join(total, ["cluster", "at"]).withColumn("own", own)
+
+
+def _each_two_blocks(dealt: DataFrame) -> GroupedData:
+    """Groups of the rows of every two blocks, and of every block alone."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    both = F.least("own", "other").alias("block"), F.greatest("own", "other").alias("against")
+    return dealt.withColumn("other", other).groupBy("cluster", "at", *both)
+
+
+def _near_by_bitmap(clusters: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all sets of a cluster that may link by their bitmaps."""
+    dealt = _blocks(clusters, classes, percent, {"docs": BLOCK_BITMAPS})
+    dealt = dealt.select("doc_id", "n_shingles", "bitmap", "cluster", "step", "at", "blocks", "own")
+    return _each_two_blocks(dealt).applyInPandas(_near_within(percent), "a long, b long")
+
+
+def _near_within(percent: int):
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["n_shingles", "doc_id"], ignore_index=True)
+        own = rows["own"].to_numpy()
+        lower = (rows["step"] < key[1]).to_numpy()
+        label = near_groups(rows["n_shingles"].to_numpy(), list(rows["bitmap"]), lower, own == key[2], own == key[3], percent)
+        ids = rows["doc_id"].to_numpy()
+        return pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(ids))]
+
+    return run
+
+
+def near_groups(sizes: np.ndarray, maps: list[bytes], lower: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Number of the first set in each set's group; groups are connected by bitmaps that are near.
+
+    Sets are sorted by size. Those of ``left`` are compared with those of ``right``, which are the
+    same or others, but two of ``lower`` never are.
+    """
+    width = min(map(len, maps))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, width), axis=0) for m in maps]
+    words = np.ascontiguousarray(np.stack(folded).view(U64).T)
+    label = np.arange(len(sizes))
+    others = np.flatnonzero(right)
+    other_words, other_sizes = np.ascontiguousarray(words[:, others]), sizes[others]
+    upper = int(lower[others].sum())
+    same = bool((left == right).all())
+    first = np.searchsorted(other_sizes, -(-sizes * percent // 100))
+    last = np.searchsorted(other_sizes, sizes * 100 // percent, side="right")
+    for place, i in enumerate(np.flatnonzero(left)):
+        low = max(place + 1 if same else first[i], upper if lower[i] else 0)
+        if low >= last[i]:
+            continue
+        apart = np.bitwise_count(words[:, i, None] ^ other_words[:, low : last[i]]).sum(axis=0, dtype=np.int32)
+        near = np.flatnonzero(apart * (100 + percent) <= (sizes[i] + other_sizes[low : last[i]]) * (100 - percent))
+        if len(near):
+            joined = np.unique(np.append(label[others[low + near]], label[i]))
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+    return label
+
+
+def _compare(docs: DataFrame, clusters: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the distinct sets of each cluster: (doc_id, first, partners)."""
+    dealt = _blocks(clusters, classes, percent, {"docs": BLOCK_DOCS, "n_shingles": BLOCK_SHINGLES})
+    dealt = dealt.select("doc_id", "copies", "cluster", "step", "at", "blocks", "own")
+    texts = possibly_among(docs, dealt)[0].dropDuplicates(["doc_id"])
+    return _each_two_blocks(texts.join(dealt, "doc_id")).applyInPandas(
+        _links_within(words, percent), "doc_id long, first long, partners long"
     )
 
 
@@ -236,16 +320,10 @@ def _links_within(words: int, percent: int):
 
 
 def alike(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
-    """Matrix of the sets that reach the similarity, without the diagonal.
-
-    Each set has a bitmap in which every element flips one bit. Two bitmaps differ in at most as
-    many bits as the sets have different elements, so most pairs are ruled out by their bitmaps.
-    """
+    """Matrix of the sets that reach the similarity, without the diagonal; bitmaps rule out most pairs."""
     n = len(offsets) - 1
     sizes = np.diff(offsets)
-    bit = owners(offsets) * SKETCH_BITS + (values >> U64(40)).astype(np.int64) % SKETCH_BITS
-    odd = (np.bincount(bit, minlength=n * SKETCH_BITS) % 2).astype(bool).reshape(n, SKETCH_BITS)
-    sketch = np.packbits(odd, axis=1).view(U64)
+    sketch = bitmaps(values, offsets, np.full(n, 1024)).view(U64).reshape(n, -1)
     out = np.zeros((n, n), dtype=bool)
     for i in range(n - 1):
         total = sizes[i] + sizes[i + 1 :]

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from streamtally.llm import jaccard_join
 from streamtally.llm.benchmark_overlap import overlaps, without_overlaps
 from streamtally.llm.components import connected_components
 from streamtally.llm.jaccard_join import linked_documents, one_of_each_group
@@ -38,8 +39,10 @@ def rows():
     return [(i, t, "x", i) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_links_and_components_equal_those_of_all_pairs(spark, rows, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 1000), (5, 80, 1000), (5, 80, 2)])
+def test_links_and_components_equal_those_of_all_pairs(spark, rows, monkeypatch, size, percent, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK_BITMAPS", block)
     sets = {}
     for i, text, *_ in rows:
         words = WORD.findall((text or "").lower())
