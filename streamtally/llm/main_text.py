@@ -3,14 +3,16 @@
 A page is read as a sequence of words and tags. Words score +1. What a tag costs is learned from
 pages that mark their content themselves with an article or main element: a tag of elements that
 stand outside the content costs more than the longest such element has words, so no region gains
-by reaching across it. One linear scan then finds the best region, and its blocks become the text.
+by reaching across it. One linear scan then finds the best region, and its blocks become the text,
+without elements that are asides by name or class. Learned costs never remove text from a region.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +40,6 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("aside button footer form head iframe nav select title".split())
 #: Class or id of an element that holds no content wherever it stands.
 ASIDE_CLASS = re.compile(r"^(?:ads?|advert|banner|breadcrumb|comment|cookie|footer|menu|nav|newsletter|notice|promo|related|share|sidebar|social|widget)", re.I)
-#: Cost of a tag that belongs to the content, so small that a block of one word still gains.
-INNER_COST = 0.01
 
 
 def parse(page: str) -> list[tuple]:
@@ -102,7 +102,10 @@ def element_words(tokens: list[tuple]) -> Iterator[tuple[str, int, int, int]]:
 
 
 def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
-    """Cost of each tag key, learned from at most ``fit_pages`` pages (page_id, html) that mark their content."""
+    """Cost of each tag key, learned from at most ``fit_pages`` pages (page_id, html) that mark their content.
+
+    Outside the content only outermost elements count: a menu says nothing about links and lists elsewhere.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,11 +114,13 @@ def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
                 tokens = parse(page)
                 region = marked_region(tokens)
                 if region:
-                    for key, low, high, words in element_words(tokens):
+                    last = -1
+                    for key, low, high, words in sorted(element_words(tokens), key=lambda e: e[1]):
                         if region[0] <= low and high < region[1]:
                             rows.append((key, 1, 0, 0))
-                        elif high < region[0] or low >= region[1]:
+                        elif low > last and (high < region[0] or low >= region[1]):
                             rows.append((key, 0, 1, words))
+                            last = high
             yield pd.DataFrame(rows, columns=["key", "inside", "outside", "words"])
 
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
@@ -123,37 +128,58 @@ def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
     labelled = marked.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html")
     seen = labelled.mapInPandas(read, "key string, inside long, outside long, words long").groupBy("key")
     seen = seen.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"), F.max("words").alias("words"))
-    return {r.key: float(1 + 2 * r.words) if r.outside > r.inside else INNER_COST for r in seen.collect()}
+    return {r.key: float(1 + 2 * r.words) for r in seen.where("outside > inside").collect()}
 
 
-def is_aside(token: tuple, costs: dict[str, float]) -> bool:
-    """Whether an element holds no content, by its name, its class or what was learned."""
+def is_aside(token: tuple) -> bool:
+    """Whether an element holds no content, by its name or its class."""
     kind = token[0].partition(".")[2]
-    return token[1] in ASIDE or bool(kind and ASIDE_CLASS.match(kind)) or costs.get(token[0], 0) > INNER_COST
+    return token[1] in ASIDE or bool(kind and ASIDE_CLASS.match(kind))
+
 
+def covered(spans: Iterable[tuple[int, int]], size: int) -> list[bool]:
+    """Whether each of ``size`` tokens lies in one of the spans (first, past the last)."""
+    steps = [0] * (size + 1)
+    for low, high in spans:
+        steps[low] += 1
+        steps[high] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
 
-def aside_tokens(tokens: list[tuple], costs: dict[str, float]) -> set[int]:
-    """Tokens within elements that hold no content; a header counts as one outside an article only."""
-    closed = [(low, high, tokens[low]) for _, low, high, _ in element_words(tokens)]
-    articles = [(low, high) for low, high, tag in closed if tag[1] in ("article", "main")]
-    found: set[int] = set()
-    for low, high, tag in closed:
-        page_header = tag[1] == "header" and not any(a < low and high < b for a, b in articles)
-        if page_header or is_aside(tag, costs):
-            found.update(range(low, high + 1))
-    return found
 
+def weigh(tokens: list[tuple], costs: dict[str, float]) -> tuple[list[float], list[bool]]:
+    """What each token adds to a region's score, and whether it lies in an aside.
 
-def best_region(tokens: list[tuple], costs: dict[str, float], aside: set[int]) -> tuple[int, int]:
+    A header counts as an aside outside an article only. Tags within an article or main element
+    cost nothing. Tags without a class have their learned cost only on pages with such an element:
+    elsewhere the content itself is made of them. Outside an article, lists of nothing but links add
+    nothing, so that a region holds them between other content but does not reach out for a menu.
+    """
+    size = len(tokens)
+    elements = [(low, high, tokens[low]) for _, low, high, _ in element_words(tokens)]
+    articles = [(low + 1, high) for low, high, tag in elements if tag[1] in ("article", "main")]
+    content = covered(articles, size)
+    asides = [(low, high, tag) for low, high, tag in elements if is_aside(tag) or tag[1] == "header" and not content[low]]
+    aside = covered(((low, high + 1) for low, high, _ in asides), size)
+    gains = [0.0 if tag is not None or out else float(len(text.split())) for (tag, text, *_), out in zip(tokens, aside, strict=True)]
+    link = covered(((low, high) for low, high, tag in elements if tag[1] == "a"), size)
+    plain = list(accumulate(0.0 if linked else gain for gain, linked in zip(gains, link, strict=True)))
+    lists = ((low, high) for low, high, tag in elements if tag[1] in ("ul", "ol") and not content[low] and plain[low] == plain[high])
+    gains = [0.0 if menu else gain for gain, menu in zip(gains, covered(lists, size), strict=True)]
+    for low, high, tag in elements:
+        if not content[low] and (articles or "." in tag[0]):
+            gains[low] = gains[high] = -costs.get(tag[0], 0.0)
+    most = max(costs.values(), default=100.0)
+    for low, high, tag in asides:
+        gains[low] = gains[high] = -costs.get(tag[0], most)
+    return gains, aside
+
+
+def best_region(gains: list[float]) -> tuple[int, int]:
     """First and past-the-last token of the region with the highest score; the first of equals."""
-    high = max(costs.values(), default=100.0)
     best, region = 0.0, (0, 0)
     score, start = 0.0, 0
-    for i, token in enumerate(tokens):
-        if token[0] is not None:
-            score -= costs.get(token[0], high if i in aside else INNER_COST)
-        elif i not in aside:
-            score += len(token[1].split())
+    for i, gain in enumerate(gains):
+        score += gain
         if score <= 0:
             score, start = 0.0, i + 1
         elif score > best:
@@ -164,14 +190,14 @@ def best_region(tokens: list[tuple], costs: dict[str, float], aside: set[int]) -
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """Text of the page's best region: blocks in page order, parted by an empty line."""
     tokens = parse(page or "")
-    aside = aside_tokens(tokens, costs)
-    low, high = best_region(tokens, costs, aside)
+    gains, aside = weigh(tokens, costs)
+    low, high = best_region(gains)
     blocks: list[str] = []
     own: list[str] = []
     for i in range(low, high):
         key, text = tokens[i][:2]
         if key is None:
-            if i not in aside:
+            if not aside[i]:
                 own.append(text)
         elif text in BLOCKS:
             blocks.append("".join(own))

@@ -68,6 +68,28 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_text(None, costs) == main_text("<p></p>", costs) == ""
 
 
+@pytest.fixture(scope="module")
+def menu_costs(spark):
+    """Tag costs learned from pages whose links and lists all stand in menus."""
+    menu = "<ul>" + "<li><a href='/'>Some other page</a></li>" * 6 + "</ul>"
+    page = f"<body><nav>{menu}</nav><div class='ad'>{'Buy now ' * 9}</div><article><p>One two</p></article><footer>Old</footer></body>"
+    return tag_costs(spark.createDataFrame([(1, page)], "page_id long, html string"))
+
+
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_links_and_lists_in_the_content_are_kept(menu_costs, element):
+    story = "<p>See <a href='/x'>this page</a> first.</p><ul><li>Red <a href='/y'>fish</a></li><li>Blue</li></ul><p>End</p>"
+    menu = "<ul><li><a href='/'>Home</a></li></ul>"
+    page = f"<body><nav>{menu}</nav><{element}>{story}</{element}><footer>Old</footer></body>"
+    assert main_text(page, menu_costs) == "See this page first.\n\nRed fish\n\nBlue\n\nEnd"
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_a_plain_menu_is_no_content(menu_costs, element):
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+    assert main_text(f"<body>{menu}<{element}><p>One <a href='/x'>two</a></p></{element}>{menu}</body>", menu_costs) == "One two"
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(3)
     words = {"aa": ["bala", "lama", "gada", "nala"], "oo": ["tiko", "roko", "pisto", "kolo"]}
