@@ -41,6 +41,9 @@ ASIDE = frozenset("aside button footer form head iframe nav select title".split(
 #: Class or id of an element that holds no content wherever it stands.
 ASIDE_CLASS = re.compile(r"^(?:ads?|advert|banner|breadcrumb|comment|cookie|footer|menu|nav|newsletter|notice|promo|related|share|sidebar|social|widget)", re.I)
 
+#: Name or class of an aside that parts a page; any other, such as an advert, can stand amid the content.
+PARTING = re.compile(r"^(?:[^.]*\.)?(?:breadcrumb|comment|footer|head|menu|nav|sidebar)")
+
 
 def parse(page: str) -> list[tuple]:
     """Texts as (None, text) and tags as (key, name, opens), end tags under the key of their start tag.
@@ -150,7 +153,8 @@ def weigh(tokens: list[tuple], costs: dict[str, float]) -> tuple[list[float], li
     """What each token adds to a region's score, and whether it lies in an aside.
 
     A header counts as an aside outside an article only. Tags within an article or main element
-    cost nothing. Tags without a class have their learned cost only on pages with such an element:
+    cost nothing, those of asides included: their text is left out, and what follows still belongs
+    to the article. Without such an element the same holds for adverts and the like. Tags without a class have their learned cost only on pages with such an element:
     elsewhere the content itself is made of them. Outside an article, lists of nothing but links add
     nothing, so that a region holds them between other content but does not reach out for a menu.
     """
@@ -165,12 +169,14 @@ def weigh(tokens: list[tuple], costs: dict[str, float]) -> tuple[list[float], li
     plain = list(accumulate(0.0 if linked else gain for gain, linked in zip(gains, link, strict=True)))
     lists = ((low, high) for low, high, tag in elements if tag[1] in ("ul", "ol") and not content[low] and plain[low] == plain[high])
     gains = [0.0 if menu else gain for gain, menu in zip(gains, covered(lists, size), strict=True)]
+    free = content if articles else covered(((low, high + 1) for low, high, tag in asides if not PARTING.match(tag[0])), size)
     for low, high, tag in elements:
-        if not content[low] and (articles or "." in tag[0]):
+        if not free[low] and (articles or "." in tag[0]):
             gains[low] = gains[high] = -costs.get(tag[0], 0.0)
     most = max(costs.values(), default=100.0)
     for low, high, tag in asides:
-        gains[low] = gains[high] = -costs.get(tag[0], most)
+        if not free[low]:
+            gains[low] = gains[high] = -costs.get(tag[0], most)
     return gains, aside
 
 

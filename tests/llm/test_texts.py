@@ -90,6 +90,13 @@ def test_a_plain_menu_is_no_content(menu_costs, element):
     assert main_text(f"<body>{menu}<{element}><p>One <a href='/x'>two</a></p></{element}>{menu}</body>", menu_costs) == "One two"
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+@pytest.mark.parametrize("aside", ["<div class='ad'><ul><li>Buy</li></ul> now</div>", "<aside>By the way</aside>", "<form><select></select>Join</form>"])
+def test_text_on_both_sides_of_an_aside_is_kept(menu_costs, element, aside):
+    page = f"<body><nav>Home</nav><{element}><p>Short lead</p>{aside}<p>The rest of it</p></{element}><footer>Old</footer></body>"
+    assert main_text(page, menu_costs) == "Short lead\n\nThe rest of it"
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(3)
     words = {"aa": ["bala", "lama", "gada", "nala"], "oo": ["tiko", "roko", "pisto", "kolo"]}
