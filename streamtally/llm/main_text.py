@@ -38,8 +38,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold no content wherever they stand.
 ASIDE = frozenset("aside button footer form head iframe nav select title".split())
-#: Class or id of an element that holds no content wherever it stands.
-ASIDE_CLASS = re.compile(r"^(?:ads?|advert|banner|breadcrumb|comment|cookie|footer|menu|nav|newsletter|notice|promo|related|share|sidebar|social|widget)", re.I)
+#: Class or id of an element that holds no content wherever it stands: one of these words, alone or before a hyphen or underscore.
+ASIDE_CLASS = re.compile(
+    r"^(?:ad|adsense|adsbygoogle|advert|advertisement|advertising|banner|breadcrumb|comment|commentlist|cookie|footer|menu|menubar|nav|navbar|navigation"
+    r"|newsletter|notice|promo|promotion|related|share|sharing|sidebar|social|widget)s?\d*(?![^\W_])",
+    re.I,
+)
 
 #: Name or class of an aside that parts a page; any other, such as an advert, can stand amid the content.
 PARTING = re.compile(r"^(?:[^.]*\.)?(?:breadcrumb|comment|footer|head|menu|nav|sidebar)")
@@ -135,8 +139,8 @@ def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:
 
 
 def is_aside(token: tuple) -> bool:
-    """Whether an element holds no content, by its name or its class."""
-    kind = token[0].partition(".")[2]
+    """Whether an element holds no content, by its name or its class; a class of the whole page says nothing."""
+    kind = token[0].partition(".")[2] if token[1] not in ("html", "body", "main") else ""
     return token[1] in ASIDE or bool(kind and ASIDE_CLASS.match(kind))
 
 

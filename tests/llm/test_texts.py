@@ -97,6 +97,15 @@ def test_text_on_both_sides_of_an_aside_is_kept(menu_costs, element, aside):
     assert main_text(page, menu_costs) == "Short lead\n\nThe rest of it"
 
 
+def test_only_whole_words_of_a_class_mark_an_aside(menu_costs):
+    page = "<article><p>One</p><div class='{}'>two</div><p>three</p></article>"
+    for kind in ("address", "additional-info", "adventure", "navy", "commentary", "shareholders", "menuetto_1"):
+        assert main_text(page.format(kind), menu_costs) == "One\n\ntwo\n\nthree"
+    for kind in ("ad", "ads", "ad-top", "ad_2", "nav", "navbar", "comments", "comment-list", "Advertisement", "widget3"):
+        assert main_text(page.format(kind), menu_costs) == "One\n\nthree"
+    assert main_text("<body class='sidebar-left'><p>One</p></body>", menu_costs) == "One"
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(3)
     words = {"aa": ["bala", "lama", "gada", "nala"], "oo": ["tiko", "roko", "pisto", "kolo"]}
