@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -50,13 +51,15 @@ PARTING = re.compile(r"^(?:[^.]*\.)?(?:breadcrumb|comment|footer|head|menu|nav|s
 
 
 def parse(page: str) -> list[tuple]:
-    """Texts as (None, text) and tags as (key, name, opens), end tags under the key of their start tag.
+    """Texts as (None, text) and tags as (key, name, opens, start), end tags under the key of their start tag.
 
-    The key is the element's name and its first class or id. Comments, scripts and styles are left
-    out. An end tag without a start tag has its bare name as the key.
+    The key is the element's name and its first class or id, ``start`` the number of the start tag's
+    token. Comments, scripts and styles are left out. An end tag without a start tag has its bare
+    name as the key and None as ``start``.
     """
     out: list[tuple] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int]] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each name, in the stack
     at = 0
     for tag in _TOKEN.finditer(page):
         if tag.start() > at:
@@ -68,14 +71,19 @@ def parse(page: str) -> list[tuple]:
         if not tag["close"]:
             kind = _CLASS.search(tag["rest"])
             key = f"{name}.{kind[1].lower()}" if kind else name
-            out.append((key, name, True))
             if name not in VOID:
-                stack.append((name, key))
-            continue
-        place = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 50), -1) if stack[i][0] == name), None)
-        out.append((stack[place][1] if place is not None else name, name, False))
-        if place is not None:
+                places[name].append(len(stack))
+                stack.append((name, key, len(out)))
+            out.append((key, name, True, len(out)))
+        elif places[name]:
+            place = places[name][-1]
+            _, key, start = stack[place]
+            out.append((key, name, False, start))
+            for inner, _, _ in stack[place:]:
+                places[inner].pop()
             del stack[place:]
+        else:
+            out.append((name, name, False, None))
     if at < len(page):
         out.append((None, page[at:]))
     return out
@@ -94,18 +102,13 @@ def marked_region(tokens: list[tuple]) -> tuple[int, int] | None:
 def element_words(tokens: list[tuple]) -> Iterator[tuple[str, int, int, int]]:
     """(key, first token, last token, words) of every element that is closed."""
     words = 0
-    stack: list[tuple[str, int, int]] = []
+    before: list[int] = []
     for i, token in enumerate(tokens):
+        before.append(words)
         if token[0] is None:
             words += len(token[1].split())
-        elif token[2] and token[1] not in VOID:
-            stack.append((token[0], i, words))
-        elif not token[2]:
-            for place in range(len(stack) - 1, -1, -1):
-                if stack[place][0] == token[0]:
-                    yield token[0], stack[place][1], i, words - stack[place][2]
-                    del stack[place:]
-                    break
+        elif not token[2] and token[3] is not None:
+            yield token[0], token[3], i, words - before[token[3]]
 
 
 def tag_costs(pages: DataFrame, fit_pages: int = FIT_PAGES) -> dict[str, float]:

@@ -106,6 +106,12 @@ def test_only_whole_words_of_a_class_mark_an_aside(menu_costs):
     assert main_text("<body class='sidebar-left'><p>One</p></body>", menu_costs) == "One"
 
 
+def test_end_tags_find_their_element_past_many_unclosed_ones(menu_costs):
+    aside = "<{0} class='{1}'>" + "<li>no<p>no" * 2000 + "</{0}>"
+    page = f"<article class='post'><header>Title</header><p>One{aside.format('div', 'comments')}<p>two{aside.format('ul', 'menu')}" + "<p>three" * 60 + "</article>"
+    assert main_text(page, menu_costs) == "\n\n".join(["Title", "One", "two", *["three"] * 60])
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(3)
     words = {"aa": ["bala", "lama", "gada", "nala"], "oo": ["tiko", "roko", "pisto", "kolo"]}
