@@ -4,13 +4,15 @@ A copy of an item of n characters with at most e edits keeps at least ``n - q +
 item's q-grams (the q-gram lemma), and all of them lie within e diagonals of each other, a diagonal
 being the position in the document less that in the item. So shared q-grams are counted in
 overlapping bands of diagonals, only bands that reach the bound are kept, and each is verified by
-an alignment that stays within the band.
+an alignment that stays within the band. Items too short for a q-gram are looked up as they are,
+between word boundaries.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ from streamtally.plans.tables import table_path
 Q = 12
 ITEM_BLOCK = 20_000
 EDIT_PERCENT = 4
-LEAST_BYTES = 40
 _TABLE_BITS = 22
 _HIT = "doc_id long, item_id long, start int, end int, edits int"
+_SPACE = " \t\n\v\f\r"
+#: Code points of scripts that put no spaces between words: any two of their characters may part words.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 
 def _fold_table() -> np.ndarray:
@@ -56,6 +60,28 @@ def grams(data: np.ndarray) -> np.ndarray:
         width *= 2
 
 
+@cache
+def _word_characters() -> np.ndarray:
+    """Whether each code point joins its neighbours to a word: letters, marks, digits and the underscore."""
+    table = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)])
+    table[ord("_")] = True
+    for first, last in _UNSPACED:
+        table[first : last + 1] = False
+    return table
+
+
+def word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word can begin or end before each byte of the texts, and after the last."""
+    codes = np.frombuffer(data.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), np.uint32)
+    width = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+    width[(codes >= 0xD800) & (codes < 0xE000)] = 1  # bytes that are no UTF-8
+    inner = np.repeat(_word_characters()[codes], width)
+    out = np.ones(len(data) + 1, bool)
+    out[1:-1] = ~(inner[1:] & inner[:-1])
+    out[offsets] = True
+    return out
+
+
 class Items:
     """Benchmark items of one block, with their q-grams sorted for lookup."""
 
@@ -73,6 +99,29 @@ class Items:
         self.keys, self.item, self.place = keys[order], item[order], place[order]
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.keys >> U64(64 - _TABLE_BITS)] = True
+        self.short = {}  # by length: texts under Q bytes in order, and their items
+        for size in np.unique(self.lengths[self.lengths < Q]):
+            own = np.flatnonzero(self.lengths == size)
+            texts = np.stack([self.texts[i] for i in own]).view(f"S{size}").ravel()
+            order = np.argsort(texts, kind="stable")
+            self.short[int(size)] = texts[order], own[order]
+
+    def short_passages(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, start, end, 0) wherever an item of under ``Q`` bytes stands between word boundaries."""
+        edge = word_boundaries(data, offsets) if self.short else None
+        for size, (texts, items) in self.short.items():
+            if len(data) < size:
+                continue
+            at = np.flatnonzero(edge[:-size] & edge[size:])
+            text = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + size <= offsets[text + 1]
+            at, text = at[inside], text[inside]
+            runs = np.lib.stride_tricks.sliding_window_view(data, size)[at].view(f"S{size}").ravel()
+            low = np.searchsorted(texts, runs, side="left")
+            count = np.searchsorted(texts, runs, side="right") - low
+            item = items[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            text, start = np.repeat(text, count), np.repeat(at - offsets[text], count)
+            yield from zip(text.tolist(), item.tolist(), start.tolist(), (start + size).tolist(), [0] * len(item), strict=True)
 
     def candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, item, diagonal) of every band whose shared q-grams reach the item's bound."""
@@ -103,7 +152,7 @@ class Items:
         """(text, item, start, end, edits) of every passage of the column that holds an item."""
         data, offsets = text_bytes(column)
         data = _FOLD[data]
-        found = set()
+        found = set(self.short_passages(data, offsets))
         for text, item, diagonal in self.candidates(data, offsets):
             hit = banded_alignment(self.texts[item], data[offsets[text] : offsets[text + 1]], diagonal, int(self.edits[item]))
             if hit:
@@ -146,9 +195,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int = EDIT_PER
     """Passages of ``docs`` (doc_id, text) that hold an item of ``benchmark`` (item_id, text).
 
     An item is found wherever a passage equals it up to edits of ``edit_percent`` of its bytes,
-    ignoring the case of A-Z. Returns doc_id, item_id, the passage's bytes ``start`` to ``end`` in
+    ignoring the case of A-Z and spaces around the item. One of under ``Q`` bytes has to stand
+    between word boundaries. Returns doc_id, item_id, the passage's bytes ``start`` to ``end`` in
     the UTF-8 text, and ``edits``, a row for each passage. Null texts and items, rows without
-    doc_id and items under ``LEAST_BYTES`` give no rows; repeated rows each do; several items in
+    doc_id and blank items give no rows; repeated rows each do; several items in
     one passage are all reported. Items go to the tasks in blocks of about ``ITEM_BLOCK``.
     """
 
@@ -181,7 +231,7 @@ def without_overlaps(docs: DataFrame, benchmark: DataFrame, edit_percent: int =
 
 def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     """Benchmark items as broadcast blocks of (ids, texts)."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text").alias("text")).where(F.octet_length("text") >= LEAST_BYTES)
+    items = benchmark.select(F.col("item_id").cast("long"), F.trim("text", F.lit(_SPACE)).alias("text")).where(F.octet_length("text") > 0)
     blocks = max(1, -(-items.count() // ITEM_BLOCK))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()

@@ -113,6 +113,29 @@ def test_benchmark_items_are_found_with_few_edits_and_case_changes(spark):
     assert {r.doc_id for r in without_overlaps(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = ["Who wrote Faust?", "What is the capital of Peru?", " 2+2=?\n", "Lima", "été", "日本", "Lima", " \n", ""]
+    texts = [
+        "Say: who wrote Faust? Goethe.",
+        "what is the capitol of Peru?",
+        "So 2+2=? It is 4",
+        "“Lima” or lima",
+        "Limabean, alima, li ma",
+        "Un été.",
+        "répété étés",
+        "私は日本人",
+        "Li",
+        "ma",
+        None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in overlaps(docs, benchmark).collect())
+    quoted = [(3, item, start, start + 4, 0) for item in (3, 6) for start in (3, 14)]
+    assert got == [(0, 0, 5, 21, 0), (1, 1, 0, 28, 1), (2, 2, 3, 8, 0), *quoted, (5, 4, 3, 8, 0), (7, 5, 6, 12, 0)]
+    assert {r.doc_id for r in without_overlaps(docs, benchmark).collect()} == {4, 6, 8, 9, 10}
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(300, 24)).astype(np.float32))]
