@@ -132,7 +132,7 @@ def with_languages(docs: DataFrame, langs: list[str], tables: np.ndarray) -> Dat
                 grams, bounds, offsets = word_grams(part.column(1))
                 shares = np.zeros((part.num_rows, len(names)))
                 full = np.flatnonzero(np.diff(offsets))
-                odd = [i for i in full if not _has_letter(part, i, bounds, offsets)]
+                odd = [i for i in full if not any(c.isalpha() for c in part.column(1)[int(i)].as_py())]
                 full = np.setdiff1d(full, odd)
                 if len(full) and names:
                     likelihood = np.stack([np.add.reduceat(column[grams], bounds[:-1]) for column in table])
@@ -158,13 +158,6 @@ def with_languages(docs: DataFrame, langs: list[str], tables: np.ndarray) -> Dat
 _MAP = pa.map_(pa.string(), pa.float64())
 
 
-def _has_letter(part: pa.RecordBatch, row: int, bounds: np.ndarray, offsets: np.ndarray) -> bool:
-    """Whether a text has a letter; only short ones can be made of other non-ASCII characters alone."""
-    if bounds[offsets[row + 1]] - bounds[offsets[row]] > 1000:
-        return True
-    return any(c.isalpha() for c in part.column(1)[int(row)].as_py())
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from at most ``FIT_ROWS`` labelled ones that are not held out."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "lang")

@@ -125,6 +125,15 @@ def test_languages_and_mixtures(spark):
     assert len(got[0].languages) == 1
 
 
+def test_texts_without_letters_have_no_language_at_any_length(spark):
+    known = spark.createDataFrame([("bala lama gada", "aa"), ("tiko roko pisto", "oo")], "text string, lang string")
+    texts = ["🙂", "🙂 " * 2000, "—" * 5000, "═" * 5000 + " bala lama"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in with_languages(docs, *gram_tables(known)).collect()}
+    assert [got[i].lang_pred == "und" for i in range(4)] == [True, True, True, False]
+    assert [got[i].score for i in range(3)] == [0, 0, 0]
+
+
 def test_toxic_words_are_learned(spark):
     # Invented words stand for abuse.
     rng = random.Random(4)
