@@ -18,12 +18,13 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import SparkSession
-
-from streamtally.session import configured_session
+from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
+from streamtally.session import configured_session
 from streamtally.sources import envelopes
+from streamtally.sources.envelopes import LOG_TOPIC
+from streamtally.sources.positions import offset_bounds, tail_from
 from streamtally.streaming import jobs
 
 # Cadence of each job when running live, as the service's consumers were configured.
@@ -72,6 +73,27 @@ def _messages(
     return jobs.tail_landed(stream, envelopes.read_envelopes(spark, a.files, topics), start, folder)
 
 
+def _log_messages(spark: SparkSession, a: argparse.Namespace, folder: jobs.JobFolder) -> DataFrame:
+    """The log topic from the stored position of each partition on; an error if it no longer holds one."""
+    results = folder.results(spark)
+    counts = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(a.seed_counts) if a.seed_counts else None
+    commits = spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(a.seed_positions) if a.seed_positions else None
+    jobs.seed_minute_counts(results, counts, commits)
+    if a.files:
+        landed = envelopes.read_envelopes(spark, a.files, (LOG_TOPIC,))
+        starts = jobs.log_starts(results, lambda: offset_bounds(landed), folder)
+        return tail_from(envelopes.stream_envelopes(spark, a.files, (LOG_TOPIC,), a.max_files_per_trigger), starts)
+    starts = jobs.log_starts(results, lambda: envelopes.kafka_bounds(spark, a.brokers, LOG_TOPIC), folder)
+    return envelopes.kafka_stream(
+        spark,
+        brokers=a.brokers,
+        topics=(LOG_TOPIC,),
+        starting={LOG_TOPIC: {r.partition: r.start_offset for r in starts.collect()}},
+        fail_on_data_loss=True,
+        max_offsets_per_trigger=a.max_offsets_per_trigger,
+    )
+
+
 def main(argv=None) -> None:
     a = _parse(argv)
     spark = configured_session(f"streamtally-{a.job}")
@@ -82,22 +104,14 @@ def main(argv=None) -> None:
         start = dt.datetime.fromisoformat(a.start.replace("Z", "+00:00"))
     elif a.job in ("sliding-totals", "payments-archive"):
         start = dt.datetime.now(dt.timezone.utc)
-    pay, log = envelopes.PAYMENT_TOPICS, (envelopes.LOG_TOPIC,)
+    pay, log = envelopes.PAYMENT_TOPICS, (LOG_TOPIC,)
     if a.job == "sliding-totals":
         q = jobs.sliding_merchant_totals(_messages(spark, a, pay, start, folder), folder, trigger)
     elif a.job == "trailing-totals":
         q = jobs.trailing_merchant_totals(_messages(spark, a, pay, None, folder), folder, trigger)
     elif a.job == "log-counts":
-        seed_counts = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(a.seed_counts) if a.seed_counts else None
-        seed_pos = spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(a.seed_positions) if a.seed_positions else None
-        q = jobs.running_log_counts(
-            _messages(spark, a, log, None, folder),
-            folder,
-            level="ERROR" if a.errors_only else None,
-            seed_counts=seed_counts,
-            seed_positions=seed_pos,
-            trigger=trigger,
-        )
+        level = "ERROR" if a.errors_only else None
+        q = jobs.running_log_counts(_log_messages(spark, a, folder), folder, level, trigger)
     elif a.job == "payment-load":
         q = jobs.payment_load(_messages(spark, a, pay, None, folder), folder, trigger)
     elif a.job == "payments-archive":

@@ -49,7 +49,7 @@ def resume_log_topic_all_partitions(spark: SparkSession, data_dir: str) -> DataF
 def log_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the log-count job starts in each partition, and whether that position can be read."""
     return positions.resume_positions(
-        tables.log_messages(spark, data_dir).where(F.col("topic") == LOG_TOPIC),
+        positions.offset_bounds(tables.log_messages(spark, data_dir).where(F.col("topic") == LOG_TOPIC)),
         positions.stored_positions(tables.offset_commits(spark, data_dir), LOG_TOPIC),
     )
 

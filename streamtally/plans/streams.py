@@ -10,14 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamtally.operators import logs, payments, windows
 from streamtally.plans import tables
-from streamtally.sources.envelopes import LOG_TOPIC, PAYMENT_TOPICS, read_envelopes, stream_envelopes
+from streamtally.sources.envelopes import PAYMENT_TOPICS, read_envelopes, stream_envelopes
+from streamtally.sources.positions import offset_bounds, resume_from, tail_from
 from streamtally.streaming import jobs
-from streamtally.streaming.exactly_once import GuardedBatchCommit, current_positions
-from streamtally.streaming.store import CommitStore
+from streamtally.streaming.results import StoreBatch
 from streamtally.workarea import new_run_dir
 
 # Default start instant of jobs that tail a topic: 2025-03-06 00:00:00 UTC.
@@ -47,19 +46,19 @@ def _run(query) -> None:
 
 
 # -- exactly-once jobs ------------------------------------------------------------------------
+def _logs_from_stored_positions(spark: SparkSession, data_dir: str, folder: jobs.JobFolder) -> DataFrame:
+    """Stream of the log topic from the positions that earlier runs have stored."""
+    results = folder.results(spark)
+    jobs.seed_minute_counts(results, tables.error_log(spark, data_dir), tables.offset_commits(spark, data_dir))
+    starts = jobs.log_starts(results, lambda: offset_bounds(tables.log_messages(spark, data_dir)), folder)
+    return tail_from(_logs_stream(spark, data_dir), starts)
+
+
 def running_log_counts_job(spark: SparkSession, data_dir: str, level: str | None = None) -> DataFrame:
     """error_log after resuming the log topic from stored positions and adding its counts."""
     folder = _folder(spark, "running-log-counts")
-    _run(
-        jobs.running_log_counts(
-            _logs_stream(spark, data_dir),
-            folder,
-            level=level,
-            seed_counts=tables.error_log(spark, data_dir),
-            seed_positions=tables.offset_commits(spark, data_dir),
-        )
-    )
-    return jobs.minute_counts(folder.store(spark))
+    _run(jobs.running_log_counts(_logs_from_stored_positions(spark, data_dir, folder), folder, level=level))
+    return jobs.minute_counts(folder.results(spark))
 
 
 def running_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,46 +68,46 @@ def running_error_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_merchant_totals_job(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     folder = _folder(spark, "sliding-merchant-totals")
     _run(jobs.sliding_merchant_totals(_tail(spark, data_dir, start, folder), folder))
-    return jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT)
+    return jobs.window_totals(folder.results(spark))
 
 
 def trailing_merchant_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "trailing-merchant-totals")
     _run(jobs.trailing_merchant_totals(_payments_stream(spark, data_dir, PAYMENT_TOPICS), folder))
-    return jobs.window_totals(folder.store(spark), jobs.WINDOW_TOTALS_DOUBLE)
+    return jobs.window_totals(folder.results(spark), jobs.WINDOW_TOTALS_DOUBLE)
 
 
 def payments_archive_job(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
     """The archive of decoded payments after the run, read through its SQL view."""
     folder = _folder(spark, "payments-archive")
     _run(jobs.payments_archive(_tail(spark, data_dir, start, folder), folder))
-    jobs.register_archive(folder.store(spark), "rows", jobs.PAYMENTS_TEXT, "payments_archive")
+    jobs.register_archive(folder.results(spark), "rows", jobs.PAYMENTS_TEXT, "payments_archive")
     return spark.sql("SELECT * FROM payments_archive")
 
 
 def log_table_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "log-table-archive")
     _run(jobs.log_table_archive(_logs_stream(spark, data_dir), folder))
-    return jobs.archived(folder.store(spark), "rows", jobs.LOG_ROWS)
+    return jobs.archived(folder.results(spark), "rows", jobs.LOG_ROWS)
 
 
 def payment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "payment-load")
     _run(jobs.payment_load(_payments_stream(spark, data_dir, PAYMENT_TOPICS), folder))
-    return jobs.archived(folder.store(spark), "payments", jobs.PAYMENTS_TABLE)
+    return jobs.archived(folder.results(spark), "payments", jobs.PAYMENTS_TABLE)
 
 
 # -- other streams ------------------------------------------------------------------------------
 def live_trailing_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "live-trailing-totals")
     _run(jobs.live_trailing_merchant_totals(_payments_stream(spark, data_dir), folder, jobs.AVAILABLE_NOW))
-    return jobs.latest_window_totals(folder.store(spark))
+    return jobs.latest_window_totals(spark, folder)
 
 
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "stream-merchant-totals")
     _run(jobs.stream_merchant_totals(_payments_stream(spark, data_dir), folder))
-    return jobs.merchant_totals_table(folder.store(spark))
+    return jobs.merchant_totals_table(spark, folder)
 
 
 def stream_lines_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,19 +157,19 @@ def merchant_sliding_totals_watermarked(spark: SparkSession, data_dir: str) -> D
     return spark.read.parquet(f"{out}/data")
 
 
-# -- batch commits to a store -------------------------------------------------------------------
+# -- single batches added to stored results -----------------------------------------------------
 def merge_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """error_log after adding lines_per_minute of every log message in one atomic commit."""
-    store = CommitStore(spark, f"{new_run_dir(spark, 'merge-minute-counts')}/store")
-    jobs.seed_minute_counts(store, tables.error_log(spark, data_dir), None)
-    store.commit({"counts": logs.counts_per_minute(tables.log_messages(spark, data_dir))})
-    return jobs.minute_counts(store)
+    """error_log after adding lines_per_minute of every log message in one write."""
+    results = _folder(spark, "merge-minute-counts").results(spark)
+    jobs.seed_minute_counts(results, tables.error_log(spark, data_dir), None)
+    results.write({"counts": logs.counts_per_minute(tables.log_messages(spark, data_dir))}, "merge", 0)
+    return jobs.minute_counts(results)
 
 
 def commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored positions after reading the log topic from them and committing what was read."""
-    store = CommitStore(spark, f"{new_run_dir(spark, 'commit-offsets')}/store")
-    jobs.seed_minute_counts(store, None, tables.offset_commits(spark, data_dir))
-    commit = GuardedBatchCommit(store, lambda fresh: {"counts": logs.counts_per_minute(fresh)}, LOG_TOPIC)
-    commit(tables.log_messages(spark, data_dir), 0)
-    return current_positions(store).select("topic", "partition", F.col("offset"))
+    """Stored positions after reading the log topic from them and storing what was read."""
+    results = _folder(spark, "commit-offsets").results(spark)
+    jobs.seed_minute_counts(results, None, tables.offset_commits(spark, data_dir))
+    batch = resume_from(tables.log_messages(spark, data_dir), results.positions(), strict=False)
+    StoreBatch(results, lambda fresh: {"counts": logs.counts_per_minute(fresh)})(batch, 0)
+    return results.positions()

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.workarea import file_system
+
 # The Kafka source's fixed schema; schemas are applied on read, never inferred.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -51,8 +53,7 @@ def stream_envelopes(
 ) -> DataFrame:
     """Streaming read of landed envelopes: each new Parquet file is new messages.
 
-    ``path`` may be a folder or a single file. Files must land in offset order within a
-    topic partition, as a Kafka consumer would deliver them.
+    ``path`` may be a folder or a single file.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
@@ -66,8 +67,7 @@ def stream_envelopes(
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -120,3 +120,27 @@ def kafka_options(
 def kafka_stream(spark: SparkSession, **options) -> DataFrame:
     """Streaming read of Kafka topics with :func:`kafka_options`; needs the Kafka connector."""
     return spark.readStream.format("kafka").options(**kafka_options(**options)).load()
+
+
+def kafka_bounds(spark: SparkSession, brokers: str, topic: str, client_options: Mapping[str, str] | None = None) -> DataFrame:
+    """(topic, partition, from_offset, until_offset) that Kafka holds of a topic right now.
+
+    Asks the brokers through the client that comes with the Kafka connector; reads no message.
+    """
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for k, v in (client_options or {}).items():
+        settings.setProperty(k.removeprefix("kafka."), str(v))
+    settings.setProperty("bootstrap.servers", brokers)
+    for part in ("key", "value"):
+        settings.setProperty(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        partitions = jvm.java.util.ArrayList()
+        for info in consumer.partitionsFor(topic):
+            partitions.add(jvm.org.apache.kafka.common.TopicPartition(topic, info.partition()))
+        first, end = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        rows = [(topic, p.partition(), first.get(p), end.get(p)) for p in partitions]
+    finally:
+        consumer.close()
+    return spark.createDataFrame(rows, "topic string, partition int, from_offset long, until_offset long")

@@ -52,16 +52,17 @@ def tail_from(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
+def resume_positions(bounds: DataFrame, positions: DataFrame) -> DataFrame:
     """Where a job resumes each partition of one topic, and whether that position can still be read.
 
     (partition, first_offset, end_offset, start_offset, available): the start is the stored position,
     or the first offset without one. It is not available if messages before it were lost unread
-    or if it lies past the end. ``positions`` has columns (topic, partition, offset) of the topic.
+    or if it lies past the end. ``bounds`` has what the topic holds, as in :func:`offset_bounds`,
+    ``positions`` the columns (topic, partition, offset) of the topic.
     """
-    bounds = offset_bounds(envelopes).select("partition", F.col("from_offset").alias("first_offset"), F.col("until_offset").alias("end_offset"))
+    held = bounds.select("partition", F.col("from_offset").alias("first_offset"), F.col("until_offset").alias("end_offset"))
     start = F.coalesce("offset", "first_offset")
-    return bounds.join(positions.select("partition", "offset"), "partition", "full").select(
+    return held.join(positions.select("partition", "offset"), "partition", "full").select(
         "partition",
         "first_offset",
         "end_offset",

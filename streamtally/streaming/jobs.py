@@ -10,6 +10,7 @@ Triggers: ``{"availableNow": True}`` for backfills and replays, ``{"processingTi
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import logs, payments, windows
 from streamtally.operators.offsets import offset_ranges
-from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA, OFFSET_COMMITS_SCHEMA
+from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA
 from streamtally.sources.envelopes import LOG_TOPIC
-from streamtally.sources.positions import start_positions_at, tail_from
-from streamtally.streaming.exactly_once import MESSAGE_ID, POSITIONS, BatchCommit, GuardedBatchCommit
-from streamtally.streaming.store import SEQ_COLUMN, CommitStore, fold_latest, fold_sum
+from streamtally.sources.positions import resume_positions, start_positions_at, stored_positions, tail_from
+from streamtally.streaming.results import READ, BatchResults, StoreBatch, latest_of, sum_of
+from streamtally.workarea import file_system
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -74,150 +75,138 @@ MERCHANT_TOTALS = T.StructType(
 
 @dataclass(frozen=True)
 class JobFolder:
-    """Output store and checkpoint of one job, kept side by side."""
+    """Results and checkpoint of one job, kept side by side."""
 
     root: str
 
-    @property
-    def store_root(self) -> str:
-        return f"{self.root}/store"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def store(self, spark: SparkSession) -> CommitStore:
-        return CommitStore(spark, self.store_root)
+    def results(self, spark: SparkSession) -> BatchResults:
+        return BatchResults(spark, f"{self.root}/results")
 
+    def run(self, spark: SparkSession) -> str:
+        """Id of the query that the checkpoint belongs to; a new checkpoint gets another one."""
+        return spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first().id
 
-def _start(stream: DataFrame, sink, folder: JobFolder, trigger: dict, name: str | None) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", folder.checkpoint).trigger(**trigger)
-    if name:
-        w = w.queryName(name)
-    return w.start()
+
+def _start(stream: DataFrame, sink, folder: JobFolder, trigger: dict, mode: str = "append") -> StreamingQuery:
+    return (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(sink)
+        .option("checkpointLocation", folder.checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 START_POSITIONS = T.StructType([*PAYMENTS_TEXT.fields[:2], T.StructField("start_offset", T.LongType())])
 
 
+def first_start(spark: SparkSession, folder: JobFolder, positions: Callable[[], DataFrame]) -> DataFrame:
+    """(topic, partition, start_offset) from which the job's checkpoint reads on.
+
+    ``positions`` is asked at the first start only and its answer kept with the checkpoint, so that a
+    restart goes on with the same messages.
+    """
+    path = f"{folder.checkpoint}/start"
+    fs, done = file_system(spark, f"{path}/_SUCCESS")
+    if not fs.exists(done):
+        positions().select(*START_POSITIONS.fieldNames()).write.mode("overwrite").parquet(path)
+    return spark.read.schema(START_POSITIONS).parquet(path)
+
+
 def tail_landed(stream: DataFrame, landed: DataFrame, start: dt.datetime, folder: JobFolder) -> DataFrame:
     """Messages of ``stream`` from the positions current at ``start``.
 
-    The job's first start takes the positions from ``landed``, the same messages as a batch, and
-    stores them. A restart reads them again, so it goes on with the same messages, whatever ``start``.
+    The job's first start takes the positions from ``landed``, the same messages as a batch.
     """
-    store = CommitStore(stream.sparkSession, f"{folder.root}/start")
-    if store.is_empty():
-        store.commit({"positions": start_positions_at(landed, start)})
-    return tail_from(stream, store.read("positions", START_POSITIONS))
+    return tail_from(stream, first_start(stream.sparkSession, folder, lambda: start_positions_at(landed, start)))
 
 
 # -- per-minute log counts, exactly once ------------------------------------------------------
-def seed_minute_counts(store: CommitStore, counts: DataFrame | None, positions: DataFrame | None) -> None:
-    """Start an empty store from an existing count table and position history."""
-    if not store.is_empty():
-        return
-    tables, snap = {}, []
+SEED = ("seed", 0)
+
+
+def seed_minute_counts(results: BatchResults, counts: DataFrame | None, commits: DataFrame | None) -> None:
+    """Take over a count table and the history of its consumer's positions, once for each job."""
+    tables = {}
     if counts is not None:
         tables["counts"] = counts.select("log_time", "log_count")
-        snap.append("counts")
-    if positions is not None:
-        tables[POSITIONS] = positions.select(*OFFSET_COMMITS_SCHEMA.fieldNames())
-        snap.append(POSITIONS)
-    if tables:
-        store.commit(tables, snapshot=tuple(snap))
+    if commits is not None:
+        tables[READ] = stored_positions(commits).withColumnRenamed("offset", "next_offset")
+    if tables and not results.is_finished(*SEED):
+        results.write(tables, *SEED)
+
+
+def minute_counts(results: BatchResults) -> DataFrame:
+    """(log_time, log_count): the stored table. A minute whose count was corrected to 0 has no row."""
+    return sum_of(results.read("counts", MINUTE_COUNTS_SCHEMA), ["log_time"], "log_count").where("log_count > 0")
+
+
+def log_starts(results: BatchResults, bounds: Callable[[], DataFrame], folder: JobFolder) -> DataFrame:
+    """(topic, partition, start_offset) at which the log-count job reads each partition of its topic.
+
+    That is the stored position, or the first offset of a partition without one. ``bounds`` tells what
+    the topic holds now. Raises ValueError if it does not hold a stored position: then messages were
+    lost before they were counted, or the positions belong to another topic.
+    """
 
+    def positions() -> DataFrame:
+        topic = F.col("topic") == LOG_TOPIC
+        starts = resume_positions(bounds().where(topic), results.positions().where(topic))
+        lost = starts.where("not available").sort("partition").limit(5).collect()
+        if lost:
+            shown = ", ".join(f"partition {r.partition} at {r.start_offset}, holds {r.first_offset} to {r.end_offset}" for r in lost)
+            raise ValueError(f"{LOG_TOPIC} does not hold the stored position: {shown}")
+        return starts.where("start_offset is not null").withColumn("topic", F.lit(LOG_TOPIC))
 
-def minute_counts(store: CommitStore) -> DataFrame:
-    """(log_time, log_count): the stored table, deltas folded."""
-    return fold_sum(store.read("counts", MINUTE_COUNTS_SCHEMA), ["log_time"], ["log_count"])
+    return first_start(results.spark, folder, positions)
 
 
 def running_log_counts(
-    messages: DataFrame,
-    folder: JobFolder,
-    level: str | None = None,
-    seed_counts: DataFrame | None = None,
-    seed_positions: DataFrame | None = None,
-    trigger: dict = AVAILABLE_NOW,
+    messages: DataFrame, folder: JobFolder, level: str | None = None, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Count valid log lines per minute (of one level, if given) into the stored counts.
 
-    Resumes each partition at its stored position (unknown partitions from their start),
-    and commits each batch's counts with the next offsets in one atomic commit.
+    ``messages`` starts at the :func:`log_starts`. Each batch stores its counts together with the
+    messages it has read.
     """
-    spark = messages.sparkSession
-    store = folder.store(spark)
-    seed_minute_counts(store, seed_counts, seed_positions)
-    sink = GuardedBatchCommit(store, lambda fresh: {"counts": logs.counts_per_minute(fresh, level)}, LOG_TOPIC)
-    stream = messages.where(F.col("topic") == LOG_TOPIC)
-    return _start(stream, sink, folder, trigger, None)
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"counts": logs.counts_per_minute(fresh, level)})
+    return _start(messages.where(F.col("topic") == LOG_TOPIC), sink, folder, trigger)
 
 
 # -- window totals, exactly once --------------------------------------------------------------
-def window_totals(store: CommitStore, schema: T.StructType = WINDOW_TOTALS_INT) -> DataFrame:
+def window_totals(results: BatchResults, schema: T.StructType = WINDOW_TOTALS_INT) -> DataFrame:
     """(merchant_id, window_start, window_end, total_amount), partial sums folded."""
-    return fold_sum(store.read("window_totals", schema), WINDOW_KEY, ["total_amount"])
+    return sum_of(results.read("window_totals", schema), WINDOW_KEY, "total_amount")
 
 
-def sliding_merchant_totals(
-    messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW
-) -> StreamingQuery:
+def sliding_merchant_totals(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Integer merchant totals in 10-minute windows every 5, 2 minutes past, on record time.
 
-    The totals table is kept by replacing upsert on (merchant, window): each batch sums
-    its new messages per window, adds the stored totals of the windows it touched (read
-    only for the time range it covers) and commits the new totals with its positions. A
-    late message still lands in its old window; no streaming state is kept.
+    Each batch stores what it adds to every merchant and window; a rerun replaces it. A late
+    message still lands in its old window; no streaming state is kept.
     """
-    store = folder.store(messages.sparkSession)
 
     def compute(fresh: DataFrame) -> dict[str, DataFrame]:
-        partial = windows.windowed_sums(payments.payments_typed(fresh), "record_time", **SLIDING)
-        return {"window_totals": upsert_window_totals(store, partial)}
-
-    return _start(messages, GuardedBatchCommit(store, compute), folder, trigger, None)
-
+        return {"window_totals": windows.windowed_sums(payments.payments_typed(fresh), "record_time", **SLIDING)}
 
-def upsert_window_totals(store: CommitStore, partial: DataFrame) -> DataFrame:
-    """New totals of the windows in ``partial``: stored total plus the batch's sum."""
-    span = partial.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if span.lo is None:
-        return partial
-    stored = latest_totals(store, WINDOW_TOTALS_INT).where(
-        F.col("window_start").between(F.lit(span.lo), F.lit(span.hi))
-    )
-    p, c = partial.alias("p"), stored.alias("c")
-    on = (F.col("p.merchant_id").eqNullSafe(F.col("c.merchant_id"))) & (
-        F.col("p.window_start") == F.col("c.window_start")
-    )
-    added = F.when(F.col("c.total_amount").isNull(), F.col("p.total_amount")).when(
-        F.col("p.total_amount").isNull(), F.col("c.total_amount")
-    ).otherwise(F.col("p.total_amount") + F.col("c.total_amount"))
-    return p.join(c, on, "left").select(
-        "p.merchant_id", "p.window_start", "p.window_end", added.alias("total_amount")
-    )
+    return _start(messages, StoreBatch(folder.results(messages.sparkSession), compute), folder, trigger)
 
 
-def latest_totals(store: CommitStore, schema: T.StructType) -> DataFrame:
-    """(merchant_id, window_start, window_end, total_amount) as last replaced."""
-    return fold_latest(store.read("window_totals", schema), WINDOW_KEY, ["total_amount"])
-
-
-def trailing_merchant_totals(
-    messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW
-) -> StreamingQuery:
+def trailing_merchant_totals(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Double merchant totals in 60-second windows every 4 seconds on message time.
 
     Every landed row counts, repeats included; a rerun batch is not added twice.
     """
-    store = folder.store(messages.sparkSession)
 
-    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
-        rows = payments.payments_table(fresh, "timestamp")
+    def compute(batch: DataFrame) -> dict[str, DataFrame]:
+        rows = payments.payments_table(batch, "timestamp")
         return {"window_totals": windows.windowed_sums(rows, "timestamp", **TRAILING)}
 
-    return _start(messages, BatchCommit(store, compute), folder, trigger, None)
+    return _start(messages, StoreBatch(folder.results(messages.sparkSession), compute, repeats=True), folder, trigger)
 
 
 def live_trailing_merchant_totals(
@@ -228,24 +217,16 @@ def live_trailing_merchant_totals(
     Arrival is the batch time, so nothing is ever late and a zero-delay watermark bounds
     the window state. Each tick replaces the totals of the windows it changed.
     """
-    store = folder.store(messages.sparkSession)
     rows = payments.payments_table(messages.withColumn("arrival", F.current_timestamp()), "arrival")
     totals = windows.windowed_sums(rows.withWatermark("arrival", "0 seconds"), "arrival", **TRAILING)
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda changed: {"window_totals": changed}, repeats=True)
+    return _start(totals, sink, folder, trigger or {"processingTime": "4 seconds"}, "update")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        store.commit({"window_totals": batch})
 
-    w = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(replace)
-        .option("checkpointLocation", folder.checkpoint)
-        .trigger(**(trigger or {"processingTime": "4 seconds"}))
-    )
-    return w.start()
-
-
-def latest_window_totals(store: CommitStore) -> DataFrame:
-    return latest_totals(store, WINDOW_TOTALS_DOUBLE)
+def latest_window_totals(spark: SparkSession, folder: JobFolder) -> DataFrame:
+    """(merchant_id, window_start, window_end, total_amount) as the job's checkpoint has them."""
+    rows = folder.results(spark).read("window_totals", WINDOW_TOTALS_DOUBLE).where(F.col("run") == folder.run(spark))
+    return latest_of(rows, WINDOW_KEY, "total_amount")
 
 
 # -- running merchant totals with streaming state --------------------------------------------
@@ -255,23 +236,15 @@ def stream_merchant_totals(messages: DataFrame, folder: JobFolder, trigger: dict
     State holds one row per merchant. Each batch's changed totals replace the stored ones;
     a rerun batch writes the same totals again, which changes nothing.
     """
-    store = folder.store(messages.sparkSession)
     totals = payments.merchant_totals(payments.payments_table(messages))
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda changed: {"totals": changed}, repeats=True)
+    return _start(totals, sink, folder, trigger, "update")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        store.commit({"totals": batch})
 
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(replace)
-        .option("checkpointLocation", folder.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def merchant_totals_table(store: CommitStore) -> DataFrame:
-    return fold_latest(store.read("totals", MERCHANT_TOTALS), ["merchant_id"], ["total_amount"])
+def merchant_totals_table(spark: SparkSession, folder: JobFolder) -> DataFrame:
+    """(merchant_id, total_amount) as the job's checkpoint has them; a new checkpoint totals anew."""
+    rows = folder.results(spark).read("totals", MERCHANT_TOTALS).where(F.col("run") == folder.run(spark))
+    return latest_of(rows, ["merchant_id"], "total_amount")
 
 
 # -- per-batch deltas, replaced on rerun -------------------------------------------------------
@@ -310,54 +283,34 @@ def stream_offset_ranges(messages: DataFrame, out: str, trigger: dict = AVAILABL
 
 
 # -- archives ------------------------------------------------------------------------------------
-def new_messages(store: CommitStore, table: str, batch: DataFrame) -> DataFrame:
-    """Messages of ``batch``, each once, whose id is not in the stored ``table`` yet.
-
-    Stored ids are read only from the lowest offset on that the batch has in each partition.
-    """
-    ids = T.StructType(PAYMENTS_TEXT.fields[:3])
-    touched = offset_ranges(batch).select("topic", "partition", "from_offset")
-    known = archived(store, table, ids).join(touched, ["topic", "partition"]).where("offset >= from_offset")
-    return batch.dropDuplicates(MESSAGE_ID).join(known.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
-
-
 def payments_archive(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Decoded payments (text fields) archived once per message id."""
-    store = folder.store(messages.sparkSession)
-    sink = BatchCommit(store, lambda batch: {"rows": new_messages(store, "rows", payments.payments_text(batch))})
-    return _start(messages, sink, folder, trigger, None)
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"rows": payments.payments_text(fresh)})
+    return _start(messages, sink, folder, trigger)
 
 
 def log_table_archive(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Parsed log rows archived once per message id; dropped lines kept apart."""
-    store = folder.store(messages.sparkSession)
 
-    def compute(batch: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "rows": new_messages(store, "rows", logs.log_table(batch)),
-            "rejected": new_messages(store, "rejected", logs.rejected_log_lines(batch)),
-        }
+    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
+        return {"rows": logs.log_table(fresh), "rejected": logs.rejected_log_lines(fresh)}
 
-    stream = messages.where(F.col("topic") == LOG_TOPIC)
-    return _start(stream, BatchCommit(store, compute), folder, trigger, None)
+    sink = StoreBatch(folder.results(messages.sparkSession), compute)
+    return _start(messages.where(F.col("topic") == LOG_TOPIC), sink, folder, trigger)
 
 
-def archived(store: CommitStore, name: str, schema: T.StructType) -> DataFrame:
-    return store.read(name, schema).drop(SEQ_COLUMN)
+def archived(results: BatchResults, name: str, schema: T.StructType) -> DataFrame:
+    return results.read(name, schema).select(*schema.fieldNames())
 
 
-def register_archive(store: CommitStore, name: str, schema: T.StructType, view: str) -> DataFrame:
-    """Expose the archive's published rows to SQL as ``view``."""
-    df = archived(store, name, schema)
+def register_archive(results: BatchResults, name: str, schema: T.StructType, view: str) -> DataFrame:
+    """Expose the archived rows to this session's SQL as ``view``."""
+    df = archived(results, name, schema)
     df.createOrReplaceTempView(view)
     return df
 
 
 def payment_load(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Decoded payments stored once per (topic, partition, offset, element)."""
-    store = folder.store(messages.sparkSession)
-
-    def compute(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"payments": payments.payments_table(new_messages(store, "payments", batch))}
-
-    return _start(messages, BatchCommit(store, compute), folder, trigger, None)
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"payments": payments.payments_table(fresh)})
+    return _start(messages, sink, folder, trigger)

@@ -50,13 +50,13 @@ def test_tail_from_now_on_gets_exactly_the_later_messages(spark, launch):
     landing, run = launch
     _land(landing, "a.parquet", [(0, 1), (0, 2), (1, 7)])
     folder = run("payments-archive")
-    archive = jobs.archived(folder.store(spark), "rows", jobs.PAYMENTS_TEXT)
+    archive = jobs.archived(folder.results(spark), "rows", jobs.PAYMENTS_TEXT)
     assert archive.count() == 0
     _land(landing, "b.parquet", [(0, 3), (1, 9), (2, 0)])
     run("payments-archive")
     _land(landing, "c.parquet", [(0, 4)])
     run("payments-archive", "--max-files-per-trigger", "1")
-    archive = jobs.archived(folder.store(spark), "rows", jobs.PAYMENTS_TEXT)
+    archive = jobs.archived(folder.results(spark), "rows", jobs.PAYMENTS_TEXT)
     got = sorted((r.partition, r.offset, r.merchant_id, r.amount) for r in archive.collect())
     assert got == [(0, 3, "m0", "3"), (0, 4, "m0", "4"), (1, 9, "m1", "9"), (2, 0, "m2", "0")]
 
@@ -65,5 +65,5 @@ def test_given_start_reads_what_came_since(spark, launch):
     landing, run = launch
     _land(landing, "a.parquet", [(0, 1), (0, 2)])
     folder = run("sliding-totals", "--start", "2025-03-01T00:00:00Z")
-    totals = jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT).collect()
+    totals = jobs.window_totals(folder.results(spark)).collect()
     assert [r.total_amount for r in totals] == [3, 3]

@@ -12,9 +12,10 @@ from tests import brute
 from streamtally.plans import payments as payment_plans
 from streamtally.plans import streams
 from streamtally.plans.tables import error_log, offset_commits
-from streamtally.sources.envelopes import stream_envelopes
+from streamtally.sources.envelopes import read_envelopes, stream_envelopes
+from streamtally.sources.positions import offset_bounds, tail_from
 from streamtally.streaming import jobs
-from streamtally.streaming.exactly_once import GuardedBatchCommit, current_positions
+from streamtally.streaming.results import StoreBatch
 from streamtally.operators import logs as log_ops
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -173,14 +174,14 @@ def _land_in_pieces(data_dir: str, pieces: int) -> str:
     return landing
 
 
-def _run_counts(spark, landing, root, data_dir, files_per_batch, checkpoint=None):
+def _run_counts(spark, landing, root, data_dir, files_per_batch):
     folder = jobs.JobFolder(root)
-    stream = stream_envelopes(spark, landing, max_files_per_trigger=files_per_batch)
-    q = jobs.running_log_counts(
-        stream, folder, seed_counts=error_log(spark, data_dir), seed_positions=offset_commits(spark, data_dir)
-    )
-    q.awaitTermination()
-    return {r.log_time: r.log_count for r in jobs.minute_counts(folder.store(spark)).collect()}
+    results = folder.results(spark)
+    jobs.seed_minute_counts(results, error_log(spark, data_dir), offset_commits(spark, data_dir))
+    starts = jobs.log_starts(results, lambda: offset_bounds(read_envelopes(spark, landing)), folder)
+    stream = tail_from(stream_envelopes(spark, landing, max_files_per_trigger=files_per_batch), starts)
+    jobs.running_log_counts(stream, folder).awaitTermination()
+    return {r.log_time: r.log_count for r in jobs.minute_counts(results).collect()}
 
 
 def test_any_batching_gives_the_same_counts(spark, sf001):
@@ -196,17 +197,26 @@ def test_failures_and_restarts_change_no_count(spark, sf001):
     want = _expected_running_counts(sf001)
     root = tempfile.mkdtemp(prefix="job-") + "/run"
     folder = jobs.JobFolder(root)
-    store = folder.store(spark)
-    jobs.seed_minute_counts(store, error_log(spark, sf001), offset_commits(spark, sf001))
-    commit = GuardedBatchCommit(store, lambda fresh: {"counts": log_ops.counts_per_minute(fresh)}, brute.LOG_TOPIC)
+    results = folder.results(spark)
+    jobs.seed_minute_counts(results, error_log(spark, sf001), offset_commits(spark, sf001))
+    seeded = {(r.topic, r.partition): r.offset for r in results.positions().collect()}
     first = spark.read.parquet(os.path.join(landing, "part-000.parquet"))
-    # 1. failure after staging, before the commit: the staged files stay invisible
-    assert commit.stage(first, 0) is not None
-    # 2. failure after the commit, before the stream records the batch: the rerun adds nothing
-    commit(first, 0)
-    positions_after_first = {(r.topic, r.partition): r.offset for r in current_positions(store).collect()}
-    commit(first, 0)
-    assert {(r.topic, r.partition): r.offset for r in current_positions(store).collect()} == positions_after_first
+    first = first.where("false" if not seeded else " or ".join(
+        f"partition = {p} and offset >= {seeded.get((brute.LOG_TOPIC, p), 0)}" for p in range(64)
+    ))
+    count = lambda fresh: {"counts": log_ops.counts_per_minute(fresh)}
+    # 1. failure while writing: without its mark of success, what was written does not count
+    StoreBatch(results, count)(first, 0)
+    after_first = {(r.topic, r.partition): r.offset for r in results.positions().collect()}
+    os.remove(f"{results.root}/run=batch/batch_id=0/_SUCCESS")
+    assert {(r.topic, r.partition): r.offset for r in results.positions().collect()} == seeded
+    assert {r.log_time: r.log_count for r in jobs.minute_counts(results).collect()} == {
+        r["log_time"]: r["log_count"] for r in brute.rows(sf001, "error_log")
+    }
+    # 2. failure after the write, before the stream records the batch: the rerun adds nothing
+    StoreBatch(results, count)(first, 0)
+    StoreBatch(results, count)(first, 0)
+    assert {(r.topic, r.partition): r.offset for r in results.positions().collect()} == after_first
     # 3. the stream then starts from batch 0 again, over every file
     assert _run_counts(spark, landing, root, sf001, 1) == want
     # 4. a restart with a new checkpoint and other batch boundaries rereads nothing
@@ -218,7 +228,7 @@ def test_failures_and_restarts_change_no_count(spark, sf001):
     last = defaultdict(int)
     for r in brute.rows(sf001, "log_messages"):
         last[r["partition"]] = max(last[r["partition"]], r["offset"] + 1)
-    pos = {(r.topic, r.partition): r.offset for r in current_positions(store, brute.LOG_TOPIC).collect()}
+    pos = {(r.topic, r.partition): r.offset for r in results.positions().collect() if r.topic == brute.LOG_TOPIC}
     assert pos == {(brute.LOG_TOPIC, p): o for p, o in last.items()}
 
 
@@ -238,7 +248,7 @@ def test_sliding_job_in_batches_equals_one_run(spark, sf001):
         pq.write_table(pa.Table.from_pylist(f, schema=table.schema), os.path.join(landing, f"part-{i:03d}.parquet"))
     folder = jobs.JobFolder(tempfile.mkdtemp(prefix="job-") + "/sliding")
     jobs.sliding_merchant_totals(stream_envelopes(spark, landing, max_files_per_trigger=1), folder).awaitTermination()
-    got = {(r.merchant_id, r.window_start): r.total_amount for r in jobs.latest_totals(folder.store(spark), jobs.WINDOW_TOTALS_INT).collect()}
+    got = {(r.merchant_id, r.window_start): r.total_amount for r in jobs.window_totals(folder.results(spark)).collect()}
     want = defaultdict(lambda: None)
     for r in brute.unique_by_id(rows):
         m, a, _ = brute.payment_typed(r["value"])
