@@ -6,7 +6,9 @@ type of a field decides the result (a string "40" is not an amount, an object is
 merchant id), the field is read as a ``variant``, which keeps that type.
 
 A payload must be exactly one JSON value. Spark's parser stops after the first one, so the
-payload is parsed as a part of a larger array, which text before or after it would break.
+payload is parsed inside a larger array that ends with a marked element. Text around the value
+breaks the array or keeps its end from being read. A payload that might hold such an element itself
+is marked with its own digest, which it cannot hold.
 """
 
 from __future__ import annotations
@@ -15,26 +17,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Both fields with their JSON types.
-PAYMENT_FIELDS = "struct<merchant_id: variant, amount: variant>"
+PAYMENT_FIELDS = "merchant_id: variant, amount: variant"
 # 32-bit integer amount and 64-bit payload time: only integer tokens in range qualify.
-TYPED_FIELDS = "struct<merchant_id: variant, amount: int, timestamp: bigint>"
+TYPED_FIELDS = "merchant_id: variant, amount: int, timestamp: bigint"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Field of the element that ends the array around a payload.
+END = "payload_end"
 
 
 def _is_array(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
 
 
-def _values(text: Column, element: str) -> Column:
+def _values(text: Column, fields: str | None = None) -> Column:
     """Elements of a top-level array, or any other value as an array of one; null if not one JSON value.
 
-    Also null when an element cannot be read as ``element`` at all, such as a number as a struct.
+    An element is a struct of ``fields`` and ``END``, or a variant without ``fields``. Also null when an
+    element cannot be read so at all, such as a number as a struct.
     """
+    may_hold_end = text.contains(END) | text.contains("\\u")
+    mark = F.when(may_hold_end, F.sha2(text.cast("binary"), 256)).otherwise(F.lit("1"))
     array = F.when(_is_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.from_json(F.concat(F.lit("["), array, F.lit(",[]]")), f"array<array<{element}>>", STRICT)
+    within = F.concat(F.lit("["), array, F.lit(f',[{{"{END}":"'), mark, F.lit('"}]]'))
+    element = f"struct<{fields}, {END}: string>" if fields else "variant"
+    parsed = F.from_json(within, f"array<array<{element}>>", STRICT)
+
+    def is_whole(p: Column) -> Column:
+        last = F.get(F.get(p, F.lit(1)), F.lit(0))
+        end = last[END] if fields else F.try_variant_get(last, f"$.{END}", "string")
+        return (F.size(p) == 2) & (end == mark) & (_is_array(text) | (F.size(F.get(p, F.lit(0))) == 1))
+
     # The parser's result is named once, in an array of one, so that no plan parses a payload again.
-    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (_is_array(text) | (F.size(F.get(p, F.lit(0))) == 1)))
-    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), F.lit(0)), F.lit(0))
 
 
 def parse_object(text: Column, fields: str = PAYMENT_FIELDS) -> Column:
@@ -45,26 +59,40 @@ def parse_object(text: Column, fields: str = PAYMENT_FIELDS) -> Column:
     return F.when(~_is_array(text), F.get(_values(text, fields), F.lit(0)))
 
 
+def payment(merchant_id: Column, amount: Column) -> Column:
+    """One payment as :func:`parse_elements` gives it."""
+    return F.struct(merchant_id.alias("merchant_id"), amount.alias("amount"), F.lit(None).cast("string").alias(END))
+
+
 def parse_elements(text: Column) -> Column:
     """The payments of a payload as an array, with null for what is no object; null if invalid.
 
     A top-level object reads as an array of one.
     """
 
-    def payment(v: Column) -> Column:
-        merchant, amount = (F.try_variant_get(v, f"$.{name}", "variant") for name in ("merchant_id", "amount"))
-        return F.when(json_type(v).startswith("OBJECT"), F.struct(merchant.alias("merchant_id"), amount.alias("amount")))
+    def of_variant(v: Column) -> Column:
+        fields = (F.try_variant_get(v, f"$.{name}", "variant") for name in ("merchant_id", "amount"))
+        return F.when(json_type(v).startswith("OBJECT"), payment(*fields))
+
+    return F.coalesce(_values(text, PAYMENT_FIELDS), F.transform(_values(text), of_variant))
 
-    return F.coalesce(_values(text, PAYMENT_FIELDS), F.transform(_values(text, "variant"), payment))
 
+def parse_objects(text: Column) -> Column:
+    """The objects of a payload as maps from field name to variant, with null for what is no object.
 
-def exact_amount(text: Column, element: Column | int = 0, precision: int = 20, scale: int = 2) -> Column:
-    """Amount of one payment as a decimal taken from the digits of the payload.
+    A field that an object has twice is in its map twice. Null if the payload is invalid.
+    """
+    return F.transform(
+        _values(text), lambda v: F.when(json_type(v).startswith("OBJECT"), F.from_json(F.to_json(v), "map<string, variant>"))
+    )
+
+
+def exact_amounts(text: Column, precision: int = 20, scale: int = 2) -> Column:
+    """Amounts of all payments of a payload as decimals taken from its digits, if one has an exponent or is long.
 
-    A variant holds numbers with an exponent as doubles, so these are read anew from the text.
+    A variant holds such numbers as doubles, so they are read anew from the text, all at once.
     """
-    at = F.lit(element) if isinstance(element, int) else element
-    return F.get(_values(text, f"struct<amount: decimal({precision},{scale})>"), at)["amount"]
+    return F.when(text.rlike(r":\s*-?(?:[0-9.]+[eE]|[0-9.]{39})"), F.transform(_values(text, f"amount: decimal({precision},{scale})"), lambda e: e["amount"]))
 
 
 def json_type(v: Column) -> Column:
@@ -73,35 +101,46 @@ def json_type(v: Column) -> Column:
 
 
 def is_json_number(v: Column) -> Column:
+    """True for a number that a double can hold, even if not exactly."""
     t = json_type(v)
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL(")
+    finite = F.abs(F.try_variant_get(v, "$", "double")) < float("inf")
+    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.startswith("DECIMAL(") | (t.isin("DOUBLE", "FLOAT") & finite)
 
 
-def merchant_text(v: Column) -> Column:
-    """A string merchant id unchanged, a numeric one as its digits, anything else null."""
+def merchant_text(v: Column, text: Column) -> Column:
+    """A string merchant id unchanged, a numeric one as its digits, anything else null.
+
+    A whole number too long for a variant is a double there; its digits are taken from the payload ``text``.
+    """
     t = json_type(v)
-    keep = (t == F.lit("STRING")) | is_json_number(v)
-    return F.when(keep, F.try_variant_get(v, "$", "string"))
+    value = F.try_variant_get(v, "$", "double")
+    digits = F.regexp_extract_all(text, F.lit(r'"merchant_id"\s*:\s*(-?[0-9]{30,})\s*[,}]'), F.lit(1))
+    same = F.get(F.filter(digits, lambda d: d.cast("double") == value), F.lit(0))
+    return (
+        F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(t == "DOUBLE", F.coalesce(same, F.when(F.abs(value) < float("inf"), F.try_variant_get(v, "$", "string"))))
+        .when(is_json_number(v), F.try_variant_get(v, "$", "string"))
+    )
 
 
 def amount_double(v: Column) -> Column:
-    """A JSON number in any notation as a double; strings, objects and null give null."""
+    """A JSON number in any notation as a double; strings, objects, null and what no double can hold give null."""
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def amount_decimal(v: Column, text: Column, element: Column, precision: int = 20, scale: int = 2) -> Column:
+def amount_decimal(v: Column, exact: Column, precision: int = 20, scale: int = 2) -> Column:
     """A JSON number as an exact decimal; null when it does not fit.
 
-    ``text`` and ``element`` say where ``v`` comes from. No value passes through a double.
+    ``exact`` is its entry in the payload's :func:`exact_amounts`. No value passes through a double.
     """
     held = F.try_variant_get(v, "$", f"decimal({precision},{scale})")
-    exact = F.when(json_type(v) == "DOUBLE", F.coalesce(exact_amount(text, element, precision, scale), held))
-    return F.when(is_json_number(v), F.coalesce(exact, held))
+    return F.when(is_json_number(v), F.coalesce(F.when(json_type(v) == "DOUBLE", exact), held))
 
 
 def amount_text(v: Column, text: Column) -> Column:
     """The amount of a top-level object as text; a number reads back as the same number."""
-    exact = exact_amount(text, 0, 38, 18)
+    exact = F.get(exact_amounts(text, 38, 18), F.lit(0))
     same = (exact.cast("double") == F.try_variant_get(v, "$", "double")) & (exact != 0)
     digits = F.when(same, F.regexp_replace(exact.cast("string"), r"\.?0+$", ""))
-    return F.coalesce(F.when(json_type(v) == "DOUBLE", digits), F.try_variant_get(v, "$", "string"))
+    any_text = F.when((json_type(v) != "DOUBLE") | is_json_number(v), F.try_variant_get(v, "$", "string"))
+    return F.coalesce(F.when(json_type(v) == "DOUBLE", digits), any_text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.sources.positions import offset_bounds
@@ -35,3 +35,29 @@ def consumer_lag(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
             ).alias("messages_behind"),
         )
     )
+
+
+def skipped_offsets(envelopes: DataFrame, stretch: int = 1 << 16) -> DataFrame:
+    """The runs of offset numbers that are missing inside each topic partition.
+
+    (topic, partition, from_offset, until_offset, missing_count, time_before, time_after), the times being
+    those of the messages around the run. Neighbours are compared within stretches of ``stretch`` offsets,
+    and then only the first and last message of each stretch with those of the next, so that no task
+    has to sort a whole partition.
+    """
+    partition = ["topic", "partition"]
+    at = F.struct("offset", "timestamp")
+    rows = envelopes.select(*partition, at.alias("at"), F.floor(F.col("offset") / stretch).alias("stretch"))
+    within = Window.partitionBy(*partition, "stretch").orderBy("at.offset")
+    inside = rows.select(*partition, "at", F.lead("at").over(within).alias("next"))
+    ends = rows.groupBy(*partition, "stretch").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    between = ends.select(*partition, "at", F.lead("first").over(Window.partitionBy(*partition).orderBy("stretch")).alias("next"))
+    missing = F.col("next.offset") - F.col("at.offset") - 1
+    return inside.unionByName(between).where(missing > 0).select(
+        *partition,
+        (F.col("at.offset") + 1).alias("from_offset"),
+        F.col("next.offset").alias("until_offset"),
+        missing.alias("missing_count"),
+        F.col("at.timestamp").alias("time_before"),
+        F.col("next.timestamp").alias("time_after"),
+    )

@@ -16,9 +16,12 @@ from streamtally.functions.payment_json import (
     amount_decimal,
     amount_double,
     amount_text,
+    exact_amounts,
+    json_type,
     merchant_text,
     parse_elements,
     parse_object,
+    payment,
 )
 from streamtally.functions.text import is_blank, utf8_text
 
@@ -45,9 +48,11 @@ def payments_text(envelopes: DataFrame) -> DataFrame:
     """
     texted = envelopes.select(*MESSAGE_ID, utf8_text("value").alias("_text"))
     parsed = texted.withColumn("_p", parse_object(F.col("_text")))
+    merchant = F.col("_p.merchant_id")
+    other = F.when(json_type(merchant) != "DOUBLE", F.try_variant_get(merchant, "$", "string"))
     return parsed.select(
         *MESSAGE_ID,
-        F.try_variant_get("_p.merchant_id", "$", "string").alias("merchant_id"),
+        F.coalesce(merchant_text(merchant, F.col("_text")), other).alias("merchant_id"),
         amount_text(F.col("_p.amount"), F.col("_text")).alias("amount"),
     )
 
@@ -62,7 +67,7 @@ def payments_typed(envelopes: DataFrame) -> DataFrame:
     parsed = texted.withColumn("_p", parse_object(F.col("_text"), TYPED_FIELDS))
     return parsed.select(
         *MESSAGE_ID,
-        merchant_text(F.col("_p.merchant_id")).alias("merchant_id"),
+        merchant_text(F.col("_p.merchant_id"), F.col("_text")).alias("merchant_id"),
         F.col("_p.amount").alias("amount"),
         F.col("_p.timestamp").alias("payload_ts"),
         "record_time",
@@ -71,7 +76,7 @@ def payments_typed(envelopes: DataFrame) -> DataFrame:
 
 def _null_element() -> Column:
     nothing = F.lit(None).cast("variant")
-    return F.array(F.struct(nothing.alias("merchant_id"), nothing.alias("amount")))
+    return F.array(payment(nothing, nothing))
 
 
 def _elements(text: Column) -> Column:
@@ -79,22 +84,22 @@ def _elements(text: Column) -> Column:
     return F.when(~is_blank(text), F.coalesce(parse_elements(text), _null_element()))
 
 
-def payment_elements(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tuple(MESSAGE_ID)) -> DataFrame:
+def payment_elements(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tuple(MESSAGE_ID), exact: bool = False) -> DataFrame:
     """One row per payment element: message id, ``keep`` columns, element number, raw fields.
 
     The fields stay variants (``merchant_v``, ``amount_v``) so each reading can apply its
-    own typing, beside the payload's ``text``. Blank payloads give no row; unreadable ones one
-    row of nulls.
+    own typing, beside the payload's ``text``; with ``exact`` also ``exact_amount``. Blank payloads give
+    no row; unreadable ones one row of nulls.
     """
     texted = envelopes.select(*ids, *keep, utf8_text("value").alias("text"))
-    return texted.select(*ids, *keep, "text", F.posexplode(_elements(F.col("text"))).alias("element", "_e")).select(
-        *ids,
-        *keep,
-        "text",
-        "element",
-        F.col("_e.merchant_id").alias("merchant_v"),
-        F.col("_e.amount").alias("amount_v"),
-    )
+    payload = F.col("text")
+    columns = [F.col("_e.merchant_id").alias("merchant_v"), F.col("_e.amount").alias("amount_v")]
+    elements = _elements(payload)
+    if exact:
+        amounts = F.coalesce(exact_amounts(payload), F.array().cast("array<decimal(20,2)>"))
+        elements = F.arrays_zip(elements.alias("e"), amounts.alias("exact"))
+        columns = [F.col("_e.e.merchant_id").alias("merchant_v"), F.col("_e.e.amount").alias("amount_v"), F.col("_e.exact").alias("exact_amount")]
+    return texted.select(*ids, *keep, "text", F.posexplode(elements).alias("element", "_e")).select(*ids, *keep, "text", "element", *columns)
 
 
 def payments_table(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tuple(MESSAGE_ID)) -> DataFrame:
@@ -103,19 +108,19 @@ def payments_table(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tupl
         *ids,
         *keep,
         "element",
-        merchant_text(F.col("merchant_v")).alias("merchant_id"),
+        merchant_text(F.col("merchant_v"), F.col("text")).alias("merchant_id"),
         amount_double(F.col("amount_v")).alias("amount"),
     )
 
 
 def payments_decimal(envelopes: DataFrame, *keep: str, ids: tuple[str, ...] = tuple(MESSAGE_ID)) -> DataFrame:
     """As payments_table with amount as exact decimal(20,2) for exact money sums."""
-    return payment_elements(envelopes, *keep, ids=ids).select(
+    return payment_elements(envelopes, *keep, ids=ids, exact=True).select(
         *ids,
         *keep,
         "element",
-        merchant_text(F.col("merchant_v")).alias("merchant_id"),
-        amount_decimal(F.col("amount_v"), F.col("text"), F.col("element")).alias("amount"),
+        merchant_text(F.col("merchant_v"), F.col("text")).alias("merchant_id"),
+        amount_decimal(F.col("amount_v"), F.col("exact_amount")).alias("amount"),
     )
 
 
@@ -140,21 +145,30 @@ def rejected_payment_reasons(envelopes: DataFrame) -> DataFrame:
         F.when(is_blank(F.col("_text")), "blank")
         .when(payments.isNull(), "invalid_json")
         .when(~F.exists(payments, lambda e: e.isNotNull()), "no_object")
-        .when(~F.exists(payments, lambda e: merchant_text(e["merchant_id"]).isNotNull()), "missing_merchant")
+        .when(~F.exists(payments, lambda e: merchant_text(e["merchant_id"], F.col("_text")).isNotNull()), "missing_merchant")
         .otherwise("amount_not_number")
     )
     return _rejected(envelopes).select(*MESSAGE_ID, reason.alias("reason"))
 
 
-def _rejected(envelopes: DataFrame, *keep: str) -> DataFrame:
-    """Messages without a usable payment, with their text and parsed payments."""
+def _judged(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Messages with their text, parsed payments, and whether none of these is usable."""
     usable = F.exists(
         "_payments",
-        lambda e: merchant_text(e["merchant_id"]).isNotNull() & amount_double(e["amount"]).isNotNull(),
+        lambda e: merchant_text(e["merchant_id"], F.col("_text")).isNotNull() & amount_double(e["amount"]).isNotNull(),
     )
     texted = envelopes.select(*MESSAGE_ID, *keep, utf8_text("value").alias("_text"))
     parsed = texted.withColumn("_payments", parse_elements(F.col("_text")))
-    return parsed.where(~F.coalesce(usable, F.lit(False)))
+    return parsed.withColumn("rejected", ~F.coalesce(usable, F.lit(False)))
+
+
+def _rejected(envelopes: DataFrame, *keep: str) -> DataFrame:
+    return _judged(envelopes, *keep).where("rejected")
+
+
+def judged_messages(envelopes: DataFrame) -> DataFrame:
+    """(timestamp, rejected) of every message, rejected being true for :func:`rejected_payment_messages`."""
+    return _judged(envelopes, "timestamp").select("timestamp", "rejected")
 
 
 def merchant_totals(payments: DataFrame, amount: str = "amount") -> DataFrame:

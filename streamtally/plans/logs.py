@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import logs
+from streamtally.operators import health, logs
 from streamtally.plans import tables
 
 
@@ -47,3 +47,8 @@ def trailing_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.trailing_counts(tables.log_messages(spark, data_dir), level=logs.ERROR)
+
+
+def payment_health_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and rejected payment messages beside log lines and errors of the same minute."""
+    return health.payment_health(tables.payment_messages(spark, data_dir), tables.log_messages(spark, data_dir))

@@ -54,6 +54,12 @@ def log_start_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skipped_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset numbers missing inside the partitions of all topics, payments and logs."""
+    landed = tables.log_messages(spark, data_dir).unionByName(tables.payment_messages(spark, data_dir))
+    return offsets.skipped_offsets(landed)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.
 STORED_POSITIONS_SQL = """
 SELECT topic, "partition", max("offset") AS "offset"
@@ -112,3 +118,13 @@ SELECT coalesce(held."partition", pos."partition") AS "partition", first_offset,
          OR (pos."offset" >= first_offset AND pos."offset" <= end_offset) AS available
 FROM held FULL JOIN pos ON held."partition" = pos."partition"
 """
+
+SKIPPED_OFFSETS_SQL = """
+WITH ids AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_messages
+             UNION SELECT topic, "partition", "offset", "timestamp" FROM payment_messages),
+pairs AS (SELECT *, lead("offset") OVER w AS next_offset, lead("timestamp") OVER w AS time_after
+          FROM ids WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset" + 1 AS from_offset, next_offset AS until_offset,
+       next_offset - "offset" - 1 AS missing_count, "timestamp" AS time_before, time_after
+FROM pairs WHERE next_offset > "offset" + 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import deliveries, payments, windows
+from streamtally.operators import deliveries, payments, settlement, windows
 from streamtally.plans import tables
 from streamtally.sources.envelopes import PAYMENT_TOPICS
 
@@ -65,6 +65,11 @@ def merchant_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.windowed_sums(typed, "record_time", **SLIDING)
 
 
+def merchant_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose 10-minute total is more than 3 times their mean over the last 24 hours."""
+    return settlement.spike_alerts(merchant_sliding_totals(spark, data_dir))
+
+
 def merchant_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double totals per merchant in 60-second windows every 4 seconds on message time."""
     rows = payments.payments_table(tables.payment_messages(spark, data_dir), "timestamp")

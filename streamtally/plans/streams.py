@@ -22,6 +22,20 @@ from streamtally.workarea import new_run_dir
 # Default start instant of jobs that tail a topic: 2025-03-06 00:00:00 UTC.
 TAIL_START = dt.datetime(2025, 3, 6, tzinfo=dt.timezone.utc)
 
+# First minute that a repair of the per-minute counts recounts: 2025-03-03 00:00:00.
+REPAIR_START = dt.datetime(2025, 3, 3)
+
+# An amount is readable if its text is a number in JSON notation.
+ARCHIVE_REPORT_SQL = r"""
+SELECT merchant_id, count(*) AS message_count, count(*) - count(number) AS unreadable_count, sum(number) AS total_amount
+FROM (
+  SELECT merchant_id,
+         CASE WHEN amount RLIKE r'\A-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z' THEN CAST(amount AS DOUBLE) END AS number
+  FROM {archive}
+)
+GROUP BY merchant_id
+"""
+
 
 def _folder(spark: SparkSession, name: str) -> jobs.JobFolder:
     return jobs.JobFolder(new_run_dir(spark, name))
@@ -97,6 +111,37 @@ def payment_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.archived(folder.results(spark), "payments", jobs.PAYMENTS_TABLE)
 
 
+def merchant_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily settlement statements of all merchants, with running balances."""
+    folder = _folder(spark, "merchant-settlement")
+    _run(jobs.merchant_settlement(_payments_stream(spark, data_dir, PAYMENT_TOPICS), folder))
+    return jobs.settlement_statements(folder.results(spark))
+
+
+def payment_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that were unusable in the payments table and have been put right in it."""
+    folder = _folder(spark, "payment-recovery")
+    _run(jobs.payment_load(_payments_stream(spark, data_dir, PAYMENT_TOPICS), folder))
+    results = folder.results(spark)
+    jobs.recover_payments(results)
+    return jobs.archived(results, "recovered", jobs.PAYMENTS_TABLE)
+
+
+def error_log_repair_job(spark: SparkSession, data_dir: str, first_minute: dt.datetime = REPAIR_START) -> DataFrame:
+    """Counts per minute before and after the stored table was repaired from ``first_minute`` on."""
+    results = _folder(spark, "error-log-repair").results(spark)
+    jobs.seed_minute_counts(results, tables.error_log(spark, data_dir), tables.offset_commits(spark, data_dir))
+    return jobs.repair_minute_counts(results, tables.log_messages(spark, data_dir), first_minute)
+
+
+def archive_merchant_report(spark: SparkSession, data_dir: str, start: dt.datetime = TAIL_START) -> DataFrame:
+    """Messages, unreadable amounts and total per merchant, by SQL over the archive's table in a new session."""
+    folder = _folder(spark, "merchant-report")
+    table = folder.root.rsplit("/", 1)[1].replace("-", "_")
+    _run(jobs.payments_archive(_tail(spark, data_dir, start, folder), folder, table=table))
+    return spark.newSession().sql(ARCHIVE_REPORT_SQL.format(archive=table))
+
+
 # -- other streams ------------------------------------------------------------------------------
 def live_trailing_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "live-trailing-totals")

@@ -10,6 +10,7 @@ Triggers: ``{"availableNow": True}`` for backfills and replays, ``{"processingTi
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators import logs, payments, windows
+from streamtally.operators import logs, payments, recovery, settlement, windows
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA
 from streamtally.sources.envelopes import LOG_TOPIC
 from streamtally.sources.positions import resume_positions, start_positions_at, stored_positions, tail_from
-from streamtally.streaming.results import READ, BatchResults, StoreBatch, latest_of, sum_of
+from streamtally.streaming.results import MESSAGE_ID, READ, BatchResults, StoreBatch, latest_of, sum_of
 from streamtally.workarea import file_system
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -71,6 +72,19 @@ REJECTED_ROWS = T.StructType([*PAYMENTS_TEXT.fields[:3], T.StructField("value",
 MERCHANT_TOTALS = T.StructType(
     [T.StructField("merchant_id", T.StringType()), T.StructField("total_amount", T.DoubleType())]
 )
+DAILY_AMOUNTS = T.StructType(
+    [
+        T.StructField("merchant_id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("payment_count", T.LongType()),
+        T.StructField("paid", T.DecimalType(38, 2)),
+        T.StructField("refund_count", T.LongType()),
+        T.StructField("refunded", T.DecimalType(38, 2)),
+    ]
+)
+SENDINGS = T.StructType([DAILY_AMOUNTS["day"], T.StructField("sending", T.StringType())])
+QUARANTINE = T.StructType([*PAYMENTS_TEXT.fields[:3], T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+REPAIRS = T.StructType([MINUTE_COUNTS_SCHEMA["log_time"], T.StructField("stored_count", T.LongType()), MINUTE_COUNTS_SCHEMA["log_count"]])
 
 
 @dataclass(frozen=True)
@@ -282,10 +296,72 @@ def stream_offset_ranges(messages: DataFrame, out: str, trigger: dict = AVAILABL
     )
 
 
+# -- repairing the stored counts ----------------------------------------------------------------
+def repair_minute_counts(results: BatchResults, messages: DataFrame, first_minute: dt.datetime) -> DataFrame:
+    """Correct the stored counts from ``first_minute`` on by recounting what was read of the topic.
+
+    ``messages`` are all messages that the topic holds; those below their partition's stored position
+    count. What each minute lacks, or has too much, is added in one write, so all minutes change together
+    and positions stay; a second run finds nothing to add. Returns (log_time, stored_count, log_count), the
+    counts before and after, null where a minute has none.
+    """
+    stored = minute_counts(results).withColumnRenamed("log_count", "stored_count")
+    topic = F.col("topic") == LOG_TOPIC
+    read = messages.where(topic).join(results.positions().withColumnRenamed("offset", "next_offset"), ["topic", "partition"])
+    recount = logs.counts_per_minute(read.where("offset < next_offset").dropDuplicates(MESSAGE_ID)).where(F.col("log_time") >= first_minute)
+    repaired = (
+        stored.join(recount, "log_time", "full")
+        .withColumn("log_count", F.when(F.col("log_time") < first_minute, F.col("stored_count")).otherwise(F.col("log_count")))
+        .select("log_time", "stored_count", "log_count")
+    )
+    repair = f"repair-{uuid.uuid4().hex}"
+    results.write({"repairs": repaired}, f"{repair}-found", 0)
+    found = results.read("repairs", REPAIRS).where(F.col("run") == f"{repair}-found").select(*REPAIRS.fieldNames())
+    missing = F.coalesce("log_count", F.lit(0)) - F.coalesce("stored_count", F.lit(0))
+    results.write({"counts": found.select("log_time", missing.alias("log_count")).where("log_count != 0")}, repair, 0)
+    return found
+
+
+# -- settlement -----------------------------------------------------------------------------------
+def merchant_settlement(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Daily amounts per merchant; a message that a producer sends again, at any later offset, counts once.
+
+    A resend has the timestamp of the first sending, so only the sendings of a batch's own days are looked up.
+    """
+    results = folder.results(messages.sparkSession)
+
+    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
+        days = [r.day for r in fresh.select(settlement.utc_day().alias("day")).distinct().collect()]
+        known = results.read("sendings", SENDINGS, sink.own).where(F.col("day").isin(days)).select("day", "sending")
+        new = settlement.sendings(fresh).join(known, ["day", "sending"], "left_anti")
+        return {"amounts": settlement.daily_amounts(new), "sendings": new.select("day", "sending")}
+
+    sink = StoreBatch(results, compute)
+    return _start(messages, sink, folder, trigger)
+
+
+def settlement_statements(results: BatchResults) -> DataFrame:
+    """(merchant_id, day, payment_count, paid, refund_count, refunded, balance)."""
+    return settlement.statements(results.read("amounts", DAILY_AMOUNTS))
+
+
 # -- archives ------------------------------------------------------------------------------------
-def payments_archive(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Decoded payments (text fields) archived once per message id."""
-    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"rows": payments.payments_text(fresh)})
+def payments_archive(
+    messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW, table: str | None = None
+) -> StreamingQuery:
+    """Decoded payments (text fields) archived once per message id.
+
+    With ``table`` the archive is a table of that name in the catalog, which every session can query; it
+    has each batch as soon as that is stored.
+    """
+    results = folder.results(messages.sparkSession)
+    store = StoreBatch(results, lambda fresh: {"rows": payments.payments_text(fresh)})
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        if table:
+            results.publish("rows", PAYMENTS_TEXT, table, store.own)
+
     return _start(messages, sink, folder, trigger)
 
 
@@ -311,6 +387,34 @@ def register_archive(results: BatchResults, name: str, schema: T.StructType, vie
 
 
 def payment_load(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Decoded payments stored once per (topic, partition, offset, element)."""
-    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"payments": payments.payments_table(fresh)})
-    return _start(messages, sink, folder, trigger)
+    """Decoded payments stored once per (topic, partition, offset, element).
+
+    Messages with a payment that lacks its merchant or amount are kept in quarantine as well.
+    """
+
+    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
+        return {"payments": payments.payments_table(fresh), "quarantine": recovery.unusable_messages(fresh)}
+
+    return _start(messages, StoreBatch(folder.results(messages.sparkSession), compute), folder, trigger)
+
+
+def recover_payments(results: BatchResults) -> None:
+    """Read the quarantined messages of a payment load again and store what can be used now.
+
+    Each run stores all that is recovered in place of what the run before had, so a second run changes nothing.
+    """
+    quarantined = results.read("quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
+    results.write({"recovered": recovery.recovered_payments(quarantined)}, "recovery", 0)
+
+
+def loaded_payments(results: BatchResults) -> DataFrame:
+    """The payments table, with recovered payments in place of their unusable rows."""
+    recovered = archived(results, "recovered", PAYMENTS_TABLE)
+    key = [*MESSAGE_ID, "element"]
+    return archived(results, "payments", PAYMENTS_TABLE).join(recovered.select(*key), key, "left_anti").unionByName(recovered)
+
+
+def quarantined_messages(results: BatchResults) -> DataFrame:
+    """Messages with a payment that is still unusable."""
+    left = loaded_payments(results).where("merchant_id is null or amount is null").select(*MESSAGE_ID)
+    return archived(results, "quarantine", QUARANTINE).join(left, MESSAGE_ID, "left_semi")

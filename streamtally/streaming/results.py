@@ -64,14 +64,35 @@ class BatchResults:
         fs, path = file_system(self.spark, f"{self.root}/run={run}/batch_id={batch_id}/_SUCCESS")
         return fs.exists(path)
 
-    def _unfinished(self) -> list[tuple[str, int]]:
+    def _batches(self) -> list[tuple[str, int]]:
         fs, pattern = file_system(self.spark, f"{self.root}/run=*/batch_id=*")
+        names = (found.getPath().toString().rsplit("/run=", 1)[1].split("/batch_id=") for found in fs.globStatus(pattern))
+        return [(run, int(number)) for run, number in names]
+
+    def _unfinished(self) -> list[tuple[str, int]]:
         newest: dict[str, int] = {}
-        for found in fs.globStatus(pattern):
-            run, number = found.getPath().toString().rsplit("/run=", 1)[1].split("/batch_id=")
-            newest[run] = max(int(number), newest.get(run, 0))
+        for run, number in self._batches():
+            newest[run] = max(number, newest.get(run, 0))
         return [(run, number) for run, number in newest.items() if not self.is_finished(run, number)]
 
+    def publish(self, table: str, schema: T.StructType, name: str, *batches: tuple[str, int]) -> None:
+        """Make a table known to the catalog as ``name``, so that SQL of any session finds it.
+
+        Each finished batch is a partition of it. The first call takes in all that is stored, later ones
+        the given ``batches``; readers see a batch as soon as it is added.
+        """
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}, run STRING, batch_id BIGINT) USING parquet "
+                f"PARTITIONED BY (run, batch_id) LOCATION '{self.root}'"
+            )
+            unfinished = self._unfinished()
+            batches = tuple(b for b in self._batches() if b not in unfinished)
+        for run, number in batches:
+            place = f"{self.root}/run={run}/batch_id={number}/table={table}"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (run='{run}', batch_id={number}) LOCATION '{place}'")
+
     def positions(self, without: tuple[str, int] | None = None) -> DataFrame:
         """(topic, partition, offset): the next offset to read of every partition that was read."""
         read = self.read(READ, POSITION, without)
@@ -126,14 +147,15 @@ class StoreBatch:
         self.results = results
         self.compute = compute
         self.repeats = repeats
+        self.own: tuple[str, int] | None = None  # the batch that is being stored
         self._next: dict[tuple[str, int], int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        own = self.own = (run, batch_id)
         if self.repeats:
             self.results.write(self.compute(batch), run, batch_id)
             return
-        own = (run, batch_id)
         if self._next is None:
             self._next = {(r.topic, r.partition): r.offset for r in self.results.positions(own).collect()}
         ranges = offset_ranges(batch).collect()  # one row a partition

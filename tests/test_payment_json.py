@@ -37,6 +37,17 @@ CASES = [
         None,
     ),
     ('{"merchant_id":"a","amount":1e-30}', ("a", "1.0E-30"), [("a", 1e-30)], [Decimal("0.00")], None),
+    ('{"merchant_id":"m","amount":1}],[]] garbage', (None, None), [(None, None)], [None], "invalid_json"),
+    ('[{"merchant_id":"m","amount":1}],[{"payload_end":"x"}]] garbage', (None, None), [(None, None)], [None], "invalid_json"),
+    (
+        '{"merchant_id":1234567890123456789012345678901234567890123,"amount":1}',
+        ("1234567890123456789012345678901234567890123", "1"),
+        [("1234567890123456789012345678901234567890123", 1.0)],
+        [Decimal("1.00")],
+        None,
+    ),
+    ('{"merchant_id":"m","amount":1e400}', ("m", None), [("m", None)], [None], "amount_not_number"),
+    ('{"merchant_id":"m","amount":-1.5e2}', ("m", "-150"), [("m", -150.0)], [Decimal("-150.00")], None),
     ("40", (None, None), [(None, None)], [None], "no_object"),
     ("null", (None, None), [(None, None)], [None], "no_object"),
     ("[]", (None, None), [], [], "no_object"),

@@ -14,6 +14,7 @@ CASES = [
     ("log_start_offsets", offsets.log_start_offsets, offsets.LOG_START_OFFSETS_SQL),
     ("resume_log_topic_strict", offsets.resume_log_topic_strict, offsets.RESUME_LOG_TOPIC_STRICT_SQL),
     ("resume_log_topic_all_partitions", offsets.resume_log_topic_all_partitions, offsets.RESUME_LOG_TOPIC_ALL_PARTITIONS_SQL),
+    ("skipped_offsets", offsets.skipped_offsets, offsets.SKIPPED_OFFSETS_SQL),
     ("duplicate_deliveries", payments.duplicate_deliveries, payments.DUPLICATE_DELIVERIES_SQL),
     ("repeated_payment_payloads", payments.repeated_payment_payloads, payments.REPEATED_PAYMENT_PAYLOADS_SQL),
     ("replay_payment_topics", streams.replay_payment_topics, payments.REPLAY_PAYMENT_TOPICS_SQL),
