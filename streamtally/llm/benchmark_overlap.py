@@ -60,6 +60,14 @@ def grams(data: np.ndarray) -> np.ndarray:
         width *= 2
 
 
+def one_character(data: np.ndarray) -> np.ndarray:
+    """Whether each run of ``Q`` bytes repeats a single one."""
+    if len(data) < Q:
+        return np.empty(0, bool)
+    changes = np.append(0, np.cumsum(data[1:] != data[:-1]))
+    return changes[Q - 1 :] == changes[: len(data) - Q + 1]
+
+
 @cache
 def _word_characters() -> np.ndarray:
     """Whether each code point joins its neighbours to a word: letters, marks, digits and the underscore."""
@@ -91,10 +99,20 @@ class Items:
         self.lengths = np.array([len(t) for t in self.texts])
         self.edits = self.lengths * edit_percent // 100
         self.needed = np.maximum(self.lengths - Q + 1 - Q * self.edits, 1)
-        parts = [grams(t) for t in self.texts]
+        parts, places = [], []
+        for i, text in enumerate(self.texts):
+            # A blank to fill in, a run of one character, matches every such run at every shift. Its q-grams
+            # are left out, and as many fewer are needed, unless the item would need none then.
+            informative = np.flatnonzero(~one_character(text))
+            needed = self.needed[i] - max(0, len(text) - Q + 1 - len(informative))
+            if needed < 1:
+                informative, needed = np.arange(max(0, len(text) - Q + 1)), self.needed[i]
+            self.needed[i] = needed
+            parts.append(grams(text)[informative])
+            places.append(informative)
         keys = np.concatenate(parts)
         item = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        place = np.concatenate([np.arange(len(p)) for p in parts])
+        place = np.concatenate(places)
         order = np.argsort(keys, kind="stable")
         self.keys, self.item, self.place = keys[order], item[order], place[order]
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
@@ -136,15 +154,19 @@ class Items:
         inside = at + Q <= offsets[text + 1]
         at, text, index = at[inside], text[inside], index[inside]
         item = self.item[index]
-        diagonal = at - offsets[text] - self.place[index]
+        place = self.place[index]
+        diagonal = at - offsets[text] - place
         width = self.edits[item] + 1
         for shift in (0, 1):  # bands of twice the width, each starting in the middle of another
             band = (diagonal + shift * width) // (2 * width)
-            order = np.lexsort((diagonal, band, item, text))
-            t, i, b = text[order], item[order], band[order]
+            order = np.lexsort((place, band, item, text))
+            t, i, b, p = text[order], item[order], band[order], place[order]
             head = np.flatnonzero(np.concatenate(([True], (t[1:] != t[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1]))) if len(t) else np.empty(0, bool))
             size = np.diff(np.append(head, len(t)))
-            for k in np.flatnonzero(size >= self.needed[i[head]]):
+            fresh = np.append(True, p[1:] != p[:-1])[: len(t)]
+            fresh[head] = True  # each place of the item counts once in a band, however often the text repeats it
+            shared = np.add.reduceat(fresh, head, dtype=np.int64) if len(head) else size
+            for k in np.flatnonzero(shared >= self.needed[i[head]]):
                 middle = diagonal[order[head[k] + size[k] // 2]]
                 yield int(t[head[k]]), int(i[head[k]]), int(middle)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.token_ids import encoding
+from streamtally.llm.token_ids import text_codec
 
 PACK_TOKENS = 1 << 15
 PACK_CONVERSATIONS = 4096
@@ -108,7 +108,7 @@ def packed(conversations: DataFrame, ranks: bytes) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(sent.value)
+        codec = text_codec(sent.value)
         pack = Pack(codec)
         for batch in batches:
             for conv_id, turns in zip(batch.column(0), batch.column(1), strict=True):
@@ -150,7 +150,7 @@ def unpacked(packs: DataFrame, ranks: bytes) -> DataFrame:
     sent = packs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(sent.value)
+        codec = text_codec(sent.value)
         for batch in batches:
             for start in range(batch.num_rows):
                 pack = batch.slice(start, 1).to_pylist()[0]

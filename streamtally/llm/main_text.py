@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -23,13 +24,17 @@ from streamtally.llm.samples import bounded_sample
 from streamtally.plans.tables import table_path
 
 FIT_PAGES = 2000
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(?P<raw>script|style|noscript|template|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>""",
-    re.S | re.I,
+_MARKUP = (
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<svg(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
+    r"""|<(?P<raw>script|style|noscript|template|textarea|svg)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>%s)(?P<end>>|\Z)"""
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([\w-]+)""", re.I)
+#: Comments, elements without text, and tags. A tag reaches to its end or to that of the page, so that no
+#: part of a page is read twice.
+_TOKEN = re.compile(_MARKUP % r"""(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+""", re.S | re.I)
+#: The same with tags that end at the first >, even in quotes.
+_LOOSE_TOKEN = re.compile(_MARKUP % "[^>]*+", re.S | re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -50,18 +55,62 @@ ASIDE_CLASS = re.compile(
 PARTING = re.compile(r"^(?:[^.]*\.)?(?:breadcrumb|comment|footer|head|menu|nav|sidebar)")
 
 
+def _markup(page: str) -> Iterator[re.Match]:
+    """Comments and tags of a page, in time proportional to its length.
+
+    After a quote that is never closed, tags end at the first >. Where no > follows, the rest is text.
+    """
+    pattern, at = _TOKEN, 0
+    while tag := pattern.search(page, at):
+        if tag["name"] and not tag["end"]:
+            if pattern is _LOOSE_TOKEN:
+                return
+            pattern, at = _LOOSE_TOKEN, tag.start()
+        else:
+            yield tag
+            at = tag.end()
+
+
+def kind_of(attributes: str) -> str | None:
+    """The word of an element's classes, id and role that marks it as an aside, or else the first one."""
+    words = []
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            words += "".join(values).lower().split()
+    return next((w for w in words if ASIDE_CLASS.match(w)), words[0] if words else None)
+
+
+def _ends_before(name: str, open_block: str) -> bool:
+    """Whether an open element without an end tag ends where one called ``name`` begins."""
+    if open_block == "p":
+        return name in BLOCKS
+    return any(name in group and open_block in group for group in (("li",), ("dt", "dd"), ("td", "th"), ("tr",)))
+
+
 def parse(page: str) -> list[tuple]:
     """Texts as (None, text) and tags as (key, name, opens, start), end tags under the key of their start tag.
 
-    The key is the element's name and its first class or id, ``start`` the number of the start tag's
-    token. Comments, scripts and styles are left out. An end tag without a start tag has its bare
-    name as the key and None as ``start``.
+    The key is the element's name and its :func:`kind_of`, ``start`` the number of the start tag's token.
+    Comments, scripts and styles are left out. An element without an end tag ends where its parent does,
+    or where its like begins. An end tag without a start tag has its bare name as the key and None as
+    ``start``.
     """
     out: list[tuple] = []
     stack: list[tuple[str, str, int]] = []
     places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each name, in the stack
+    blocks: list[int] = []  # places of the open blocks
+
+    def end(place: int) -> None:
+        """End the elements of the stack from ``place`` on, the innermost first."""
+        while len(stack) > place:
+            name, key, start = stack.pop()
+            places[name].pop()
+            if name in BLOCKS:
+                blocks.pop()
+            out.append((key, name, False, start))
+
     at = 0
-    for tag in _TOKEN.finditer(page):
+    for tag in _markup(page):
         if tag.start() > at:
             out.append((None, page[at : tag.start()]))
         at = tag.end()
@@ -69,23 +118,23 @@ def parse(page: str) -> list[tuple]:
         if not name:
             continue
         if not tag["close"]:
-            kind = _CLASS.search(tag["rest"])
-            key = f"{name}.{kind[1].lower()}" if kind else name
+            while blocks and _ends_before(name, stack[blocks[-1]][0]):
+                end(blocks[-1])
+            kind = kind_of(tag["rest"])
+            key = f"{name}.{kind}" if kind else name
             if name not in VOID:
                 places[name].append(len(stack))
+                if name in BLOCKS:
+                    blocks.append(len(stack))
                 stack.append((name, key, len(out)))
             out.append((key, name, True, len(out)))
         elif places[name]:
-            place = places[name][-1]
-            _, key, start = stack[place]
-            out.append((key, name, False, start))
-            for inner, _, _ in stack[place:]:
-                places[inner].pop()
-            del stack[place:]
+            end(places[name][-1])
         else:
             out.append((name, name, False, None))
     if at < len(page):
         out.append((None, page[at:]))
+    end(0)
     return out
 
 
@@ -159,7 +208,7 @@ def covered(spans: Iterable[tuple[int, int]], size: int) -> list[bool]:
 def weigh(tokens: list[tuple], costs: dict[str, float]) -> tuple[list[float], list[bool]]:
     """What each token adds to a region's score, and whether it lies in an aside.
 
-    A header counts as an aside outside an article only. Tags within an article or main element
+    A header counts as an aside outside an article only, a form only if it does not hold the article or its title. Tags within an article or main element
     cost nothing, those of asides included: their text is left out, and what follows still belongs
     to the article. Without such an element the same holds for adverts and the like. Tags without a class have their learned cost only on pages with such an element:
     elsewhere the content itself is made of them. Outside an article, lists of nothing but links add
@@ -169,7 +218,13 @@ def weigh(tokens: list[tuple], costs: dict[str, float]) -> tuple[list[float], li
     elements = [(low, high, tokens[low]) for _, low, high, _ in element_words(tokens)]
     articles = [(low + 1, high) for low, high, tag in elements if tag[1] in ("article", "main")]
     content = covered(articles, size)
-    asides = [(low, high, tag) for low, high, tag in elements if is_aside(tag) or tag[1] == "header" and not content[low]]
+    heads = sorted(low for low, _, tag in elements if tag[1] in ("article", "main", "h1"))
+    asides = [
+        (low, high, tag)
+        for low, high, tag in elements
+        if (is_aside(tag) or tag[1] == "header" and not content[low])
+        and not (tag[1] == "form" and bisect_left(heads, low) < bisect_left(heads, high))
+    ]
     aside = covered(((low, high + 1) for low, high, _ in asides), size)
     gains = [0.0 if tag is not None or out else float(len(text.split())) for (tag, text, *_), out in zip(tokens, aside, strict=True)]
     link = covered(((low, high) for low, high, tag in elements if tag[1] == "a"), size)

@@ -23,15 +23,56 @@ PIECE_CHARS = 1 << 16
 _BOUNDARY = re.compile(r"(?<=[A-Za-z])(?= )")
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+#: White space, as the split pattern's matcher understands it, in runs too long for its look-ahead.
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{1000,}}")
+
+
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content: a base64 token and its rank on each line."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "ranks", pat_str=pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
     )
 
 
+class TextCodec:
+    """Token ids of texts of any length and content, the same as the split pattern gives for the whole text."""
+
+    def __init__(self, ranks: bytes):
+        self.codec = encoding(ranks)
+        self.spaces = encoding(ranks, r"\s+")
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Ids without special tokens.
+
+        The pattern matches a run of white space up to its last character, or all of it at the end of a
+        text. Long runs are cut out by this rule, as matching them would exhaust the matcher's stack.
+        """
+        ids: list[int] = []
+        at = 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            for piece in pieces(text[at : run.start()]):
+                ids += self.codec.encode_ordinary(piece)
+            ids += self.spaces.encode_ordinary(text[run.start() : end])
+            at = end
+        for piece in pieces(text[at:]):
+            ids += self.codec.encode_ordinary(piece)
+        return ids
+
+    def decode_bytes(self, ids: list[int]) -> bytes:
+        return self.codec.decode_bytes(ids)
+
+    def decode(self, ids: list[int]) -> str:
+        return self.codec.decode(ids)
+
+
+@lru_cache(maxsize=2)
+def text_codec(ranks: bytes) -> TextCodec:
+    return TextCodec(ranks)
+
+
 def pieces(text: str) -> Iterator[str]:
     """Cut a long text at safe boundaries into pieces of about ``PIECE_CHARS`` characters."""
     at = 0
@@ -48,7 +89,8 @@ def with_token_ids(docs: DataFrame, rank_file: str, text: str = "text") -> DataF
     """Add ``token_ids`` (array of int) and ``decoded`` (binary, the bytes those ids stand for).
 
     The ids are those of the whole text, without special tokens; strings that look like special
-    tokens are ordinary text. A null or empty text has no ids and decodes to no bytes. The rank
+    tokens are ordinary text, and white space of any length is kept. A null or empty text has no ids and
+    decodes to no bytes; an empty table gives no rows. The rank
     file, under a megabyte for 50,000 tokens, is read once by the driver and travels with the
     tasks, so executors need no copy of it. Columns of these names in ``docs`` are replaced.
     """
@@ -57,15 +99,13 @@ def with_token_ids(docs: DataFrame, rank_file: str, text: str = "text") -> DataF
     docs = docs.drop("token_ids", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = encoding(ranks.value)
+        codec = text_codec(ranks.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 ids, decoded = [], []
                 for value in part.column(part.schema.get_field_index(text)):
-                    own: list[int] = []
-                    for piece in pieces(value.as_py() or ""):
-                        own += codec.encode_ordinary(piece)
+                    own = codec.encode_ordinary(value.as_py() or "")
                     ids.append(own)
                     decoded.append(codec.decode_bytes(own))
                 yield pa.RecordBatch.from_arrays(

@@ -4,7 +4,7 @@ Every vector keeps the mean and the deviation of its segments, from one segment
 components to short ones. Within a segment the product of two vectors is at most
 ``length * (mean * mean + deviation * deviation)``, so these sums bound the whole product (and,
 with the norms known, bound the distance from below). Pairs are dropped coarse to fine as soon as
-a bound falls short of the query's current k-th score; exact products are taken of the rest.
+a bound falls short of the query's current k-th score; exact products are taken of the pairs left.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ QUERY_BLOCK = 20_000
 #: Vectors compared at once with a block's queries, and queries compared at once with them.
 _ROWS, _QUERIES = 2048, 256
 _LEVELS = (1, 4, 16)
+#: Pairs multiplied at once one by one, and the part of all pairs below which that is done.
+_PAIRS, _SPARSE = 1 << 14, 8
+#: The highest score, and what stands for none.
+_MOST = 2**63 - 2
+_NONE = -_MOST - 1
 _RESULT = "query_id long, vec_id long, score long"
 
 
@@ -44,7 +49,9 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest-scoring rows of ``vectors`` for each row of ``queries``.
 
-    Both have vec_id (bigint) and ``components`` (array of int), all of one length, without nulls.
+    Both have vec_id (bigint) and ``components`` (array of bigint) without nulls. Vectors are compared with
+    those of their own length only; empty ones match nothing. A score beyond 64 bits is given as the
+    nearest number of 64 bits.
     Returns query_id, rank (from 1), vec_id and score, the integer inner product; ties go to the
     smaller vec_id, and rows with the query's own vec_id are left out. Repeated rows of ``vectors``
     each count; an id repeated among the queries is searched once, by its smallest vector. Fewer
@@ -61,70 +68,108 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     for block in range(blocks):
         rows = queries.where(in_block == block).toArrow()
         if rows.num_rows:
-            ids, components = _matrix(rows.combine_chunks().to_batches()[0])
-            found.append(vectors.select("vec_id", "components").mapInArrow(_search(spark.sparkContext.broadcast((ids, components)), k), _RESULT))
+            by_length = _matrices(rows.combine_chunks().to_batches()[0])
+            found.append(vectors.select("vec_id", "components").mapInArrow(_search(spark.sparkContext.broadcast(by_length), k), _RESULT))
     best = reduce(DataFrame.union, found) if found else spark.createDataFrame([], _RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
-    return ids, batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+def _matrices(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and components of the batch's vectors, by their length."""
+    lengths = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+    out = {}
+    for n in np.unique(lengths[lengths > 0]):
+        own = batch.filter(pa.array(lengths == n))
+        ids = own.column(0).to_numpy(zero_copy_only=False)
+        out[int(n)] = ids, own.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+    return out
+
+
+class Best:
+    """The best matches so far of a block of queries, all of one length."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = ids, queries, k
+        self.coarse = [segment_statistics(queries, n) for n in _LEVELS]
+        self.norms = np.linalg.norm(queries, axis=1)
+        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        self.scores = np.full((len(queries), k), _NONE)
+
+    def add(self, own: np.ndarray, vectors: np.ndarray) -> None:
+        """Take in the vectors with the ids ``own``, pair by pair where a bound does not rule them out."""
+        norms = np.linalg.norm(vectors, axis=1)
+        fine = [segment_statistics(vectors, n) for n in _LEVELS]
+        for at in range(0, len(self.queries), _QUERIES):
+            some = slice(at, at + _QUERIES)
+            least = self.scores[some, -1]
+            slack = 1e-6 * (1 + np.abs(least.astype(float))) + 1e-9 * self.norms[some] * norms.max()
+            floor = np.where(least > _NONE, least - slack, -np.inf)[:, None]
+            hopeful = self.query_ids[some, None] != own
+            for bound, stats in zip(self.coarse, fine, strict=True):
+                rows, columns = np.flatnonzero(hopeful.any(axis=1)), np.flatnonzero(hopeful.any(axis=0))
+                if len(rows):
+                    hopeful[np.ix_(rows, columns)] &= bound[some][rows] @ stats[columns].T >= floor[rows]
+            query, column = np.nonzero(hopeful)
+            if len(query):
+                scores = exact_products(self.queries[some], vectors, query, column, self.norms[some][query] * norms[column])
+                better = scores >= least[query]
+                self._merge(query[better] + at, own[column[better]], scores[better])
+
+    def _merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        changed = np.unique(query)
+        row, place = np.nonzero(self.scores[changed] > _NONE)
+        held = changed[row]
+        query, ids = np.concatenate((held, query)), np.concatenate((self.ids[held, place], ids))
+        scores = np.concatenate((self.scores[held, place], scores))
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < self.k
+        self.ids[query[kept], rank[kept]] = ids[kept]
+        self.scores[query[kept], rank[kept]] = scores[kept]
+
+
+def exact_products(
+    queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, column: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """Integer inner products of the pairs (``query``, ``column``), which ``most`` bounds for each pair."""
+
+    def paired(of: np.ndarray, kind: type) -> np.ndarray:
+        parts = (slice(i, i + _PAIRS) for i in range(0, len(of), _PAIRS))
+        products = [np.einsum("ij,ij->i", queries[query[of[p]]].astype(kind), vectors[column[of[p]]].astype(kind)) for p in parts]
+        return np.concatenate(products) if products else np.empty(0)
+
+    if len(query) * _SPARSE > len(queries) * len(vectors):
+        near = (queries @ vectors.T)[query, column]
+    else:
+        near = paired(np.arange(len(query)), np.float64)
+    out = np.rint(np.clip(near, -(2.0**62), 2.0**62)).astype(np.int64)
+    # Doubles are exact up to 53 bits. Larger products are rare, so they are taken once more.
+    long = np.flatnonzero((most >= 2.0**53) & (most < 2.0**63))
+    out[long] = paired(long, np.int64)
+    for i in np.flatnonzero(most >= 2.0**63):
+        product = sum(int(a) * int(b) for a, b in zip(queries[query[i]].tolist(), vectors[column[i]].tolist(), strict=True))
+        out[i] = max(-_MOST, min(_MOST, product))
+    return out
 
 
 def _search(block, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = block.value
-        coarse = [segment_statistics(queries, n) for n in _LEVELS]
-        ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-        scores = np.full((len(queries), k), -np.inf)
+        best = {n: Best(*queries, k) for n, queries in block.value.items()}
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
-                own, vectors = _matrix(batch.slice(start, _ROWS))
-                fine = [segment_statistics(vectors, n) for n in _LEVELS]
-                for at in range(0, len(queries), _QUERIES):
-                    to = slice(at, at + _QUERIES)
-                    _improve(ids[to], scores[to], query_ids[to], queries[to], [c[to] for c in coarse], own, vectors, fine)
-        query, place = np.nonzero(scores > -np.inf)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(query_ids[query]), pa.array(ids[query, place]), pa.array(scores[query, place].astype(np.int64))],
-            names=["query_id", "vec_id", "score"],
-        )
+                for n, vectors in _matrices(batch.slice(start, _ROWS)).items():
+                    if n in best:
+                        best[n].add(*vectors)
+        for found in best.values():
+            query, place = np.nonzero(found.scores > _NONE)
+            columns = (found.query_ids[query], found.ids[query, place], found.scores[query, place])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     return run
 
 
-def _improve(ids, scores, query_ids, queries, coarse, own, vectors, fine) -> None:
-    """Merge the candidates ``own`` into the best ``ids`` and ``scores`` of some queries, in place."""
-    k = scores.shape[1]
-    least = scores[:, -1]
-    slack = 1e-6 * (1 + np.abs(least))
-    rows = np.arange(len(own))
-    for bound, stats in zip(coarse, fine, strict=True):
-        hopeful = bound @ stats[rows].T >= (np.where(np.isfinite(least), least - slack, -np.inf))[:, None]
-        rows = rows[hopeful.any(axis=0)]
-        if not len(rows):
-            return
-    exact = np.rint(queries @ vectors[rows].T)
-    exact[query_ids[:, None] == own[rows][None, :]] = -np.inf
-    query, column = np.nonzero((exact >= least[:, None]) & (exact > -np.inf))
-    if not len(query):
-        return
-    held, place = np.nonzero(scores[np.unique(query)] > -np.inf)
-    held = np.unique(query)[held]
-    all_query = np.concatenate((held, query))
-    all_ids = np.concatenate((ids[held, place], own[rows][column]))
-    all_scores = np.concatenate((scores[held, place], exact[query, column]))
-    order = np.lexsort((all_ids, -all_scores, all_query))
-    all_query, all_ids, all_scores = all_query[order], all_ids[order], all_scores[order]
-    first = np.searchsorted(all_query, all_query)
-    rank = np.arange(len(all_query)) - first
-    kept = rank < k
-    ids[all_query[kept], rank[kept]] = all_ids[kept]
-    scores[all_query[kept], rank[kept]] = all_scores[kept]
-
-
 def scaled_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """(vec_id, components): each component x as floor(scale * x).
 
@@ -134,7 +179,7 @@ def scaled_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     odd = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return embeddings.where(F.col("vec_id").isNotNull() & value.isNotNull() & ~odd).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(value, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("components"),
+        F.transform(value, lambda x: F.floor(x.cast("double") * scale)).alias("components"),
     )
 
 

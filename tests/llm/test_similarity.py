@@ -4,14 +4,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from streamtally.llm import jaccard_join
-from streamtally.llm.benchmark_overlap import overlaps, without_overlaps
+from streamtally.llm import jaccard_join, vector_search
+from streamtally.llm.benchmark_overlap import Items, overlaps, without_overlaps
 from streamtally.llm.components import connected_components
 from streamtally.llm.jaccard_join import linked_documents, one_of_each_group
 from streamtally.llm.repeated_passages import COVER, PERIOD, without_repeated_passages
-from streamtally.llm.vector_search import nearest, scaled_vectors
+from streamtally.llm.vector_search import Best, nearest, scaled_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, extra string, first long"
@@ -136,6 +137,40 @@ def test_short_benchmark_items_are_found(spark):
     assert {r.doc_id for r in without_overlaps(docs, benchmark).collect()} == {4, 6, 8, 9, 10}
 
 
+def least_edits(item: str, text: str) -> int:
+    """Fewest edits that turn ``item`` into any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for c in item:
+        last, row[0] = row[0], row[0] + 1
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (c != d), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_overlaps_equal_aligning_everything():
+    # Invented items, some with blanks to fill in, one of blanks only.
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 8)))
+    items = [" ".join(word() for _ in range(rng.randrange(8, 16))) + rng.choice(["", " " + "_" * 20, "_" * 30 + " end"]) for _ in range(12)] + ["_" * 50]
+    texts = ["_" * 400, "_" * 15 + " a", "-" * 300]
+    for item in items:
+        for edits in (0, 1, 2, 3, 5, 8):
+            letters = list(item)
+            for _ in range(edits):
+                at = rng.randrange(len(letters))
+                letters[at : at + 1] = rng.choice([[], ["x"], [letters[at], "y"]])
+            texts.append(f"{word()} {word()} {''.join(letters)} {word()} ____________ {word()}")
+    found = {(t, i) for t, i, *_ in Items(np.arange(len(items)), items, 4).passages(pa.array(texts))}
+    want = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if least_edits(item, text) <= len(item) * 4 // 100}
+    assert found == want
+
+
+def test_a_long_blank_gives_no_candidates():
+    items = Items(np.arange(10), [f"the capital of country {i} is called " + "_" * 25 for i in range(10)], 4)
+    blank = np.frombuffer(b"_" * 1_000_000, np.uint8)
+    assert list(items.candidates(blank, np.array([0, len(blank)]))) == []
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(300, 24)).astype(np.float32))]
@@ -151,3 +186,34 @@ def test_nearest_vectors_equal_a_full_search(spark):
         expected += [(q, n + 1, i, scores[i]) for n, i in enumerate(best)]
     assert [tuple(r) for r in got] == expected
     assert nearest(scaled.limit(0), scaled.limit(0), 5).count() == 0
+
+
+def test_large_components_keep_exact_scores_and_lengths_do_not_mix(spark):
+    # 4e7 scaled by 64 is above 32 bits, and products of 3e8 are above 53.
+    vectors = {1: [4e7, 1.0], 2: [4e7, 2.0], 3: [3e8, 1.0], 4: [1.0, 1.0], 5: [1e18, 0.0], 6: [1.0, 1.0, 1.0], 7: [2.0, 0.0, 0.0], 8: []}
+    scaled = scaled_vectors(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"))
+    got = nearest(scaled, scaled, 9).collect()
+    want = {}
+    for a, x in vectors.items():
+        for b, y in vectors.items():
+            if a != b and len(x) == len(y):
+                want[a, b] = min(2**63 - 2, sum(int(64 * p) * int(64 * q) for p, q in zip(x, y, strict=True)))
+    assert {(r.query_id, r.vec_id): r.score for r in got} == want
+    for q in {a for a, _ in want}:
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == sorted((b for a, b in want if a == q), key=lambda b: (-want[q, b], b))
+
+
+def test_bounds_spare_most_products_of_clustered_vectors(monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = np.repeat(rng.normal(size=(20, 8)), 8, axis=1)
+    vectors = np.floor(64 * (centres[rng.integers(20, size=6000)] + 0.1 * rng.normal(size=(6000, 64))))
+    multiplied = []
+    exact = vector_search.exact_products
+    monkeypatch.setattr(vector_search, "exact_products", lambda *a: multiplied.append(len(a[2])) or exact(*a))
+    best = Best(np.arange(200), vectors[:200], 5)
+    for start in range(0, 6000, 500):
+        best.add(np.arange(start, start + 500), vectors[start : start + 500])
+    scores = (vectors[:200] @ vectors.T).astype(int)
+    scores[np.arange(200), np.arange(200)] = -(2**62)
+    assert (best.scores == -np.sort(-scores, axis=1)[:, :5]).all()
+    assert sum(multiplied) < 0.3 * 200 * 6000

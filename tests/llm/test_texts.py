@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -12,7 +13,7 @@ from streamtally.llm.chat_tree import escape, packed, unescape, unpacked
 from streamtally.llm.language import gram_tables, with_languages
 from streamtally.llm.main_text import main_text, tag_costs
 from streamtally.llm.quality import with_quality
-from streamtally.llm.token_ids import encoding, with_token_ids
+from streamtally.llm.token_ids import encoding, text_codec, with_token_ids
 from streamtally.llm.toxicity import fit_chain, with_toxicity
 
 
@@ -33,6 +34,24 @@ def test_token_ids_equal_those_of_the_whole_text(spark, rank_file):
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
 
 
+@pytest.mark.parametrize("end", ["", "b", "é", "1", "!", "\n", "\x1c"])
+@pytest.mark.parametrize("space", [" ", "\n", " \t", "\u3000 ", "a\n "])
+def test_long_white_space_gets_the_ids_that_the_pattern_gives(rank_file, space, end):
+    codec = text_codec(open(rank_file, "rb").read())
+    for n in (998, 1000, 1001, 5000):
+        text = "a" + (space * n)[:n] + end + " c"
+        assert codec.encode_ordinary(text) == codec.codec.encode_ordinary(text)
+
+
+def test_two_million_spaces(spark, rank_file):
+    text = "a" + " " * 2_000_000 + "b"
+    row = with_token_ids(spark.createDataFrame([(1, text)], "doc_id long, text string"), rank_file).first()
+    assert bytes(row.decoded) == text.encode() and len(row.token_ids) > 2
+    turns = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id long, turn long, role string, text string")
+    ranks = open(rank_file, "rb").read()
+    assert unpacked(packed(turns, ranks), ranks).first().loss_text == text
+
+
 @given(st.text(alphabet="<|>\\/s[]INSTY", max_size=30))
 def test_escaping_is_reversible_and_leaves_no_control_string(text):
     assert unescape(escape(text)) == text
@@ -112,6 +131,35 @@ def test_end_tags_find_their_element_past_many_unclosed_ones(menu_costs):
     assert main_text(page, menu_costs) == "\n\n".join(["Title", "One", "two", *["three"] * 60])
 
 
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ("<svg class='i'/>two", "One two"),
+        ("<svg viewBox='0'><text>no</text></svg>two", "One two"),
+        ("<svg-icon>two</svg-icon>", "One two"),
+        ("<span data-id='ad'>two</span>", "One two"),
+        ("<span title='class=ad'>two</span>", "One two"),
+        ("<div id='c12' class='comments'>no</div>two", "One\n\ntwo"),
+        ("<div class='box ad'>no</div>two", "One\n\ntwo"),
+        ("<p class='ad'>no<p>two", "One\n\ntwo"),
+        ("<ul><li class='ad'>no<li>two</ul>", "One\n\ntwo"),
+        ("<!-- no > -->two", "One two"),
+        ("5 < 6 two", "One 5 < 6 two"),
+    ],
+)
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<form action='/'><article>{}</article></form>", "<form><nav>Home</nav><main>{}</main></form>"])
+def test_markup_neither_drops_nor_leaks_text(menu_costs, around, inner, text):
+    assert main_text("<body>" + around.format(f"<p>One {inner}</p>") + "</body>", menu_costs) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", '<a "', "<a href='>", "<!", "<svg ", "<p class=ad>x", "<b>x", "<li>x", "<div>x", "</i>", "<form>x"])
+def test_a_megabyte_of_broken_markup_takes_seconds(menu_costs, piece):
+    start = time.process_time()
+    text = main_text("<article><p>One</p>" + piece * (1_000_000 // len(piece)), menu_costs)
+    assert time.process_time() - start < 20
+    assert text.startswith("One")
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(3)
     words = {"aa": ["bala", "lama", "gada", "nala"], "oo": ["tiko", "roko", "pisto", "kolo"]}
