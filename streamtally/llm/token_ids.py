@@ -6,7 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -40,8 +40,13 @@ class TextCodec:
     """Token ids of texts of any length and content, the same as the split pattern gives for the whole text."""
 
     def __init__(self, ranks: bytes):
+        self.ranks = ranks
         self.codec = encoding(ranks)
-        self.spaces = encoding(ranks, r"\s+")
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """Takes a run of white space as one match; few texts need it."""
+        return encoding(self.ranks, r"\s+")
 
     def encode_ordinary(self, text: str) -> list[int]:
         """Ids without special tokens.
