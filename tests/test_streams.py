@@ -155,6 +155,31 @@ def test_tail_payment_topic(spark, data_dir):
     assert got == want
 
 
+def test_live_totals_hold_a_batch_in_all_windows_of_its_arrival(spark, sf001):
+    windows = defaultdict(list)
+    for r in streams.live_trailing_merchant_totals(spark, sf001).collect():
+        windows[(r.merchant_id,)].append(r.total_amount)
+    totals = _as_dict(payment_plans.merchant_totals(spark, sf001), ("merchant_id",), "total_amount")
+    assert all(len(w) == 15 for w in windows.values())
+    assert _same_totals({k: w[0] for k, w in windows.items()}, totals)
+
+
+def test_watermarked_totals_are_those_of_closed_windows(spark, sf001):
+    last = max(brute.utc(r["timestamp"]) for r in brute.rows(sf001, "payment_messages"))
+    closed = {tuple(r) for r in payment_plans.merchant_sliding_totals(spark, sf001).collect() if brute.utc(r.window_end) <= last - dt.timedelta(minutes=10)}
+    assert {tuple(r) for r in streams.merchant_sliding_totals_watermarked(spark, sf001).collect()} == closed
+
+
+def test_stream_offset_ranges_and_timed_text(spark, data_dir):
+    offsets = defaultdict(list)
+    for r in brute.rows(data_dir, "log_messages"):
+        offsets[r["topic"], r["partition"]].append(r["offset"])
+    got = {tuple(r) for r in streams.stream_offset_ranges(spark, data_dir).collect()}
+    assert got == {(*k, min(o), max(o) + 1, 0) for k, o in offsets.items()}
+    want = Counter((r["topic"], r["partition"], r["offset"], brute.text(r["value"]), brute.utc(r["timestamp"])) for r in brute.rows(data_dir, "payment_messages"))
+    assert Counter((*r[:4], brute.utc(r[4])) for r in payment_plans.timed_message_text(spark, data_dir).collect()) == want
+
+
 # -- crash and restart ------------------------------------------------------------------------
 def _land_in_pieces(data_dir: str, pieces: int) -> str:
     """Split the log table into files in offset order per partition, as a consumer reads them."""
