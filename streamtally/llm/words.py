@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
