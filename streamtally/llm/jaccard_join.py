@@ -1,9 +1,9 @@
 """Join of documents whose sets of word shingles are alike, by partition signatures.
 
 A set is cut into parts by the hash of its elements. Two sets that differ in at most k elements
-and are cut into k + 1 + s parts agree in at least s + 1 whole parts, so they share the hash of a
-part with content, or else a subset of s + 1 parts that are empty in both. These hashes are the
-signatures. k follows from the similarity and the largest size in a band of sizes; a set enters
+and are cut into k + 1 + s parts agree in at least s + 1 whole parts. The hashes of the parts with
+content are the signatures. They miss a pair only if all these s + 1 parts are empty in both sets,
+so a set with more than s empty parts is cut once more by another hash. k follows from the similarity and the largest size in a band of sizes; a set enters
 each band in which it can have a partner. Documents that share a signature are gathered into
 clusters. A passage that many documents share can chain them into a large one, so clusters are
 parted by small bitmaps of the sets first. Only inside what remains are sets compared exactly.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -29,9 +28,6 @@ from streamtally.llm.words import U64, chunks, mix, owners, shingle_sets
 from streamtally.plans.tables import table_path
 
 BAND_RATIO = 1.5
-#: From so many differences on, the chance that a pair at the very limit agrees in empty parts only,
-#: every other part having exactly one of the differences, is under one in a billion.
-CERTAIN_DIFFERENCES = 24
 BLOCK_DOCS = 1500
 BLOCK_SHINGLES = 1_000_000
 BLOCK_BITMAPS = 8000
@@ -51,47 +47,52 @@ def most_differences(size: np.ndarray, percent: int) -> np.ndarray:
     return 2 * size * (100 - percent) // (100 + percent)
 
 
-def spare_parts(differences: int) -> int:
-    """Parts beyond k + 1: enough that sets seldom have more empty parts than this."""
-    return 1 + differences // 12
+def spare_parts(differences: int, least: int) -> int:
+    """Fewest parts beyond k + 1 of which sets of ``least`` elements or more seldom have more empty ones."""
+    if least <= differences:
+        raise ValueError("sets may differ in all elements; ask for a higher similarity")
+    spare = 1
+    while (differences + 1 + spare) * (1 - 1 / (differences + 1 + spare)) ** least > spare + 1e-9:
+        spare += 1 + spare // 16
+    return spare
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set, and the set each belongs to.
 
-    ``values`` holds the sets' elements as hashes, ``offsets`` where each set begins.
+    ``values`` holds the sets' elements as hashes, ``offsets`` where each set begins. Of two sets that
+    reach the similarity, one may have few enough empty parts after a cut; then they share a part with
+    content there. Or else both are cut again. So every such pair shares a signature, at any size.
     """
     edges = size_bands()
     sizes = np.diff(offsets)
     own = np.searchsorted(edges, sizes, side="right") - 1
     top = np.searchsorted(edges, sizes * 100 // percent, side="right") - 1
     row_of = owners(offsets)
-    found, whose = [], []
+    found, whose = [np.empty(0, U64)], [np.empty(0, np.int64)]
     for band in np.unique(np.concatenate((own[sizes > 0], top[sizes > 0]))):
         rows = np.flatnonzero((own <= band) & (band <= top) & (sizes > 0))
         differences = int(most_differences(edges[band + 1] - 1, percent))
-        spare = spare_parts(differences)
+        spare = spare_parts(differences, -(-int(edges[band]) * percent // 100))
         parts = differences + 1 + spare
-        place = np.full(len(sizes), -1)
-        place[rows] = np.arange(len(rows)) * parts
-        mine = place[row_of]
-        elements, mine = values[mine >= 0], mine[mine >= 0]
-        cell = mine + ((elements >> U64(32)) % U64(parts)).astype(np.int64)
-        content = np.zeros(len(rows) * parts, dtype=U64)
-        np.add.at(content, cell, mix(elements))
-        full = np.zeros(len(content), dtype=bool)
-        full[cell] = True
-        salt = mix(np.arange(parts, dtype=U64) + U64(int(band) << 40))
-        at = np.flatnonzero(full)
-        found.append(mix(content[at] + salt[at % parts]))
-        whose.append(rows[at // parts])
-        empty = ~full.reshape(len(rows), parts)
-        for i in np.flatnonzero(empty.sum(axis=1) > spare) if differences < CERTAIN_DIFFERENCES else ():
-            subsets = [salt[list(c)].sum() for c in combinations(np.flatnonzero(empty[i]), spare + 1)]
-            found.append(mix(np.array(subsets, dtype=U64)))
-            whose.append(np.full(len(subsets), rows[i]))
-    if not found:
-        return np.empty(0, U64), np.empty(0, np.int64)
+        cut = 0
+        while len(rows):
+            place = np.full(len(sizes), -1)
+            place[rows] = np.arange(len(rows)) * parts
+            mine = place[row_of]
+            elements, mine = values[mine >= 0], mine[mine >= 0]
+            dealt = mix(elements + U64(cut)) if cut else elements
+            cell = mine + ((dealt >> U64(32)) % U64(parts)).astype(np.int64)
+            content = np.zeros(len(rows) * parts, dtype=U64)
+            np.add.at(content, cell, mix(elements))
+            full = np.zeros(len(content), dtype=bool)
+            full[cell] = True
+            salt = mix(np.arange(parts, dtype=U64) + U64((int(band) << 40) + (cut << 50)))
+            at = np.flatnonzero(full)
+            found.append(mix(content[at] + salt[at % parts]))
+            whose.append(rows[at // parts])
+            rows = rows[(~full).reshape(len(rows), parts).sum(axis=1) > spare]
+            cut += 1
     return np.concatenate(found), np.concatenate(whose)
 
 

@@ -24,7 +24,8 @@ from streamtally.plans.tables import table_path
 PERIOD = 31
 #: Each remainder modulo 31 but 0 is the difference of exactly one pair of these.
 COVER = (1, 5, 11, 24, 25, 27)
-_KEYS = "key long, doc_id long, start int, known boolean"
+COUNTS = ("words_before", "words_removed")
+_KEYS = "key long, doc_id long, starts array<int>, known boolean"
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -33,7 +34,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     A window is ``window`` (31 at least) consecutive words of one document. Each word covered by a
     window whose word sequence also occurs in a document with a smaller doc_id goes, judged on the
     texts as they come in. Returns the columns of ``docs`` with the shortened text, and
-    ``words_before`` and ``words_removed``. Kept text is left as it was, white space included. A
+    ``words_before`` and ``words_removed``, in place of columns of these names. Kept text is left as it was, white space included. A
     null text stays null with no words; a row without doc_id stays whole; rows repeated under one
     doc_id are no repeats of each other. The largest passage shared by many documents costs one
     row a chunk of text in the task where it meets.
@@ -47,11 +48,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     key = Window.partitionBy("key")
     anchors = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_anchors(window), _KEYS)
     shared = F.col("known") | (F.min("doc_id").over(key) < F.max("doc_id").over(key))
-    marks = _starts(anchors.select("doc_id", "start", shared.alias("hit")))
+    marks = _starts(anchors.select("doc_id", "starts", shared.alias("hit")))
 
     candidates = rows.join(marks, "doc_id", "left").mapInArrow(_windows(window), _KEYS)
     repeated = F.col("known") | (F.min("doc_id").over(key) < F.col("doc_id"))
-    repeats = _starts(candidates.select("doc_id", "start", repeated.alias("hit")))
+    repeats = _starts(candidates.select("doc_id", "starts", repeated.alias("hit")))
 
     joined = rows.join(repeats, "doc_id", "left")
     schema = T.StructType(
@@ -59,34 +60,38 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         + [T.StructField("words_before", T.LongType()), T.StructField("words_removed", T.LongType())]
     )
     cut = joined.mapInArrow(_cut(window), schema)
-    kept = [F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns]
-    return cut.select(*kept, "words_before", "words_removed")
+    kept = [F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in docs.columns if c not in COUNTS]
+    return cut.select(*kept, *COUNTS)
 
 
 def _starts(found: DataFrame) -> DataFrame:
     """The starts found in each document, at most one for each of its words."""
-    return found.where("hit").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    return found.where("hit").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _keyed(hashes: np.ndarray, ids: np.ndarray, start: np.ndarray, both: bool) -> pa.RecordBatch:
     """Rows of one chunk under their hash, combined before the shuffle.
 
-    Of the documents that share a hash only the smallest keeps it; what is known of the others
-    already comes out under a key of its own. With ``both`` the smallest is known as well.
+    A passage repeated inside one document makes one row with all its starts. Of the documents that
+    share a hash only the smallest keeps it; what is known of the others already comes out under a
+    key of its own. With ``both`` the smallest is known as well.
     """
     order = np.lexsort((ids, hashes))
     hashes, ids, start = hashes[order], ids[order], start[order]
+    row = np.ones(len(hashes), dtype=bool)
+    row[1:] = (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])
+    first = np.flatnonzero(row)
+    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(start)).astype(np.int32)), pa.array(start.astype(np.int32)))
+    own = mix(ids[first].astype(U64) + mix(start[first].astype(U64)))
+    hashes, ids = hashes[first], ids[first]
     head = np.ones(len(hashes), dtype=bool)
     head[1:] = hashes[1:] != hashes[:-1]
-    group = np.cumsum(head) - 1
-    later = ids != ids[head][group]
-    known = later
+    known = ~head
     if both:
-        known = np.bincount(group, later, minlength=int(head.sum()))[group] > 0
-    own = mix(ids.astype(U64) + mix(start.astype(U64)))
+        known[:-1] |= ~head[1:]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(later, own, hashes).view(np.int64)), pa.array(ids), pa.array(start.astype(np.int32)), pa.array(known)],
-        names=["key", "doc_id", "start", "known"],
+        [pa.array(np.where(head, hashes, own).view(np.int64)), pa.array(ids), starts, pa.array(known)],
+        names=["key", "doc_id", "starts", "known"],
     )
 
 

@@ -36,10 +36,25 @@ def rows():
                 words[rng.randrange(len(words))] = f"x{rng.randrange(99)}"
             texts.append(" ".join(words))
     texts += [f"{a}\n{shared}\t{b}" for a, b in zip(invented(3, 4, 40), invented(4, 4, 33), strict=True)]
-    texts += [None, "", " \n ", "one", "one", "two words", "TWO words", "é è é è", "a " * 3000]
+    texts += [None, "", " \n ", "one", "one", "two words", "TWO words", "é è é è", "a " * 3000, "b " * 60 + "a " * 200]
     return [(i, t, "x", i) for i, t in enumerate(texts)]
 
 
+@pytest.mark.parametrize("percent", [90, 80, 70])
+@pytest.mark.parametrize("size", [1, 2, 4, 5, 7, 10, 19, 40, 190, 900, 4000])
+def test_sets_at_the_very_limit_share_a_signature(size, percent):
+    rng = np.random.default_rng(size)
+    for _ in range(5 if size > 500 else 40):
+        whole = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        other = whole.copy()
+        changed = size * (100 - percent) // (100 + percent)  # as many as the similarity allows
+        other[:changed] = rng.integers(0, 1 << 63, changed).astype(np.uint64)
+        for near in (other, whole[size * (100 - percent) // 100 :]):
+            values = np.concatenate((np.sort(whole), np.sort(near)))
+            found, whose = jaccard_join.signatures(values, np.array([0, size, len(values)]), percent)
+            assert len(np.intersect1d(found[whose == 0], found[whose == 1]))
+
+
 @pytest.mark.parametrize(("size", "percent", "block"), [(3, 90, 1000), (5, 80, 1000), (5, 80, 2)])
 def test_links_and_components_equal_those_of_all_pairs(spark, rows, monkeypatch, size, percent, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block)
