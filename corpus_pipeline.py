@@ -32,10 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one has; emptied ones go."""
-    cut = without_repeated_passages(docs)
+    others = {c: F.col("rest").getField(c) for c in docs.columns if c not in ("doc_id", "text")}
+    cut = without_repeated_passages(docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("rest")))
     left = cut.where((F.col("words_removed") == 0) | (F.col("words_removed") < F.col("words_before")))
-    chars = F.when(F.col("words_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    chars = F.when(F.col("words_removed") > 0, F.length("text")).otherwise(others["n_chars"])
+    others["n_chars"] = chars.cast(docs.schema["n_chars"].dataType)
+    return left.select(*[others[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
