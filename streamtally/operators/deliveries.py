@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.payments import payments_table
+from streamtally.operators.settlement import sending_id
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -69,3 +70,35 @@ def dedupe_by_text(envelopes: DataFrame) -> DataFrame:
     )
     keyed = distinct_values.select(F.sha2("value", 256).alias("payload_key"), "value")
     return payments_table(keyed, ids=("payload_key",))
+
+
+def with_clock(messages: DataFrame, before: DataFrame, stretch: int = 1 << 16) -> DataFrame:
+    """``messages`` with ``clock``: the greatest timestamp in their partition up to their own offset.
+
+    Clocks are microseconds since 1970. ``before`` (topic, partition, clock) tells those of earlier messages.
+    Running maxima are taken within stretches of ``stretch`` offsets and carried from one stretch to the
+    next, so that no task has to sort a whole partition.
+    """
+    part = ["topic", "partition"]
+    own = F.unix_micros("timestamp")
+    rows = messages.withColumn("stretch", F.floor(F.col("offset") / stretch))
+    ends = rows.groupBy(*part, "stretch").agg(F.max(own).alias("clock"))
+    earlier = Window.partitionBy(*part).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.unionByName(before.withColumn("stretch", F.lit(-1).cast("long")))
+    carried = ends.select(*part, "stretch", F.max("clock").over(earlier).alias("carried"))
+    so_far = Window.partitionBy(*part, "stretch").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    clock = F.greatest("carried", F.max(own).over(so_far))
+    return rows.join(carried, [*part, "stretch"]).select(*messages.columns, clock.alias("clock"))
+
+
+def without_resends(messages: DataFrame, memory_hours: int = 24) -> DataFrame:
+    """The first sending of every message, and each one that comes too late to tell.
+
+    ``messages`` have their :func:`with_clock`. One whose timestamp is more than ``memory_hours`` before its
+    clock is passed on whatever came before. ``sending`` identifies the others and is null for these.
+    """
+    columns = [c for c in messages.columns if c != "clock"]
+    late = F.unix_micros("timestamp") < F.col("clock") - memory_hours * 3_600_000_000
+    recent = messages.where(~late).withColumn("sending", sending_id())
+    first = recent.groupBy("sending").agg(F.min_by(F.struct(*columns), "offset").alias("first"))
+    return first.select("first.*", "sending").unionByName(messages.where(late).select(*columns, F.lit(None).cast("string").alias("sending")))

@@ -118,6 +118,13 @@ def merchant_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.settlement_statements(folder.results(spark))
 
 
+def payments_without_resends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment message once, without what producers sent again within 24 hours."""
+    folder = _folder(spark, "payments-without-resends")
+    _run(jobs.payments_without_resends(_payments_stream(spark, data_dir, PAYMENT_TOPICS), folder))
+    return jobs.passed_on(folder.results(spark))
+
+
 def payment_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that were unusable in the payments table and have been put right in it."""
     folder = _folder(spark, "payment-recovery")

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators import logs, payments, recovery, settlement, windows
+from streamtally.operators import deliveries, logs, payments, recovery, settlement, windows
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA
-from streamtally.sources.envelopes import LOG_TOPIC
+from streamtally.sources.envelopes import ENVELOPE_SCHEMA, LOG_TOPIC
 from streamtally.sources.positions import resume_positions, start_positions_at, stored_positions, tail_from
 from streamtally.streaming.results import MESSAGE_ID, READ, BatchResults, StoreBatch, latest_of, sum_of
 from streamtally.workarea import file_system
@@ -83,6 +83,8 @@ DAILY_AMOUNTS = T.StructType(
     ]
 )
 SENDINGS = T.StructType([DAILY_AMOUNTS["day"], T.StructField("sending", T.StringType())])
+PASSED_ON = T.StructType([*ENVELOPE_SCHEMA.fields, SENDINGS["sending"]])
+CLOCKS = T.StructType([*PAYMENTS_TEXT.fields[:2], T.StructField("clock", T.LongType())])
 QUARANTINE = T.StructType([*PAYMENTS_TEXT.fields[:3], T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 REPAIRS = T.StructType([MINUTE_COUNTS_SCHEMA["log_time"], T.StructField("stored_count", T.LongType()), MINUTE_COUNTS_SCHEMA["log_count"]])
 
@@ -345,6 +347,48 @@ def settlement_statements(results: BatchResults) -> DataFrame:
     return settlement.statements(results.read("amounts", DAILY_AMOUNTS))
 
 
+# -- messages without resends ---------------------------------------------------------------------
+def payments_without_resends(
+    messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW, memory_hours: int = 24
+) -> StreamingQuery:
+    """Pass on each message once although producers send it again, remembering ``memory_hours`` of them.
+
+    A partition's time is its greatest timestamp so far. A message further behind is passed on each time it
+    comes, so none is ever lost. Resends have the timestamp of the first sending: what is older than the
+    memory of the partitions in a batch cannot match and is not looked up again. Partitions arrive in the
+    order of their offsets, as Kafka delivers them; then neither batches nor restarts change the result.
+    """
+    spark = messages.sparkSession
+    results = folder.results(spark)
+    clocks: dict[tuple[str, int], int] = {}  # one entry a partition
+
+    def compute(fresh: DataFrame) -> dict[str, DataFrame]:
+        part = ["topic", "partition"]
+        if not clocks:
+            stored = results.read("clocks", CLOCKS, sink.own).groupBy(*part).agg(F.max("clock").alias("clock"))
+            clocks.update({(r.topic, r.partition): r.clock for r in stored.collect()})
+        newest = fresh.groupBy(*part).agg(F.max(F.unix_micros("timestamp")).alias("clock")).collect()
+        known = [clocks[r.topic, r.partition] for r in newest if (r.topic, r.partition) in clocks]
+        before = spark.createDataFrame([(*key, clock) for key, clock in clocks.items()], CLOCKS)
+        passed = deliveries.without_resends(deliveries.with_clock(fresh, before), memory_hours)
+        if known:
+            oldest = F.timestamp_micros(F.lit(min(known) - memory_hours * 3_600_000_000))
+            seen = results.read("passed_on", PASSED_ON, sink.own).where(F.col("sending").isNotNull() & (F.col("timestamp") >= oldest))
+            passed = passed.join(seen.select("sending"), "sending", "left_anti")
+        for r in newest:
+            key = r.topic, r.partition
+            clocks[key] = max(r.clock, clocks.get(key, r.clock))
+        return {"passed_on": passed, "clocks": spark.createDataFrame(newest, CLOCKS)}
+
+    sink = StoreBatch(results, compute)
+    return _start(messages, sink, folder, trigger)
+
+
+def passed_on(results: BatchResults) -> DataFrame:
+    """The envelopes that were passed on, unchanged."""
+    return results.read("passed_on", PASSED_ON).select(*ENVELOPE_SCHEMA.fieldNames())
+
+
 # -- archives ------------------------------------------------------------------------------------
 def payments_archive(
     messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW, table: str | None = None

@@ -66,6 +66,41 @@ def test_any_order_of_delivery_gives_the_same_statements(spark):
     assert tables == [[(3, 1, 0, 100), (4, 1, 1, 77), (6, 2, 0, 182)]] * 4
 
 
+# -- messages without resends -----------------------------------------------------------------------
+def first_sendings(rows):
+    """Offsets passed on, message by message in the order of their offsets."""
+    clock, seen, out = {}, set(), set()
+    for r in sorted({(r["topic"], r["partition"], r["offset"]): r for r in rows}.values(), key=lambda r: r["offset"]):
+        part = r["topic"], r["partition"]
+        clock[part] = max(r["timestamp"], clock.get(part, r["timestamp"]))
+        sending = (*part, r["key"], r["value"], r["timestamp"])
+        if r["timestamp"] < clock[part] - dt.timedelta(hours=24) or sending not in seen:
+            out.add((*part, r["offset"]))
+        seen.add(sending)
+    return out
+
+
+def test_payments_without_resends_job(spark, data_dir):
+    rows = brute.rows(data_dir, "payment_messages")
+    got = streams.payments_without_resends_job(spark, data_dir).collect()
+    assert sorted((r.topic, r.partition, r.offset) for r in got) == sorted(first_sendings(rows))
+    whole = {(r["topic"], r["partition"], r["offset"]): (r["key"], r["value"], r["timestampType"]) for r in rows}
+    assert all(whole[r.topic, r.partition, r.offset] == (r.key, r.value, r.timestampType) for r in got)
+
+
+def test_batches_and_restarts_pass_the_same_messages_on(spark):
+    late = dt.timedelta(days=1, microseconds=1)
+    times = [DAY, DAY, DAY + dt.timedelta(days=1), DAY, DAY + late, DAY, DAY, DAY + late, DAY + late]
+    rows = [(None, bytearray(b"x"), "payments-card", 0, i, t, 0) for i, t in enumerate(times)]
+    for cuts in ([9], [1, 2, 3, 4, 5, 6, 7, 8, 9], [4, 9]):
+        landing, folder, start = new_run_dir(spark, "landing"), jobs.JobFolder(new_run_dir(spark, "resends")), 0
+        for end in cuts:  # a new query for every file
+            spark.createDataFrame(rows[max(start - 1, 0) : end], ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            jobs.payments_without_resends(spark.readStream.schema(ENVELOPE_SCHEMA).parquet(landing), folder).awaitTermination()
+            start = end
+        assert sorted(r.offset for r in jobs.passed_on(folder.results(spark)).collect()) == [0, 2, 4, 5, 6]
+
+
 # -- alerts -------------------------------------------------------------------------------------------
 def test_merchant_spike_alerts(spark, sf001):
     totals = [r for r in payment_plans.merchant_sliding_totals(spark, sf001).collect() if r.merchant_id is not None and r.total_amount is not None]
