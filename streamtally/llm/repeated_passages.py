@@ -25,7 +25,7 @@ PERIOD = 31
 #: Each remainder modulo 31 but 0 is the difference of exactly one pair of these.
 COVER = (1, 5, 11, 24, 25, 27)
 COUNTS = ("words_before", "words_removed")
-_KEYS = "key long, doc_id long, starts array<int>, known boolean"
+_KEYS = "key long, doc_id long, start int, more array<int>, known boolean"
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -48,11 +48,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     key = Window.partitionBy("key")
     anchors = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_anchors(window), _KEYS)
     shared = F.col("known") | (F.min("doc_id").over(key) < F.max("doc_id").over(key))
-    marks = _starts(anchors.select("doc_id", "starts", shared.alias("hit")))
+    marks = _starts(anchors.select("doc_id", "start", "more", shared.alias("hit")))
 
     candidates = rows.join(marks, "doc_id", "left").mapInArrow(_windows(window), _KEYS)
     repeated = F.col("known") | (F.min("doc_id").over(key) < F.col("doc_id"))
-    repeats = _starts(candidates.select("doc_id", "starts", repeated.alias("hit")))
+    repeats = _starts(candidates.select("doc_id", "start", "more", repeated.alias("hit")))
 
     joined = rows.join(repeats, "doc_id", "left")
     schema = T.StructType(
@@ -66,7 +66,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _starts(found: DataFrame) -> DataFrame:
     """The starts found in each document, at most one for each of its words."""
-    return found.where("hit").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<int>")))
+    return found.where("hit").groupBy("doc_id").agg(F.flatten(F.collect_list(starts)).alias("starts"))
 
 
 def _keyed(hashes: np.ndarray, ids: np.ndarray, start: np.ndarray, both: bool) -> pa.RecordBatch:
@@ -81,7 +82,9 @@ def _keyed(hashes: np.ndarray, ids: np.ndarray, start: np.ndarray, both: bool) -
     row = np.ones(len(hashes), dtype=bool)
     row[1:] = (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])
     first = np.flatnonzero(row)
-    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(start)).astype(np.int32)), pa.array(start.astype(np.int32)))
+    others = np.diff(np.append(first, len(start))) - 1
+    ends = np.concatenate(([0], np.cumsum(others))).astype(np.int32)
+    more = pa.ListArray.from_arrays(pa.array(ends), pa.array(start[~row].astype(np.int32)), mask=pa.array(others == 0))
     own = mix(ids[first].astype(U64) + mix(start[first].astype(U64)))
     hashes, ids = hashes[first], ids[first]
     head = np.ones(len(hashes), dtype=bool)
@@ -90,8 +93,8 @@ def _keyed(hashes: np.ndarray, ids: np.ndarray, start: np.ndarray, both: bool) -
     if both:
         known[:-1] |= ~head[1:]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.where(head, hashes, own).view(np.int64)), pa.array(ids), starts, pa.array(known)],
-        names=["key", "doc_id", "starts", "known"],
+        [pa.array(np.where(head, hashes, own).view(np.int64)), pa.array(ids), pa.array(start[first].astype(np.int32)), more, pa.array(known)],
+        names=["key", "doc_id", "start", "more", "known"],
     )
 
 
