@@ -25,7 +25,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END = "payload_end"
 
 
-def _is_array(text: Column) -> Column:
+def is_array(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
 
 
@@ -37,7 +37,7 @@ def _values(text: Column, fields: str | None = None) -> Column:
     """
     may_hold_end = text.contains(END) | text.contains("\\u")
     mark = F.when(may_hold_end, F.sha2(text.cast("binary"), 256)).otherwise(F.lit("1"))
-    array = F.when(_is_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    array = F.when(is_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     within = F.concat(F.lit("["), array, F.lit(f',[{{"{END}":"'), mark, F.lit('"}]]'))
     element = f"struct<{fields}, {END}: string>" if fields else "variant"
     parsed = F.from_json(within, f"array<array<{element}>>", STRICT)
@@ -45,7 +45,7 @@ def _values(text: Column, fields: str | None = None) -> Column:
     def is_whole(p: Column) -> Column:
         last = F.get(F.get(p, F.lit(1)), F.lit(0))
         end = last[END] if fields else F.try_variant_get(last, f"$.{END}", "string")
-        return (F.size(p) == 2) & (end == mark) & (_is_array(text) | (F.size(F.get(p, F.lit(0))) == 1))
+        return (F.size(p) == 2) & (end == mark) & (is_array(text) | (F.size(F.get(p, F.lit(0))) == 1))
 
     # The parser's result is named once, in an array of one, so that no plan parses a payload again.
     return F.get(F.get(F.filter(F.array(parsed), is_whole), F.lit(0)), F.lit(0))
@@ -56,7 +56,7 @@ def parse_object(text: Column, fields: str = PAYMENT_FIELDS) -> Column:
 
     A field of the wrong type nulls only itself.
     """
-    return F.when(~_is_array(text), F.get(_values(text, fields), F.lit(0)))
+    return F.when(~is_array(text), F.get(_values(text, fields), F.lit(0)))
 
 
 def payment(merchant_id: Column, amount: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import deliveries, payments, settlement, windows
+from streamtally.operators import deliveries, field_types, payments, settlement, windows
 from streamtally.plans import tables
 from streamtally.sources.envelopes import PAYMENT_TOPICS
 
@@ -70,6 +70,11 @@ def merchant_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.spike_alerts(merchant_sliding_totals(spark, data_dir))
 
 
+def payment_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of payment messages with their JSON types, so that a producer's change is seen."""
+    return field_types.payment_field_types(tables.payment_messages(spark, data_dir))
+
+
 def merchant_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double totals per merchant in 60-second windows every 4 seconds on message time."""
     rows = payments.payments_table(tables.payment_messages(spark, data_dir), "timestamp")

@@ -125,6 +125,26 @@ def payments_without_resends_job(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.passed_on(folder.results(spark))
 
 
+def silent_merchants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants silent for more than twice their longest pause of the last 24 hours."""
+    folder = _folder(spark, "silent-merchants")
+    _run(jobs.silent_merchants(_payments_stream(spark, data_dir), folder))
+    return jobs.silence_alerts(folder.results(spark))
+
+
+def error_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error lines of one pattern, gathered across hosts until a pause of more than 15 minutes."""
+    folder = _folder(spark, "error-incidents")
+    _run(jobs.error_incidents(_logs_stream(spark, data_dir), folder))
+    return jobs.stored_incidents(folder.results(spark))
+
+
+def merchant_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merchant id with the id under which its merchant's results add up."""
+    results = _folder(spark, "merchant-identity").results(spark)
+    return jobs.store_identities(results, tables.payment_messages(spark, data_dir))
+
+
 def payment_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that were unusable in the payments table and have been put right in it."""
     folder = _folder(spark, "payment-recovery")

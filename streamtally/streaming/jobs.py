@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from streamtally.operators import deliveries, logs, payments, recovery, settlement, windows
+from streamtally.operators import deliveries, identities, incidents, logs, payments, recovery, settlement, silence, windows
 from streamtally.operators.offsets import offset_ranges
 from streamtally.plans.tables import MINUTE_COUNTS_SCHEMA
 from streamtally.sources.envelopes import ENVELOPE_SCHEMA, LOG_TOPIC
@@ -87,6 +87,26 @@ PASSED_ON = T.StructType([*ENVELOPE_SCHEMA.fields, SENDINGS["sending"]])
 CLOCKS = T.StructType([*PAYMENTS_TEXT.fields[:2], T.StructField("clock", T.LongType())])
 QUARANTINE = T.StructType([*PAYMENTS_TEXT.fields[:3], T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 REPAIRS = T.StructType([MINUTE_COUNTS_SCHEMA["log_time"], T.StructField("stored_count", T.LongType()), MINUTE_COUNTS_SCHEMA["log_count"]])
+MOMENTS = T.StructType([MERCHANT_TOTALS["merchant_id"], T.StructField("moment", T.LongType())])
+NEWEST = T.StructType([CLOCKS["clock"]])
+ERROR_SLOTS = T.StructType(
+    [
+        T.StructField("pattern", T.StringType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("first_time", T.TimestampNTZType()),
+        T.StructField("last_time", T.TimestampNTZType()),
+        T.StructField("line_count", T.LongType()),
+    ]
+)
+IDENTITIES = T.StructType(
+    [
+        T.StructField("merchant_id", T.StringType()),
+        T.StructField("canonical_id", T.StringType()),
+        T.StructField("payment_count", T.LongType()),
+        T.StructField("total_amount", T.DecimalType(38, 2)),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -389,6 +409,46 @@ def passed_on(results: BatchResults) -> DataFrame:
     return results.read("passed_on", PASSED_ON).select(*ENVELOPE_SCHEMA.fieldNames())
 
 
+# -- alerts and incidents -------------------------------------------------------------------------
+def silent_merchants(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Store when each merchant paid, and how far time has come, for :func:`silence_alerts`.
+
+    A moment counts once however often it is stored, so no message needs to be told from its copies.
+    """
+
+    def compute(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"moments": silence.payment_moments(batch), "newest": batch.agg(F.max(F.unix_micros("timestamp")).alias("clock"))}
+
+    return _start(messages, StoreBatch(folder.results(messages.sparkSession), compute, repeats=True), folder, trigger)
+
+
+def silence_alerts(results: BatchResults) -> DataFrame:
+    """(merchant_id, silent_since, alert_time, resumed_at) as of the newest message.
+
+    An alert is there while its merchant is still silent; resumed_at is filled in once it pays again.
+    """
+    now = results.read("newest", NEWEST).agg(F.max("clock")).first()[0]
+    return silence.silences(results.read("moments", MOMENTS).select(*MOMENTS.fieldNames()), now or 0)
+
+
+def error_incidents(messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Sum up the error lines of each batch for :func:`stored_incidents`; each message counts once."""
+    sink = StoreBatch(folder.results(messages.sparkSession), lambda fresh: {"slots": incidents.error_slots(fresh)})
+    return _start(messages.where(F.col("topic") == LOG_TOPIC), sink, folder, trigger)
+
+
+def stored_incidents(results: BatchResults) -> DataFrame:
+    """(pattern, first_time, last_time, line_count, host_count)."""
+    return incidents.incidents(results.read("slots", ERROR_SLOTS))
+
+
+# -- merchant identities ----------------------------------------------------------------------------
+def store_identities(results: BatchResults, messages: DataFrame) -> DataFrame:
+    """Find the merchant behind every id and store the mapping in place of the one before."""
+    results.write({"identities": identities.merchant_identities(messages)}, "identities", 0)
+    return archived(results, "identities", IDENTITIES)
+
+
 # -- archives ------------------------------------------------------------------------------------
 def payments_archive(
     messages: DataFrame, folder: JobFolder, trigger: dict = AVAILABLE_NOW, table: str | None = None
