@@ -175,29 +175,20 @@ def with_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-#: A labelled text under this many characters is an abusive message; in a longer one abuse is a passage.
-MESSAGE_CHARS = 1500
-CATEGORIES = ["abusive_message", "abusive_passage", "toxicity"]
+CATEGORIES = ["toxic_junk", "toxic_prose", "toxicity"]
 
 
 def document_chain(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Chain:
     """The chain for documents, fitted on at most ``fit_rows`` of the labelled ones.
 
-    ``labels`` has doc_id and toxic (0/1). Its label gives three categories: abuse as a message of
-    its own, abuse within a longer text, and toxicity at large.
+    ``labels`` has doc_id, toxic and quality (0/1). They give three categories: abuse in junk, abuse in text
+    that is otherwise worth keeping, and toxicity at large. A text without a quality label counts as junk.
     """
-    chosen = bounded_sample(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", fit_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    short = F.length("text") < MESSAGE_CHARS
-    return fit_chain(
-        rows.select(
-            "text",
-            F.when(short, F.col("toxic")).otherwise(0).alias("abusive_message"),
-            F.when(short, 0).otherwise(F.col("toxic")).alias("abusive_passage"),
-            F.col("toxic").alias("toxicity"),
-        ),
-        CATEGORIES,
-    )
+    known = labels.where("toxic is not null").select("doc_id", "toxic", F.coalesce("quality", F.lit(0)).alias("quality"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", fit_rows)), "doc_id")
+    toxic, good = F.col("toxic"), F.col("quality") == 1
+    kinds = F.when(good, 0).otherwise(toxic), F.when(good, toxic).otherwise(0), toxic
+    return fit_chain(rows.select("text", *[kind.alias(c) for c, kind in zip(CATEGORIES, kinds, strict=True)]), CATEGORIES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
