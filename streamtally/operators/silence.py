@@ -22,20 +22,28 @@ def silences(moments: DataFrame, now: int, history_hours: int = 24, least_histor
     ``resumed_at`` is null while it lasts.
 
     Time is cut into stretches as long as the history. A stretch is judged together with the one before, so
-    that the busiest merchant's moments are spread over many tasks.
+    that the busiest merchant's moments are spread over many tasks. The history of a moment is the part of its
+    own stretch before it and the rest of the stretch before; each part's longest pause is a running maximum,
+    forwards in one and backwards in the other, so that a moment costs the same however many are in its history.
     """
     length = history_hours * 3_600_000_000
     start = F.col("moment") - F.pmod("moment", F.lit(length))
     known = moments.select("merchant_id", "moment", start.alias("start")).distinct()
 
-    by_time = Window.partitionBy("merchant_id", "stretch").orderBy("moment")
+    own = F.col("start") == F.col("stretch")
+    pause = F.col("next") - F.col("moment")
+    stretch = Window.partitionBy("merchant_id", "stretch")
+    by_time = stretch.orderBy("moment")
+    # A moment of the stretch before is in every history up to ``length`` after it.
+    by_expiry = stretch.orderBy(F.when(own, F.col("moment")).otherwise(F.col("moment") + length).desc())
     judged = (
         known.withColumn("stretch", F.explode(F.array("start", F.col("start") + length)))
         .withColumn("next", F.lead("moment").over(by_time))
-        .withColumn("history", F.count("moment").over(by_time.rangeBetween(-length, 0)))
-        .withColumn("pause", F.max(F.col("next") - F.col("moment")).over(by_time.rangeBetween(-length, -1)))
+        .withColumn("oldest", F.lag("moment", max(least_history - 1, 0)).over(by_time))
+        .withColumn("own_pause", F.max(F.when(own, pause)).over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("pause", F.greatest("own_pause", F.max(F.when(~own, pause)).over(by_expiry.rangeBetween(Window.unboundedPreceding, 0))))
         .withColumn("alert", F.col("moment") + F.col("pause") * factor)
-        .where((F.col("start") == F.col("stretch")) & (F.col("history") >= least_history))
+        .where(own & (F.col("oldest") >= F.col("moment") - length))
         .where("next is null or alert < next")
     )
     # The last moment of a stretch is followed by the first one of the merchant's next stretch.
