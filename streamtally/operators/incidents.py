@@ -22,8 +22,15 @@ def error_slots(envelopes: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> Dat
     Only a message's first line is read, so a stack trace belongs to the error above it. After the level
     may come a colon and ``[host]``; the rest is the message, and its pattern has # for each number.
     """
-    first_line = F.regexp_extract(utf8_text("value"), r"\A[^\n\r\u0085\u2028\u2029]*", 0)
-    lines = envelopes.select(first_line.alias("text")).withColumn("line", parse_line(F.col("text"))).where(F.col("line.level") == ERROR)
+    text = utf8_text("value")
+    first_line = F.regexp_extract(text, r"\A[^\n\r\u0085\u2028\u2029]*", 0)
+    # The line is named once, in an array of one, so that no plan extracts it again for each of its fields.
+    lines = (
+        envelopes.where(F.substring(text, len("2025-01-01 00:00:00 "), len(f" {ERROR}")) == f" {ERROR}")
+        .select(F.explode(F.array(first_line)).alias("text"))
+        .withColumn("line", parse_line(F.col("text")))
+        .where(F.col("line.level") == ERROR)
+    )
     after_level = F.substring("text", len("2025-01-01 00:00:00 ERROR") + 1, 2**31 - 1)
     rest, close = F.col("rest"), F.instr("rest", "]")
     has_host = rest.startswith("[") & (close > 0)
