@@ -6,7 +6,7 @@ Windows are ``[start, start + size)`` with starts at ``offset + k * slide`` from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,53 @@ def windowed_sums(
     )
 
 
+def slotted(rows: DataFrame, time: str, slide: int, value: str = "amount") -> DataFrame:
+    """(merchant_id, slot, total_amount): ``value`` beside the start, in seconds since the epoch, of its slot of ``slide`` seconds."""
+    seconds = F.unix_seconds(time)
+    slot = seconds - F.pmod(seconds, F.lit(slide))
+    return rows.where(F.col(time).isNotNull()).select("merchant_id", slot.alias("slot"), F.col(value).cast("double").alias("total_amount"))
+
+
+def slot_sums(slots: DataFrame) -> DataFrame:
+    """(merchant_id, slot, total_amount), one row per merchant and slot."""
+    return slots.groupBy("merchant_id", "slot").agg(F.sum("total_amount").alias("total_amount"))
+
+
+def sums_of_slots(slots: DataFrame, size: int, slide: int) -> DataFrame:
+    """(merchant_id, window_start, window_end, total_amount) of windows of ``size`` seconds every ``slide`` seconds.
+
+    The same rows as :func:`windowed_sums`, but a payment moves between tasks once and not once for each of its
+    windows. ``slots`` may hold a slot in several parts; ``size`` is a multiple of ``slide``.
+
+    Windows are dealt out by merchant and stretch of time, so that the busiest merchant is spread over many
+    tasks. A slot near the start of a stretch is also in windows that start in the stretch before.
+    """
+    reach, length = size - slide, 60 * size
+    slot, stretch = F.col("slot"), F.col("stretch")
+    stretches = F.array_distinct(F.array(*(start - F.pmod(start, F.lit(length)) for start in (slot - reach, slot))))
+    by_slot = Window.partitionBy("merchant_id", "stretch").orderBy("slot")
+    filled = (
+        slots.select("merchant_id", "slot", "total_amount", F.explode(stretches).alias("stretch"))
+        .repartition("merchant_id", "stretch")
+        .groupBy("merchant_id", "stretch", "slot")
+        .agg(F.sum("total_amount").alias("total"))
+        .withColumn("next", F.lead("slot").over(by_slot))
+        .withColumn("recent", F.collect_list(F.struct("slot", "total")).over(by_slot.rangeBetween(-reach, 0)))
+    )
+    # Each slot gives the windows that have it as their last filled one.
+    first = F.greatest(slot - reach, stretch)
+    last = F.least(slot, stretch + length - slide, F.col("next") - size)
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("long")))
+    inside = F.filter("recent", lambda s: s["slot"] >= F.col("start"))
+    total = F.aggregate(inside, F.lit(None).cast("double"), lambda t, s: F.coalesce(t + s["total"], t, s["total"]))
+    return filled.select("merchant_id", "recent", F.explode(starts).alias("start")).select(
+        "merchant_id",
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size).alias("window_end"),
+        total.alias("total_amount"),
+    )
+
+
 def windowed_counts(
     rows: DataFrame,
     time: str,

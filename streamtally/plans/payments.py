@@ -11,7 +11,7 @@ from streamtally.sources.envelopes import PAYMENT_TOPICS
 # Sliding windows on record time: 10 minutes every 5, starting 2 minutes past.
 SLIDING = dict(size="10 minutes", slide="5 minutes", offset="2 minutes")
 # Trailing windows: the last 60 seconds, every 4 seconds.
-TRAILING = dict(size="60 seconds", slide="4 seconds")
+TRAILING = dict(size=60, slide=4)  # seconds
 
 
 def message_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def payment_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double totals per merchant in 60-second windows every 4 seconds on message time."""
     rows = payments.payments_table(tables.payment_messages(spark, data_dir), "timestamp")
-    return windows.windowed_sums(rows, "timestamp", **TRAILING)
+    return windows.sums_of_slots(windows.slotted(rows, "timestamp", TRAILING["slide"]), **TRAILING)
 
 
 def repeated_payment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
