merchant_spike_alerts_job: shuffle one sum per merchant and 5 minutes instead of overlapping windows

Symptom: The alerts on merchant spikes shuffled over twice the size of their input, because every payment was counted into two overlapping windows first and all windows were then shuffled again by merchant.
Evidence: On 1,119,929 payment messages (0.04 GB), 1.83 million partial window sums (28 MB) and then 1.74 million windows (54 MB) were shuffled, 83 MB in all. On 11.2 million messages (489 MB on disk) it was 919 MB.
Fix: Payments are summed per merchant and 5 minutes, these sums are shuffled to their merchant, and the 10-minute windows are made there, already in the order in which the alerts compare them.
Effect: at 1 GB of input CPU 661 -> 654 s, shuffle 1.04 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 3062 -> 2948 s, shuffle 6.26 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 85 -> 83 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 665 -> 654 s, shuffle 1.04 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -30,6 +30,30 @@ def windowed_sums(
     )
 
 
+def sums_of_slides(
+    slides: DataFrame, size: int, slide: int, keys: tuple[str, ...] = ("merchant_id",), total: str = "total_amount"
+) -> DataFrame:
+    """The :func:`windowed_sums` of ``size`` seconds every ``slide`` seconds, all windows of a key in one partition.
+
+    ``slides`` are the windowed sums of each single slide, which starts on a whole second; ``size`` is a multiple
+    of ``slide``. Only they move between tasks, at most one row per key and slide. The result is sorted by key
+    and start, so that what compares the windows of a key neither moves nor sorts them again.
+    """
+    start = F.unix_seconds("window_start")
+    starts = F.sequence(start - (size - slide), start, F.lit(slide).cast("long"))
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    return (
+        slides.select(*keys, "window_start", total)
+        .repartition(*keys)
+        .select(*keys, F.explode(starts).alias("start"), total)
+        .select(*keys, F.timestamp_seconds("start").alias("window_start"), total)
+        .sortWithinPartitions(*keys, start)
+        .withColumns({total: F.sum(total).over(by_start.rangeBetween(0, 0)), "before": F.lag("window_start").over(by_start)})
+        .where("before is null or before < window_start")  # one row for each start
+        .select(*keys, "window_start", F.timestamp_seconds(start + size).alias("window_end"), total)
+    )
+
+
 def slotted(rows: DataFrame, time: str, slide: int, value: str = "amount") -> DataFrame:
     """(merchant_id, slot, total_amount): ``value`` beside the start, in seconds since the epoch, of its slot of ``slide`` seconds."""
     seconds = F.unix_seconds(time)

@@ -10,6 +10,7 @@ from streamtally.sources.envelopes import PAYMENT_TOPICS
 
 # Sliding windows on record time: 10 minutes every 5, starting 2 minutes past.
 SLIDING = dict(size="10 minutes", slide="5 minutes", offset="2 minutes")
+SLIDING_SECONDS = dict(size=600, slide=300)
 # Trailing windows: the last 60 seconds, every 4 seconds.
 TRAILING = dict(size=60, slide=4)  # seconds
 
@@ -59,15 +60,21 @@ def merchant_totals_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.merchant_totals(payments.payments_typed(tables.payment_messages(spark, data_dir)))
 
 
-def merchant_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer totals per merchant in 10-minute windows every 5 minutes, 2 minutes past, on record time."""
+def merchant_sliding_totals(spark: SparkSession, data_dir: str, by_merchant: bool = False) -> DataFrame:
+    """Integer totals per merchant in 10-minute windows every 5 minutes, 2 minutes past, on record time.
+
+    ``by_merchant`` keeps all windows of a merchant in one partition, for queries that compare them.
+    """
     typed = payments.payments_typed(tables.payment_messages(spark, data_dir))
+    if by_merchant:
+        slides = windows.windowed_sums(typed, "record_time", **SLIDING | {"size": SLIDING["slide"]})
+        return windows.sums_of_slides(slides, **SLIDING_SECONDS)
     return windows.windowed_sums(typed, "record_time", **SLIDING)
 
 
 def merchant_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants whose 10-minute total is more than 3 times their mean over the last 24 hours."""
-    return settlement.spike_alerts(merchant_sliding_totals(spark, data_dir))
+    return settlement.spike_alerts(merchant_sliding_totals(spark, data_dir, by_merchant=True))
 
 
 def payment_field_types(spark: SparkSession, data_dir: str) -> DataFrame:

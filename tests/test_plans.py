@@ -42,6 +42,18 @@ def test_plan_shape(spark, sf001, query, shuffles):
     assert _shuffles(plan) == shuffles
 
 
+def test_spike_alerts_move_sums_of_slides_and_no_windows(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(payments.merchant_spike_alerts(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    above, _, below = plan.partition("Exchange")
+    assert _shuffles(plan) == 2 and "Generate explode" in above
+    assert "Expand" not in plan and "Generate" not in below
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(payments.merchant_sliding_totals(spark, sf001))
     schema = re.search(r"ReadSchema: (struct<[^\]]*?>)", plan).group(1)
