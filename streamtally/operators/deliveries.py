repeated_payment_payloads: shuffle each payload once instead of twice

Symptom: Looking for repeated payloads shuffled about three times the size of the input, because all payloads were moved once to drop messages landed twice and once more to count their offsets.
Evidence: On 1,119,929 payment messages (0.04 GB) the two shuffles wrote 49 MB and 57 MB, although only 16,750 payloads are repeated. On 11.2 million messages (489 MB on disk) they wrote 1,090 MB.
Fix: All offsets of a payload are brought to one task, which drops messages landed twice and payloads without another offset before anything is moved again. The most frequent payloads, at most 1,000, are found first and spread over tasks by offset, for which the input is read a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 169 -> 169 s, shuffle 1.15 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.47 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 269 MB; at 6 GB of input CPU 532 -> 426 s, shuffle 6.96 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.85 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 705 -> 337 MB; with hot keys, at 1 GB of input CPU 158 -> 175 s, shuffle 1.15 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.47 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -37,18 +37,37 @@ def duplicate_deliveries(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(rows: DataFrame, keys: list[str], by: str, share: float = 0.001) -> DataFrame:
+    """``rows`` with all rows of a key in one partition, but a key with over ``share`` of all rows is spread by ``by``.
+
+    ``piece`` is null for keys in one partition. Some rare keys may be spread too.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64(*keys))
+    found = hashed.select("digest").freqItems(["digest"], share)
+    frequent = found.select(F.explode("digest_freqItems").alias("digest"), F.lit(True).alias("frequent"))
+    piece = F.when(F.col("frequent"), F.hash(by)).alias("piece")
+    # However many rows there are, at most 1 / share keys are frequent.
+    return hashed.join(F.broadcast(frequent), "digest", "left").select(*rows.columns, piece).repartition(*keys, "piece")
+
+
 def repeated_payloads(envelopes: DataFrame) -> DataFrame:
     """(topic, partition, value, copies, first_offset, last_offset) of payloads at 2+ offsets.
 
-    Bytes compare exactly. A message landed twice under one offset counts once: ids are
-    made distinct first, spread over tasks by the full id, then counted per payload.
+    Bytes compare exactly. A message landed twice under one offset counts once. Each payload is moved to
+    where its other offsets are, and those without any drop out there. Only the most frequent payloads are
+    spread over tasks by offset and counted in parts.
     """
-    msgs = envelopes.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
-        "topic", "partition", "value", "offset"
-    )
+    payload = ["topic", "partition", "value"]
+    msgs = envelopes.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(*payload, "offset")
+    # Payloads begin alike, so they are sorted by their hash first.
+    by_offset = Window.partitionBy(F.xxhash64(*payload), *payload, "piece").orderBy("offset")
+    near = {"least": F.min("offset").over(by_offset), "next": F.lead("offset").over(by_offset)}
     return (
-        msgs.distinct()
-        .groupBy("topic", "partition", "value")
+        _dealt_out(msgs, payload, by="offset")
+        .withColumns(near)
+        .where("next is null or next > offset")  # one row for each offset
+        .where("least < offset or next is not null or piece is not null")
+        .groupBy(*payload)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("offset").alias("first_offset"),

@@ -44,6 +44,27 @@ def test_repeated_payloads(spark, data_dir):
     assert got == want
 
 
+def test_frequent_and_rare_payloads_are_counted_alike(spark):
+    """Payloads here are made up for the test."""
+    from streamtally.operators.deliveries import repeated_payloads
+
+    rows = [("t", 0, b"once %d" % i, i) for i in range(4000)]
+    rows += [("t", i % 2, b"ping", 5000 + i) for i in range(1500)]
+    rows += [("t", 0, b"twice %d" % (i // 2), 7000 + i) for i in range(2000)]
+    rows += [(None, None, b"a", 1), (None, None, b"a", 2), ("t", None, b"a", 3), ("t", 0, b"A", 4), ("t", 0, b"a", 5), ("t", 0, b"a ", 6)]
+    rows += [("t", 0, v, i) for v in (None, b"", b"\xff\x00") for i in (8, 9)]
+    rows += rows[::3] + rows[:10]  # landed again
+    offsets = defaultdict(set)
+    for topic, partition, value, offset in rows:
+        if value:
+            offsets[topic, partition, value].add(offset)
+    want = {(*k, len(s), min(s), max(s)) for k, s in offsets.items() if len(s) >= 2}
+    table = spark.createDataFrame(rows, "topic string, partition int, value binary, offset long")
+    got = [(r.topic, r.partition, bytes(r.value), *r[3:]) for r in repeated_payloads(table).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert repeated_payloads(table.limit(0)).collect() == []
+
+
 def test_dedupe_by_text(spark, data_dir):
     want, open_keys = Counter(), set()
     seen = set()

@@ -54,6 +54,13 @@ def test_spike_alerts_move_sums_of_slides_and_no_windows(spark, sf001):
     assert len(re.findall(r"\bSort \[", plan)) == 1
 
 
+def test_payloads_sent_once_are_moved_once(spark, sf001):
+    plan = _plan(payments.repeated_payment_payloads(spark, sf001))
+    # Between the two shuffles, a filter leaves out payloads without another offset.
+    between = plan.split("Exchange hashpartitioning(topic")[1]
+    assert re.search(r"Filter .*least.*\n.*Window ", between)
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(payments.merchant_sliding_totals(spark, sf001))
     schema = re.search(r"ReadSchema: (struct<[^\]]*?>)", plan).group(1)
